@@ -158,16 +158,11 @@ def _ordered(a, b):
     return F.least(a, b).alias("user1"), F.greatest(a, b).alias("user2")
 
 
-def candidate_pairs(members: DataFrame, classes: DataFrame, scored_classes: DataFrame,
-                    bands: int = minhash.BANDS) -> DataFrame:
-    """Every distinct user pair sharing a bucket in at least one band:
-    ``user1 < user2, n_bands, n_common, n_union, similarity``.
-
-    This lists the pairs themselves, so its size is the number of candidate
-    pairs; the top-k search below does not go through it.
-    """
+def inside_class_pairs(members: DataFrame, classes: DataFrame, bands: int = minhash.BANDS) -> DataFrame:
+    """All pairs of users with identical sets: ``user1 < user2, n_bands,
+    n_common, n_union, similarity`` (1.0, sharing every band)."""
     m = members.select("user_id", "class_id")
-    inside = (
+    return (
         m.alias("a").join(m.alias("b"), "class_id")
         .where(F.col("a.user_id") < F.col("b.user_id"))
         .join(classes.select("class_id", "n_movies"), "class_id")
@@ -178,12 +173,29 @@ def candidate_pairs(members: DataFrame, classes: DataFrame, scored_classes: Data
             F.lit(1.0).alias("similarity"),
         )
     )
-    across = (
+
+
+def across_class_user_pairs(members: DataFrame, scored_classes: DataFrame) -> DataFrame:
+    """Every member pair of every scored class pair, with the pair's score."""
+    m = members.select("user_id", "class_id")
+    return (
         scored_classes.join(m.withColumnRenamed("class_id", "c1").withColumnRenamed("user_id", "u1"), "c1")
         .join(m.withColumnRenamed("class_id", "c2").withColumnRenamed("user_id", "u2"), "c2")
         .select(*_ordered(F.col("u1"), F.col("u2")), "n_bands", "n_common", "n_union", "similarity")
     )
-    return inside.unionByName(across)
+
+
+def candidate_pairs(members: DataFrame, classes: DataFrame, scored_classes: DataFrame,
+                    bands: int = minhash.BANDS) -> DataFrame:
+    """Every distinct user pair sharing a bucket in at least one band:
+    ``user1 < user2, n_bands, n_common, n_union, similarity``.
+
+    This lists the pairs themselves, so its size is the number of candidate
+    pairs; the top-k search below does not go through it.
+    """
+    return inside_class_pairs(members, classes, bands).unionByName(
+        across_class_user_pairs(members, scored_classes)
+    )
 
 
 def _first_members(members: DataFrame, n: int) -> DataFrame:

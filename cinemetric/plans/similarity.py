@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.functions import minhash
+from cinemetric.operators import exact
 from cinemetric.operators import similarity as sim
 from cinemetric.operators.graph import connected_components
 from cinemetric.plans.inputs import clean_ratings
+from cinemetric.session import cut_lineage
 from cinemetric.sources import write_pairs_csv
 
 
@@ -98,6 +100,36 @@ def nearest_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.nearest_neighbours(search.members, search.scored_classes)
 
 
+def exact_similar_users(spark: SparkSession, data_dir: str, min_items: int = sim.DEFAULT_MIN_ITEMS,
+                        k: int = sim.DEFAULT_K) -> DataFrame:
+    """The exact ``k`` most similar pairs of active users over all pairs."""
+    search = LshSearch(clean_ratings(spark, data_dir), min_items)
+    return exact.exact_top_pairs(search.members, search.classes, cut_lineage(search.top(k)), k)
+
+
+def recall_table(exact_top: DataFrame, lsh_top: DataFrame) -> DataFrame:
+    """How many exact top pairs LSH finds, and the two lists' k-th scores."""
+    found = exact_top.join(lsh_top.select("user1", "user2"), ["user1", "user2"], "left_semi")
+    one = F.lit(1).alias("_one")
+    a = exact_top.agg(F.count(F.lit(1)).alias("n_exact"), F.min("similarity").alias("kth_similarity"))
+    b = found.agg(F.count(F.lit(1)).alias("n_found"))
+    c = lsh_top.agg(F.min("similarity").alias("lsh_kth_similarity"))
+    return (
+        a.select("*", one).join(b.select("*", one), "_one").join(c.select("*", one), "_one")
+        .select("n_exact", "n_found",
+                F.try_divide(F.col("n_found").cast("double"), F.col("n_exact").cast("double")).alias("recall"),
+                "kth_similarity", "lsh_kth_similarity")
+    )
+
+
+def lsh_recall(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> DataFrame:
+    """Share of the exact top pairs that the LSH search also returns."""
+    search = LshSearch(clean_ratings(spark, data_dir))
+    lsh_top = cut_lineage(search.top(k))
+    exact_top = cut_lineage(exact.exact_top_pairs(search.members, search.classes, lsh_top, k))
+    return recall_table(exact_top, lsh_top)
+
+
 def user_segments(spark: SparkSession, data_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """Connected groups of candidate pairs with Jaccard at least ``min_similarity``.
 

@@ -119,3 +119,30 @@ SELECT user_id, neighbor_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbor_id) AS pick
   FROM both_sides) WHERE pick = 1
 """
+
+
+def _all_pairs_top(min_items: int, k: int = 100) -> str:
+    return f"""
+    WITH act AS ({_active(min_items)}),
+    sizes AS (SELECT user_id, count(*) AS n FROM act GROUP BY user_id),
+    common AS (SELECT a.user_id AS user1, b.user_id AS user2, count(*) AS n_common
+               FROM act a JOIN act b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
+               GROUP BY a.user_id, b.user_id)
+    SELECT s1.user_id AS user1, s2.user_id AS user2,
+           coalesce(c.n_common, 0) / (s1.n + s2.n - coalesce(c.n_common, 0)) AS similarity
+    FROM sizes s1 JOIN sizes s2 ON s1.user_id < s2.user_id
+    LEFT JOIN common c ON c.user1 = s1.user_id AND c.user2 = s2.user_id
+    ORDER BY similarity DESC, user1, user2 LIMIT {k}
+    """
+
+
+EXACT_SIMILAR_USERS_SQL = _all_pairs_top(40)
+
+LSH_RECALL_SQL = f"""
+WITH e AS ({_all_pairs_top(40)}), l AS ({_top(40)})
+SELECT (SELECT count(*) FROM e) AS n_exact,
+       (SELECT count(*) FROM e JOIN l USING (user1, user2)) AS n_found,
+       (SELECT count(*) FROM e JOIN l USING (user1, user2)) / nullif((SELECT count(*) FROM e), 0) AS recall,
+       (SELECT min(similarity) FROM e) AS kth_similarity,
+       (SELECT min(similarity) FROM l) AS lsh_kth_similarity
+"""

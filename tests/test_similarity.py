@@ -93,3 +93,62 @@ def test_threshold_edge(spark):
     sets = {1: list(range(39)), 2: list(range(40))}
     active = sim.active_users(_clean_from_sets(spark, sets)).collect()
     assert [r.user_id for r in active] == [2]
+
+
+def test_exact_matches_all_pairs_oracle(spark, sf01):
+    assert_same(similarity.exact_similar_users(spark, sf01), sf01, similarity_sql.EXACT_SIMILAR_USERS_SQL)
+    assert_same(similarity.lsh_recall(spark, sf01), sf01, similarity_sql.LSH_RECALL_SQL)
+
+
+def test_exact_on_tiny_data_fills_with_zero_pairs(spark, sf001):
+    assert_same(similarity.exact_similar_users(spark, sf001), sf001, similarity_sql.EXACT_SIMILAR_USERS_SQL)
+
+
+def test_exact_against_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up histories: a popular core every user shares part of, plus noise.
+    sets = {}
+    for u in range(1, 31):
+        core = [m for m in range(1, 30) if rng.random() < 0.8]
+        sets[u] = sorted(set(core + [rng.randint(100, 400) for _ in range(rng.randint(15, 40))]))
+    sets[31] = list(sets[5])
+    sets[32] = list(sets[5])
+    from cinemetric.operators import exact
+
+    clean = _clean_from_sets(spark, sets)
+    search = similarity.LshSearch(clean)
+    active = {u: set(m) for u, m in sets.items() if len(m) >= 40}
+    for k in (5, 40, 100):
+        got = [(r.user1, r.user2, round(r.similarity, 9))
+               for r in exact.exact_top_pairs(search.members, search.classes, search.top(k), k).collect()]
+        brute = sorted(
+            ((a, b, round(len(active[a] & active[b]) / len(active[a] | active[b]), 9))
+             for a, b in itertools.combinations(sorted(active), 2)),
+            key=lambda t: (-t[2], t[0], t[1]))[:k]
+        assert got == brute
+
+
+def test_user_segments_are_components(spark, sf01):
+    search = similarity.LshSearch(similarity.clean_ratings(spark, sf01))
+    edges = [(r.user1, r.user2) for r in search.candidate_pairs().where("similarity >= 0.8").collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node)
+    want = sorted((u, min(g), len(g)) for g in groups.values() for u in g)
+    got = sorted((r.user_id, r.segment_id, r.segment_size) for r in similarity.user_segments(spark, sf01).collect())
+    assert got == want and len(got) > 0
