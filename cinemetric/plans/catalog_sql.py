@@ -45,3 +45,7 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
         WHERE genres <> '(no genres listed)') g USING (movie_id)
 ) WHERE rank <= 10
 """
+
+STREAM_POPULAR_MOVIES_SQL = f"""
+SELECT rank, movie_id, score FROM ({POPULAR_MOVIES_WITH_TITLES_SQL}) p
+"""
