@@ -45,9 +45,23 @@ def is_row_valid() -> Column:
 
 
 def latest_value() -> Column:
-    """Ordering struct of a rating: later ``rated_at`` wins, then higher rating.
+    """Ordering key of a valid rating: later ``rated_at`` wins, then higher rating.
 
-    ``max`` over it picks the value a re-rated (user, movie) keeps; it is a
-    plain aggregate, so Spark combines it map-side before any shuffle.
+    The time in microseconds and the rating in half stars (1 to 10) are
+    packed into one BIGINT, ``micros * 16 + half_stars``, whose numeric order
+    is the order of (time, rating). ``max`` over it is a fixed-width hash
+    aggregate with map-side partial maxima, so a key re-sent thousands of
+    times collapses inside each task before the shuffle. Only for rows that
+    pass ``is_row_valid``.
     """
-    return F.struct(F.col("rated_at").alias("rated_at"), F.col("rating").alias("rating"))
+    return F.unix_micros(F.col("rated_at")) * F.lit(16) + (F.col("rating") * 2).cast("bigint")
+
+
+def kept_rating(key: Column) -> Column:
+    """The rating packed in a ``latest_value`` key."""
+    return key.bitwiseAND(F.lit(15)).cast("double") / 2
+
+
+def kept_time(key: Column) -> Column:
+    """The ``rated_at`` packed in a ``latest_value`` key (exact, any sign)."""
+    return F.timestamp_micros(F.shiftright(key, 4))

@@ -17,6 +17,8 @@ from cinemetric.functions.validity import (
     REASONS,
     UNKNOWN_MOVIE,
     is_row_valid,
+    kept_rating,
+    kept_time,
     latest_value,
     row_defect,
 )
@@ -40,8 +42,8 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("user_id", "movie_id")
         .agg(F.max(latest_value()).alias("kept"))
-        .select("user_id", "movie_id", F.col("kept.rating").alias("rating"),
-                F.col("kept.rated_at").alias("rated_at"))
+        .select("user_id", "movie_id", kept_rating(F.col("kept")).alias("rating"),
+                kept_time(F.col("kept")).alias("rated_at"))
     )
 
 
@@ -103,8 +105,8 @@ def duplicate_ratings(raw: DataFrame, movies: DataFrame) -> DataFrame:
         "movie_id",
         F.col("n_rows").cast("bigint").alias("n_rows"),
         F.col("n_values").cast("bigint").alias("n_values"),
-        F.col("kept.rating").alias("kept_rating"),
-        F.col("kept.rated_at").alias("kept_at"),
+        kept_rating(F.col("kept")).alias("kept_rating"),
+        kept_time(F.col("kept")).alias("kept_at"),
     )
 
 

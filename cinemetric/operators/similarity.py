@@ -36,7 +36,7 @@ def user_movie_sets(clean: DataFrame) -> DataFrame:
     """``user_id, movies`` (distinct movie ids ascending), ``n_movies``."""
     return (
         clean.groupBy("user_id")
-        .agg(F.array_sort(F.collect_set("movie_id")).alias("movies"))
+        .agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
         .withColumn("n_movies", F.size("movies").cast("bigint"))
     )
 
@@ -80,7 +80,7 @@ def user_profiles(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
         *minhash.signature_aggregates(family),
     )
     active = per_user.where(F.col("n_movies") >= min_items)
-    movies = F.array_sort(F.col("_movies"))
+    movies = F.sort_array(F.col("_movies"))
     return active.select(
         "user_id",
         movies.alias("movies"),
@@ -275,7 +275,7 @@ def lsh_buckets(members: DataFrame, classes: DataFrame, bands: int = minhash.BAN
     entries = band_entries(classes, "class_id", bands, rows)
     per_user = entries.join(members.select("user_id", "class_id"), "class_id")
     return per_user.groupBy("band", "bucket").agg(
-        F.array_sort(F.collect_list("user_id")).alias("users"),
+        F.sort_array(F.collect_list("user_id")).alias("users"),
         F.count(F.lit(1)).alias("n_users"),
     )
 

@@ -93,7 +93,7 @@ def relevant_items(split_sets: DataFrame, threshold: float = 3.0) -> DataFrame:
     return (
         split_sets.where(F.col("rating") >= threshold)
         .groupBy("split", "user_id")
-        .agg(F.array_sort(F.collect_set("movie_id")).alias("relevant"))
+        .agg(F.sort_array(F.collect_set("movie_id")).alias("relevant"))
     )
 
 

@@ -27,8 +27,15 @@ class LshSearch:
     seed: int = minhash.SEED
 
     def __post_init__(self):
-        self.profiles = sim.user_profiles(self.clean, self.min_items, self.bands * self.rows, self.seed)
-        self.classes, self.members = sim.set_classes(self.profiles)
+        # Profiles and classes feed several branches that need different
+        # columns; materialising them once keeps the rating aggregation from
+        # running once per branch.
+        self.profiles = cut_lineage(
+            sim.user_profiles(self.clean, self.min_items, self.bands * self.rows, self.seed)
+        )
+        classes, members = sim.set_classes(self.profiles)
+        self.classes = cut_lineage(classes)
+        self.members = cut_lineage(members)
         self.class_pairs = sim.class_candidates(self.classes, self.bands, self.rows)
         self.scored_classes = sim.class_jaccard(self.class_pairs, self.classes)
 

@@ -1,6 +1,7 @@
 """Readers and writers. Every read declares its schema."""
 
 from cinemetric.sources.tables import (
+    csv_to_parquet,
     read_movies,
     read_ratings,
     read_ratings_csv,
@@ -17,6 +18,7 @@ from cinemetric.sources.files import (
 
 __all__ = [
     "commit_table",
+    "csv_to_parquet",
     "read_movies",
     "read_pairs_csv",
     "read_ratings",

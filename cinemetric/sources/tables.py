@@ -41,3 +41,13 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema(schemas.RATINGS)
         .csv(path)
     )
+
+
+def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Convert a ratings CSV (header, declared schema) to a Parquet table at
+    ``dst`` -- replacing any previous one once the new one is written -- and
+    read it back."""
+    from cinemetric.sources.files import commit_table
+
+    commit_table(read_ratings_csv(spark, src), dst)
+    return spark.read.schema(schemas.RATINGS).parquet(dst)
