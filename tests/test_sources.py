@@ -24,7 +24,7 @@ def _same(a, b):
 def test_csv_to_parquet_round_trip(spark, odd_dir, scratch_dir):
     raw = read_ratings(spark, odd_dir)
     csv_path = os.path.join(scratch_dir, "ratings_csv")
-    raw.write.option("header", True).csv(csv_path)
+    raw.write.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(csv_path)
     back = csv_to_parquet(spark, csv_path, os.path.join(scratch_dir, "ratings_parquet"))
     assert back.schema == schemas.RATINGS
     _same(back, raw)
