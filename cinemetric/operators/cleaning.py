@@ -61,11 +61,22 @@ def clean_ratings(raw: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def annotate_defects(raw: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every raw row with ``reason``: the first rule it breaks, null if valid."""
+    """Every raw row with ``reason``: the first rule it breaks, null if valid.
+
+    Rows that already fail a row-local rule skip the catalogue join; in
+    particular rows with a null movie id never reach it, so they cannot
+    pile up in the one partition a null join key would hash to.
+    """
+    checked = raw.select(*CLEAN_COLUMNS, row_defect().alias("reason"))
+    failed = checked.where(F.col("reason").isNotNull())
     known = catalogue_ids(movies).withColumn("_known", F.lit(True))
-    joined = raw.join(known, "movie_id", "left")
-    reason = F.coalesce(row_defect(), F.when(F.col("_known").isNull(), F.lit(UNKNOWN_MOVIE)))
-    return joined.select(*CLEAN_COLUMNS, reason.alias("reason"))
+    looked_up = (
+        checked.where(F.col("reason").isNull())
+        .drop("reason")
+        .join(known, "movie_id", "left")
+        .select(*CLEAN_COLUMNS, F.when(F.col("_known").isNull(), F.lit(UNKNOWN_MOVIE)).alias("reason"))
+    )
+    return failed.unionByName(looked_up)
 
 
 def quarantine(raw: DataFrame, movies: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
         jumped = cut_lineage(jumped) if round_no % cut_every == 0 else jumped.cache()
         changed = jumped.join(labels.withColumnRenamed("component", "old"), "node").where(
             F.col("component") != F.col("old")
-        ).limit(1).count()
+        ).count()
+        if labels.is_cached:
+            labels.unpersist()
         labels = jumped
         if changed == 0:
             break
