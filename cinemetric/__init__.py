@@ -16,4 +16,13 @@ Layout:
   aggregation jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python functions that run inside tasks (Unicode NFC, the streaming
+# per-key state) are shipped by value, so executors do not need this package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
