@@ -47,6 +47,11 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--min-items", type=int, default=40)
     s.add_argument("--k", type=int, default=100)
 
+    s = sub.add_parser("signatures", help="MinHash signatures of active users, with the hash family")
+    s.add_argument("--clean", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--min-items", type=int, default=40)
+
     s = sub.add_parser("validate-pairs", help="similar vs random pairs by rating correlation")
     s.add_argument("--clean", required=True)
     s.add_argument("--pairs-csv", required=True)
@@ -103,6 +108,9 @@ def run(args) -> dict:
     if args.job == "similar-users":
         from cinemetric.plans.similarity import similar_users_job
         return similar_users_job(spark, args.clean, args.out_csv, args.min_items, args.k)
+    if args.job == "signatures":
+        from cinemetric.plans.similarity import signatures_job
+        return signatures_job(spark, args.clean, args.out, args.min_items)
     if args.job == "validate-pairs":
         from cinemetric.plans.validation import validate_similar_pairs_job
         rows = validate_similar_pairs_job(spark, args.clean, args.pairs_csv, args.sample, args.seed).collect()

@@ -101,6 +101,24 @@ def similar_users_min100(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_users(spark, data_dir, min_items=100)
 
 
+def similar_movies(spark: SparkSession, data_dir: str, min_raters: int = sim.DEFAULT_MIN_ITEMS,
+                   k: int = sim.DEFAULT_K, bands: int = 32, rows: int = 4) -> DataFrame:
+    """The ``k`` most similar movie pairs by the set of users who rated them.
+
+    The same MinHash / LSH / exact-Jaccard search with the roles swapped:
+    a movie is described by its raters, and movies with at least
+    ``min_raters`` raters take part. Audiences overlap far less than the
+    histories of copied accounts, so the 128 hashes are cut into 32 bands
+    of 4 (pairs from a Jaccard of about 0.4 on become likely candidates).
+    Useful for "people who rated this also rated" lists and for spotting
+    re-listed titles.
+    """
+    clean = clean_ratings(spark, data_dir)
+    swapped = clean.select(F.col("movie_id").alias("user_id"), F.col("user_id").alias("movie_id"))
+    top = LshSearch(swapped, min_raters, bands, rows).top(k)
+    return top.select(F.col("user1").alias("movie1"), F.col("user2").alias("movie2"), "similarity")
+
+
 def nearest_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate user's most similar partner."""
     search = LshSearch(clean_ratings(spark, data_dir))
@@ -162,6 +180,18 @@ def user_segments(spark: SparkSession, data_dir: str, min_similarity: float = 0.
     )
 
 
+def signatures_job(spark: SparkSession, clean_path: str, out_root: str,
+                   min_items: int = sim.DEFAULT_MIN_ITEMS) -> dict:
+    """Write the signatures of active users and, beside them, the hash family."""
+    from cinemetric import schemas
+    from cinemetric.sources import commit_table
+
+    clean = spark.read.schema(schemas.RATINGS).parquet(clean_path)
+    commit_table(sim.minhash_signatures(clean, min_items), f"{out_root}/signatures")
+    commit_table(minhash.hash_family_frame(spark), f"{out_root}/hash_family")
+    return {"users": spark.read.parquet(f"{out_root}/signatures").count()}
+
+
 def similar_users_job(spark: SparkSession, clean_path: str, out_csv: str,
                       min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K) -> dict:
     """Read clean ratings, write the top ``k`` pairs as one ranked CSV and

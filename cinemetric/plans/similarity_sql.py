@@ -16,44 +16,50 @@ SELECT user_id, movie_id FROM ({CLEAN_RATINGS_SQL}) c
 """
 
 
-def _active(min_items: int) -> str:
+# The same search with the roles swapped: movies described by their raters.
+MOVIE_SETS_SQL = f"""
+SELECT movie_id AS user_id, user_id AS movie_id FROM ({CLEAN_RATINGS_SQL}) c
+"""
+
+
+def _active(min_items: int, sets: str = SETS_SQL) -> str:
     return f"""
-    SELECT s.user_id, s.movie_id FROM ({SETS_SQL}) s
-    WHERE s.user_id IN (SELECT user_id FROM ({SETS_SQL}) x GROUP BY user_id HAVING count(*) >= {min_items})
+    SELECT s.user_id, s.movie_id FROM ({sets}) s
+    WHERE s.user_id IN (SELECT user_id FROM ({sets}) x GROUP BY user_id HAVING count(*) >= {min_items})
     """
 
 
-def _signatures(min_items: int) -> str:
+def _signatures(min_items: int, sets: str = SETS_SQL) -> str:
     return f"""
     SELECT r.user_id, f.i,
            min(((r.movie_id % {PRIME} + {PRIME}) % {PRIME} * f.a + f.b) % {PRIME}) AS h
-    FROM ({_active(min_items)}) r CROSS JOIN (VALUES {_FAMILY_ROWS}) f(i, a, b)
+    FROM ({_active(min_items, sets)}) r CROSS JOIN (VALUES {_FAMILY_ROWS}) f(i, a, b)
     GROUP BY r.user_id, f.i
     """
 
 
-def _band_keys(min_items: int) -> str:
+def _band_keys(min_items: int, sets: str = SETS_SQL, rows: int = 16) -> str:
     return f"""
-    SELECT user_id, CAST(i // 16 AS INTEGER) AS band,
+    SELECT user_id, CAST(i // {rows} AS INTEGER) AS band,
            sha1(string_agg(CAST(h AS VARCHAR), '_' ORDER BY i)) AS bucket
-    FROM ({_signatures(min_items)}) s GROUP BY user_id, i // 16
+    FROM ({_signatures(min_items, sets)}) s GROUP BY user_id, i // {rows}
     """
 
 
-def _candidates(min_items: int) -> str:
+def _candidates(min_items: int, sets: str = SETS_SQL, rows: int = 16) -> str:
     return f"""
     SELECT a.user_id AS user1, b.user_id AS user2, CAST(count(*) AS INTEGER) AS n_bands
-    FROM ({_band_keys(min_items)}) a JOIN ({_band_keys(min_items)}) b
+    FROM ({_band_keys(min_items, sets, rows)}) a JOIN ({_band_keys(min_items, sets, rows)}) b
       ON a.band = b.band AND a.bucket = b.bucket AND a.user_id < b.user_id
     GROUP BY a.user_id, b.user_id
     """
 
 
-def _scored(min_items: int) -> str:
+def _scored(min_items: int, sets: str = SETS_SQL, rows: int = 16) -> str:
     return f"""
-    WITH act AS ({_active(min_items)}),
+    WITH act AS ({_active(min_items, sets)}),
     sizes AS (SELECT user_id, count(*) AS n FROM act GROUP BY user_id),
-    cand AS ({_candidates(min_items)}),
+    cand AS ({_candidates(min_items, sets, rows)}),
     common AS (
       SELECT c.user1, c.user2, count(*) AS n_common
       FROM cand c JOIN act a ON a.user_id = c.user1
@@ -68,9 +74,9 @@ def _scored(min_items: int) -> str:
     """
 
 
-def _top(min_items: int, k: int = 100) -> str:
+def _top(min_items: int, k: int = 100, sets: str = SETS_SQL, rows: int = 16) -> str:
     return f"""
-    SELECT user1, user2, similarity FROM ({_scored(min_items)}) t
+    SELECT user1, user2, similarity FROM ({_scored(min_items, sets, rows)}) t
     ORDER BY similarity DESC, user1, user2 LIMIT {k}
     """
 
@@ -146,3 +152,8 @@ SELECT (SELECT count(*) FROM e) AS n_exact,
        (SELECT min(similarity) FROM e) AS kth_similarity,
        (SELECT min(similarity) FROM l) AS lsh_kth_similarity
 """
+
+
+SIMILAR_MOVIES_SQL = f"""
+SELECT user1 AS movie1, user2 AS movie2, similarity FROM ({_top(40, 100, MOVIE_SETS_SQL, 4)}) t
+"""

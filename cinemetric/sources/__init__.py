@@ -2,10 +2,12 @@
 
 from cinemetric.sources.tables import (
     csv_to_parquet,
+    read_movielens_csv,
     read_movies,
     read_ratings,
     read_ratings_csv,
     read_tags,
+    select_ratings,
     table_path,
 )
 from cinemetric.sources.files import (
@@ -19,12 +21,14 @@ from cinemetric.sources.files import (
 __all__ = [
     "commit_table",
     "csv_to_parquet",
+    "read_movielens_csv",
     "read_movies",
     "read_pairs_csv",
     "read_ratings",
     "read_ratings_csv",
     "read_splits",
     "read_tags",
+    "select_ratings",
     "table_path",
     "write_pairs_csv",
     "write_splits",

@@ -8,6 +8,7 @@ pass and column types never depend on the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetric import schemas
 
@@ -51,3 +52,32 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
     commit_table(read_ratings_csv(spark, src), dst)
     return spark.read.schema(schemas.RATINGS).parquet(dst)
+
+
+# Column layout of a MovieLens-style ratings.csv: ids, stars and a Unix time in seconds.
+MOVIELENS_RATINGS = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
+
+
+def select_ratings(df: DataFrame, user: str, item: str, rating: str | None = None,
+                   rated_at: str | None = None) -> DataFrame:
+    """Project a rating table with other column names onto ``user_id,
+    movie_id[, rating][, rated_at]`` with the declared types.
+
+    ``rated_at`` may name a timestamp column or an integer column of Unix
+    seconds.
+    """
+    cols = [F.col(user).cast("bigint").alias("user_id"), F.col(item).cast("bigint").alias("movie_id")]
+    if rating is not None:
+        cols.append(F.col(rating).cast("double").alias("rating"))
+    if rated_at is not None:
+        field = df.schema[rated_at].dataType.simpleString()
+        stamp = F.col(rated_at) if field.startswith("timestamp") else F.timestamp_seconds(F.col(rated_at))
+        cols.append(stamp.cast("timestamp").alias("rated_at"))
+    return df.select(*cols)
+
+
+def read_movielens_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A MovieLens ``ratings.csv`` (``userId,movieId,rating,timestamp``) as
+    raw rating rows with the declared rating schema."""
+    raw = spark.read.option("header", True).schema(MOVIELENS_RATINGS).csv(path)
+    return select_ratings(raw, "userId", "movieId", "rating", "timestamp")

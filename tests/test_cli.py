@@ -67,3 +67,13 @@ def test_merge_and_snapshot(spark, sf001, scratch_dir):
     back = spark.read.parquet(snap)
     assert back.schema == raw.schema
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_signatures_job_publishes_family(spark, sf001, scratch_dir):
+    clean = os.path.join(scratch_dir, "clean")
+    _run("ingest", "--data-dir", sf001, "--clean", clean, "--quarantine", os.path.join(scratch_dir, "bad"))
+    out = os.path.join(scratch_dir, "sig")
+    report = _run("signatures", "--clean", clean, "--out", out)
+    family = spark.read.parquet(os.path.join(out, "hash_family")).orderBy("hash_index").collect()
+    assert len(family) == 128 and (family[0].a, family[0].b) == (267314816, 1876071746)
+    assert report["users"] == similarity.minhash_signatures(spark, sf001).count()

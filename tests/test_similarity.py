@@ -152,3 +152,7 @@ def test_user_segments_are_components(spark, sf01):
     want = sorted((u, min(g), len(g)) for g in groups.values() for u in g)
     got = sorted((r.user_id, r.segment_id, r.segment_size) for r in similarity.user_segments(spark, sf01).collect())
     assert got == want and len(got) > 0
+
+
+def test_similar_movies_match_oracle(spark, sf01):
+    assert_same(similarity.similar_movies(spark, sf01), sf01, similarity_sql.SIMILAR_MOVIES_SQL)

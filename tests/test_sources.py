@@ -57,3 +57,16 @@ def test_commit_keeps_previous_version_aside(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 5
     kept = [d for d in os.listdir(scratch_dir) if d.startswith("table.previous-")]
     assert len(kept) == 1 and spark.read.parquet(os.path.join(scratch_dir, kept[0])).count() == 3
+
+
+def test_movielens_csv(spark, scratch_dir):
+    from cinemetric.sources import read_movielens_csv
+
+    # Made-up rows in the MovieLens ratings.csv layout.
+    path = os.path.join(scratch_dir, "ml.csv")
+    with open(path, "w") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,31,2.5,1260759144\n1,1029,3.0,1260759179\n7,31,,1260759182\n")
+    rows = read_movielens_csv(spark, path).collect()
+    assert [tuple(r)[:3] for r in rows] == [(1, 31, 2.5), (1, 1029, 3.0), (7, 31, None)]
+    assert str(rows[0].rated_at) == "2009-12-14 02:52:24"
+    assert read_movielens_csv(spark, path).schema == schemas.RATINGS
