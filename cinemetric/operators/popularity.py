@@ -61,30 +61,41 @@ def grid_top_items(stats: DataFrame, betas: list[float], k: int = DEFAULT_K) ->
     )
 
 
+def beta_of(betas: list[float]):
+    """The beta at a 0-based ``beta_pos`` of the grid (a literal lookup)."""
+    grid = F.array(*[F.lit(float(b)) for b in betas])
+    return F.element_at(grid, F.col("beta_pos") + 1)
+
+
 def grid_user_metrics(split_sets: DataFrame, betas: list[float], k: int = DEFAULT_K,
                       threshold: float = 3.0, splits: list[str] | None = None) -> DataFrame:
-    """Per (split, beta, user): metrics of the popularity list built from train."""
+    """Per (split, beta, user): metrics of the popularity list built from train.
+
+    Groups are keyed by the integer grid position, not the double beta, so
+    the window, the per-user sums and the join with the ground truth share
+    one hash partitioning.
+    """
     train = split_sets.where(F.col("split") == "train")
     lists = grid_top_items(movie_stats(train), betas, k)
     scored_sets = split_sets if splits is None else split_sets.where(F.col("split").isin(*splits))
     relevant = scored_sets.where(F.col("rating") >= threshold).select("split", "user_id", "movie_id").distinct()
     # |betas| * k rows at most: a bounded broadcast.
-    hits = relevant.join(F.broadcast(lists.select("beta_pos", "beta", "movie_id", "rank")), "movie_id")
-    grid = F.array(*[F.lit(float(b)) for b in betas])
+    hits = relevant.join(F.broadcast(lists.select("beta_pos", "movie_id", "rank")), "movie_id")
+    positions = F.sequence(F.lit(0), F.lit(len(betas) - 1))
     truth = metrics.truth_counts(relevant, ["split"]).select(
-        "*", F.posexplode(grid).alias("beta_pos", "beta")
-    ).withColumn("beta_pos", F.col("beta_pos").cast("int"))
-    return metrics.user_metrics(
-        hits.select("split", "beta_pos", "beta", "user_id", "rank"), truth, ["split", "beta_pos", "beta"], k
+        "*", F.explode(positions).alias("beta_pos")
     )
+    per_user = metrics.user_metrics(
+        hits.select("split", "beta_pos", "user_id", "rank"), truth, ["split", "beta_pos"], k
+    )
+    return per_user.withColumn("beta", beta_of(betas))
 
 
 def grid_metrics(split_sets: DataFrame, betas: list[float], k: int = DEFAULT_K,
                  threshold: float = 3.0, splits: list[str] | None = None) -> DataFrame:
     """Mean metrics per (split, beta_pos, beta) with ``n_users``."""
-    return metrics.summarize(
-        grid_user_metrics(split_sets, betas, k, threshold, splits), ["split", "beta_pos", "beta"]
-    )
+    per_user = grid_user_metrics(split_sets, betas, k, threshold, splits).drop("beta")
+    return metrics.summarize(per_user, ["split", "beta_pos"]).withColumn("beta", beta_of(betas))
 
 
 def mark_best(frame: DataFrame, score: str, order_col: str) -> DataFrame:
