@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric.operators import cleaning
+from cinemetric.session import cut_lineage
 from cinemetric.sources import read_movies, read_ratings
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings of the raw log in ``data_dir``."""
     return cleaning.clean_ratings(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+
+
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings materialised once, for jobs that read them in several
+    branches (otherwise each branch would re-aggregate the whole log)."""
+    return cut_lineage(clean_ratings(spark, data_dir))

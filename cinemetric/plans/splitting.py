@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinemetric import schemas
 from cinemetric.operators import split as sp
-from cinemetric.plans.inputs import clean_ratings
+from cinemetric.plans.inputs import clean_ratings, clean_table
 from cinemetric.session import cut_lineage
 from cinemetric.sources import read_splits, write_splits
 
@@ -19,7 +19,7 @@ def split_sets(spark: SparkSession, data_dir: str, seed: int = sp.DEFAULT_SEED)
     session names one) so that every consumer reads the same written rows
     instead of recomputing the ordering.
     """
-    return cut_lineage(sp.split_ratings(clean_ratings(spark, data_dir), seed))
+    return cut_lineage(sp.split_ratings(clean_table(spark, data_dir), seed))
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean rating's position 1..n in its user's seeded order."""
-    return sp.user_rating_order(clean_ratings(spark, data_dir)).select("user_id", "movie_id", "row_num")
+    return sp.user_rating_order(clean_table(spark, data_dir)).select("user_id", "movie_id", "row_num")
 
 
 def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators import correlation as cor
-from cinemetric.plans.inputs import clean_ratings
+from cinemetric.plans.inputs import clean_ratings, clean_table
 from cinemetric.plans.similarity import LshSearch
 from cinemetric.session import cut_lineage
 from cinemetric.sources import read_pairs_csv
@@ -18,13 +18,13 @@ def _similar_pairs(spark: SparkSession, data_dir: str, clean: DataFrame) -> Data
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each similar pair, the movies both rated with both ratings."""
-    clean = clean_ratings(spark, data_dir)
+    clean = clean_table(spark, data_dir)
     return cor.co_ratings(_similar_pairs(spark, data_dir, clean), clean, bounded=True)
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each similar pair over shared movies."""
-    clean = clean_ratings(spark, data_dir)
+    clean = clean_table(spark, data_dir)
     return cor.pair_correlation(cor.co_ratings(_similar_pairs(spark, data_dir, clean), clean, bounded=True))
 
 
@@ -67,7 +67,7 @@ def compare_cohorts(similar: DataFrame, clean: DataFrame, n: int = cor.DEFAULT_S
 
 def validate_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean correlation of the similar pairs beside that of random pairs."""
-    clean = clean_ratings(spark, data_dir)
+    clean = clean_table(spark, data_dir)
     return compare_cohorts(_similar_pairs(spark, data_dir, clean), clean)
 
 
@@ -82,7 +82,7 @@ def validate_similar_pairs_job(spark: SparkSession, clean_path: str, pairs_csv:
 
 def similarity_vs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean correlation of all candidate pairs per Jaccard band of width 0.1."""
-    clean = clean_ratings(spark, data_dir)
+    clean = clean_table(spark, data_dir)
     pairs = cut_lineage(LshSearch(clean).candidate_pairs().select("user1", "user2", "similarity"))
     binned = pairs.select("user1", "user2", cor.jaccard_bin(F.col("similarity")).alias("jaccard_bin"))
     corr = cor.pair_correlation(cor.co_ratings(binned, clean, keys=("jaccard_bin",)), keys=("jaccard_bin",))
