@@ -20,6 +20,7 @@ def test_matches_oracle(spark, sf01, query, sql):
 
 
 def test_title_parsing(spark):
+    # Made-up catalogue rows with blanks, accents, no year and a five-digit year.
     rows = [(1, "  Harbor, The (1997) ", "Drama|Crime"), (2, "Café (2001)", "(no genres listed)"),
             (3, "No Year Here", "Comedy"), (4, "Odd (12345)", "A")]
     movies = spark.createDataFrame(rows, "movie_id bigint, title string, genres string")
@@ -31,6 +32,7 @@ def test_title_parsing(spark):
 
 
 def test_tag_variants_collapse(spark):
+    # Made-up tags: one tag in several spellings, composed accents, blanks and null.
     rows = [(1, 5, "dark comedy", "2020-01-02 00:00:00"), (1, 5, " DARK\tCOMEDY ", "2020-01-01 00:00:00"),
             (1, 5, "Dark  Comedy", "2020-01-03 00:00:00"), (2, 5, "café", "2020-01-01 00:00:00"),
             (3, 5, "café", "2020-01-01 00:00:00"), (4, 5, "   ", "2020-01-01 00:00:00"),

@@ -51,6 +51,7 @@ def test_merge_equals_full_clean(spark, sf01):
 def test_ratings_with_no_catalogue_row_are_dropped(spark):
     from cinemetric.operators import cleaning
 
+    # Made-up log: repeats, a re-rating, an off-scale value, a tie and an orphan movie.
     raw = spark.createDataFrame(
         [(1, 10, 4.0, "2020-01-01 00:00:00"), (1, 10, 4.0, "2020-01-01 00:00:00"),
          (1, 10, 3.0, "2020-01-02 00:00:00"), (1, 11, 5.0, "2020-01-01 00:00:00"),

@@ -31,6 +31,7 @@ def test_csv_to_parquet_round_trip(spark, odd_dir, scratch_dir):
 
 
 def test_pairs_csv_round_trip(spark, scratch_dir):
+    # Made-up ranked pairs.
     pairs = spark.createDataFrame([(1, 2, 0.5), (3, 9, 1.0), (2, 5, 0.5)], schemas.PAIRS)
     path = os.path.join(scratch_dir, "pairs")
     write_pairs_csv(pairs, path)

@@ -104,6 +104,7 @@ def test_metrics_equal_spark_ranking_evaluator(spark):
 
 
 def test_best_beta_ties_to_first(spark):
+    # Made-up grid with a tie for the best score.
     grid = spark.createDataFrame([(0, 0.5), (1, 0.7), (2, 0.7)], "beta_pos int, map double")
     best = [r.beta_pos for r in pop.mark_best(grid, "map", "beta_pos").where("is_best").collect()]
     assert best == [1]

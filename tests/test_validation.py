@@ -25,6 +25,7 @@ def _clean(spark, rows):
 
 
 def test_correlation_by_hand(spark):
+    # Made-up ratings of four users over three movies.
     base = [(1, m, r) for m, r in zip((1, 2, 3), (1.0, 2.0, 3.0))]
     others = {2: (2.0, 4.0, 6.0), 3: (3.0, 2.0, 1.0), 4: (1.0, 3.0, 2.0)}
     rows = base + [(u, m, r) for u, rs in others.items() for m, r in zip((1, 2, 3), rs)]
