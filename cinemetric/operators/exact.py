@@ -131,3 +131,84 @@ def exact_top_pairs(members: DataFrame, classes: DataFrame, lsh_top: DataFrame,
     ).select("user1", "user2", "similarity")
     fill = zero_pairs(members, every_positive, n_positive, k)
     return sim.top_pairs(every_positive.unionByName(fill), k)
+
+
+DEFAULT_HOT_BUCKET = 2000
+
+
+def split_candidates(classes: DataFrame, hot_size: int = DEFAULT_HOT_BUCKET,
+                     bands: int = 8, rows: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Candidate class pairs from ordinary buckets, and the entries of hot ones.
+
+    A bucket holding more than ``hot_size`` distinct sets would add a
+    quadratic number of pairs; its entries are returned separately as
+    ``band, bucket, class_id`` instead of being self-joined.
+    """
+    entries = sim.band_entries(classes, "class_id", bands, rows)
+    sizes = entries.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_size).select("band", "bucket")
+    ordinary = entries.join(hot, ["band", "bucket"], "left_anti")
+    hot_entries = entries.join(hot, ["band", "bucket"], "left_semi")
+    left = ordinary.select(F.col("class_id").alias("c1"), "band", "bucket")
+    right = ordinary.select(F.col("class_id").alias("c2"), "band", "bucket")
+    pairs = (
+        left.join(right, ["band", "bucket"])
+        .where(F.col("c1") < F.col("c2"))
+        .groupBy("c1", "c2")
+        .agg(F.count(F.lit(1)).cast("int").alias("n_bands"))
+    )
+    return pairs, hot_entries
+
+
+def hot_pairs_above(classes: DataFrame, hot_entries: DataFrame, threshold: float | None) -> DataFrame:
+    """Scored class pairs sharing a hot bucket with Jaccard >= ``threshold``
+    (every pair of the bucket when ``threshold`` is None), found by joining
+    the members' prefixes within each bucket."""
+    in_hot = classes.join(hot_entries.select("class_id").distinct(), "class_id", "left_semi")
+    prefixes = prefix_rows(in_hot, threshold)
+    tokens = hot_entries.join(prefixes, "class_id")
+    left = tokens.select(F.col("class_id").alias("c1"), "band", "bucket", "movie_id")
+    right = tokens.select(F.col("class_id").alias("c2"), "band", "bucket", "movie_id")
+    keys = ["band", "bucket"] if threshold is None else ["band", "bucket", "movie_id"]
+    if threshold is None:
+        left, right = left.drop("movie_id").distinct(), right.drop("movie_id").distinct()
+    pairs = left.join(right, keys).where(F.col("c1") < F.col("c2")).select("c1", "c2").distinct()
+    scored = sim.class_jaccard(pairs.withColumn("n_bands", F.lit(None).cast("int")), classes)
+    if threshold is not None:
+        scored = scored.where(F.col("similarity") >= F.lit(threshold))
+    return scored
+
+
+def guarded_top_pairs(members: DataFrame, classes: DataFrame, ordinary: DataFrame,
+                      hot_entries: DataFrame, k: int = sim.DEFAULT_K) -> DataFrame:
+    """The top ``k`` LSH candidates when some buckets are hot.
+
+    Ordinary buckets give a first top k; its k-th score ``t`` bounds the
+    answer, so in hot buckets only pairs with Jaccard >= ``t`` can matter,
+    and prefix filtering finds exactly those without pairing every member.
+    Without k ordinary pairs, ``t`` is halved until k pairs are found.
+    """
+    within = sim.within_class_top(members, k)
+    first = sim.top_pairs(within.unionByName(sim.across_class_pairs(ordinary, members, k)), k)
+    if hot_entries.limit(1).count() == 0:
+        return first
+    scores = [r.similarity for r in first.select("similarity").collect()]
+    if len(scores) >= k:
+        extra = hot_pairs_above(classes, hot_entries, min(scores))
+    else:
+        extra, candidate = None, 0.5
+        while candidate >= MIN_THRESHOLD:
+            trial = hot_pairs_above(classes, hot_entries, candidate)
+            above = trial.unionByName(ordinary_scored_above(ordinary, candidate)).dropDuplicates(["c1", "c2"])
+            if _pair_count(members, classes, above) >= k:
+                extra = trial
+                break
+            candidate /= 2
+        if extra is None:
+            extra = hot_pairs_above(classes, hot_entries, None)
+    combined = ordinary.unionByName(extra).dropDuplicates(["c1", "c2"])
+    return sim.top_pairs(within.unionByName(sim.across_class_pairs(combined, members, k)), k)
+
+
+def ordinary_scored_above(ordinary: DataFrame, threshold: float) -> DataFrame:
+    return ordinary.where(F.col("similarity") >= F.lit(threshold))

@@ -26,6 +26,8 @@ class LshSearch:
     rows: int = minhash.ROWS_PER_BAND
     seed: int = minhash.SEED
 
+    hot_bucket: int = exact.DEFAULT_HOT_BUCKET
+
     def __post_init__(self):
         # Profiles and classes feed several branches that need different
         # columns; materialising them once keeps the rating aggregation from
@@ -36,6 +38,7 @@ class LshSearch:
         classes, members = sim.set_classes(self.profiles)
         self.classes = cut_lineage(classes)
         self.members = cut_lineage(members)
+        # Every candidate class pair, for the jobs that list or count them.
         self.class_pairs = sim.class_candidates(self.classes, self.bands, self.rows)
         self.scored_classes = sim.class_jaccard(self.class_pairs, self.classes)
 
@@ -43,7 +46,11 @@ class LshSearch:
         return sim.candidate_pairs(self.members, self.classes, self.scored_classes, self.bands)
 
     def top(self, k: int = sim.DEFAULT_K) -> DataFrame:
-        return sim.top_similar_pairs(self.members, self.scored_classes, k)
+        """Top ``k`` candidates; buckets with more than ``hot_bucket``
+        distinct sets are searched by prefix filtering, not paired out."""
+        ordinary, hot_entries = exact.split_candidates(self.classes, self.hot_bucket, self.bands, self.rows)
+        ordinary_scored = sim.class_jaccard(ordinary, self.classes)
+        return exact.guarded_top_pairs(self.members, self.classes, ordinary_scored, hot_entries, k)
 
 
 def user_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,3 +156,28 @@ def test_user_segments_are_components(spark, sf01):
 
 def test_similar_movies_match_oracle(spark, sf01):
     assert_same(similarity.similar_movies(spark, sf01), sf01, similarity_sql.SIMILAR_MOVIES_SQL)
+
+
+def test_hot_bucket_search_equals_full_listing(spark):
+    import random
+
+    from cinemetric.plans.similarity import LshSearch
+
+    rng = random.Random(11)
+    base = list(range(1, 201))
+    # Made-up near copies of one history: each drops a few movies and adds one,
+    # so they share most band buckets without being identical.
+    sets = {}
+    for u in range(1, 121):
+        kept = [m for m in base if rng.random() > 0.01]
+        sets[u] = sorted(set(kept + [1000 + u]))
+    for u in range(200, 230):
+        sets[u] = sorted(set(rng.sample(range(300, 900), 60)))
+    clean = _clean_from_sets(spark, sets)
+    for k in (10, 100, 5000):
+        hot = LshSearch(clean, hot_bucket=5)
+        plain = LshSearch(clean, hot_bucket=10**9)
+        want = [(r.user1, r.user2, r.similarity) for r in sim.top_pairs(
+            plain.candidate_pairs(), k).collect()]
+        got = [(r.user1, r.user2, r.similarity) for r in hot.top(k).collect()]
+        assert got == want and len(got) == k
