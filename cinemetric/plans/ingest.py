@@ -12,6 +12,7 @@ from cinemetric.operators import cleaning
 from cinemetric.plans.inputs import clean_ratings
 from cinemetric.sources import commit_table, read_movies, read_ratings
 from cinemetric import schemas
+from cinemetric.session import scratch_path, shared_dir
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -54,8 +55,15 @@ def merge_ratings_increment(spark: SparkSession, data_dir: str,
 
 
 def raw_ratings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log as typed rows, unchanged (repeats, nulls and bad values)."""
-    return read_ratings(spark, data_dir).select(*[f.name for f in schemas.RATINGS.fields])
+    """The raw log as typed rows, unchanged (repeats, nulls and bad values).
+
+    When the session names a shared folder, the rows go through a written
+    Parquet snapshot there and are read back, as the command-line job does.
+    """
+    rows = read_ratings(spark, data_dir).select(*[f.name for f in schemas.RATINGS.fields])
+    if not shared_dir(spark):
+        return rows
+    return snapshot_job(spark, data_dir, scratch_path(spark, "raw-snapshot"))
 
 
 # --- command-line forms -----------------------------------------------------
@@ -98,7 +106,8 @@ def merge_increment_job(spark: SparkSession, clean_path: str, increment_dir: str
 
 def snapshot_job(spark: SparkSession, data_dir: str, snapshot_path: str) -> DataFrame:
     """Copy the raw log to ``snapshot_path`` (replacing it) and read it back."""
-    commit_table(raw_ratings_snapshot(spark, data_dir), snapshot_path)
+    rows = read_ratings(spark, data_dir).select(*[f.name for f in schemas.RATINGS.fields])
+    commit_table(rows, snapshot_path)
     return spark.read.schema(schemas.RATINGS).parquet(snapshot_path)
 
 
