@@ -7,31 +7,31 @@ over users with at least one relevant movie.
 """
 
 from cinemetric.plans.cleaning_sql import CLEAN_RATINGS_SQL
-from cinemetric.plans.splitting_sql import SPLIT_RATINGS_SQL
+from cinemetric.plans.splitting_sql import SPLIT_RATINGS_SQL, split_sql
 
 
 def _beta_values(betas) -> str:
     return ", ".join(f"({i}, {float(b)})" for i, b in enumerate(betas))
 
 
-def _lists(betas, k: int = 100) -> str:
+def _lists(betas, k: int = 100, split: str = SPLIT_RATINGS_SQL) -> str:
     return f"""
     SELECT beta_pos, beta, movie_id, score, rank FROM (
       SELECT g.beta_pos, g.beta, t.movie_id, t.rating_sum / (t.n_ratings + g.beta) AS score,
              row_number() OVER (PARTITION BY g.beta_pos
                                 ORDER BY t.rating_sum / (t.n_ratings + g.beta) DESC, t.movie_id) AS rank
       FROM (SELECT movie_id, sum(rating) AS rating_sum, count(*) AS n_ratings
-            FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'train' GROUP BY movie_id) t
+            FROM ({split}) s WHERE split = 'train' GROUP BY movie_id) t
       CROSS JOIN (VALUES {_beta_values(betas)}) g(beta_pos, beta)
     ) WHERE rank <= {k}
     """
 
 
-def user_metrics_sql(betas, k: int = 100) -> str:
+def user_metrics_sql(betas, k: int = 100, split: str = SPLIT_RATINGS_SQL) -> str:
     return f"""
-    WITH rel AS (SELECT DISTINCT split, user_id, movie_id FROM ({SPLIT_RATINGS_SQL}) s WHERE rating >= 3.0),
+    WITH rel AS (SELECT DISTINCT split, user_id, movie_id FROM ({split}) s WHERE rating >= 3.0),
     truth AS (SELECT split, user_id, count(*) AS n_relevant FROM rel GROUP BY split, user_id),
-    lists AS ({_lists(betas, k)}),
+    lists AS ({_lists(betas, k, split)}),
     hits AS (
       SELECT r.split, l.beta_pos, r.user_id, l.rank,
              row_number() OVER (PARTITION BY r.split, l.beta_pos, r.user_id ORDER BY l.rank) AS j
@@ -53,11 +53,11 @@ def user_metrics_sql(betas, k: int = 100) -> str:
     """
 
 
-def grid_sql(betas, k: int = 100) -> str:
+def grid_sql(betas, k: int = 100, split: str = SPLIT_RATINGS_SQL) -> str:
     return f"""
     SELECT split, beta_pos, beta, avg(precision_at_k) AS precision_at_k, avg(recall_at_k) AS recall_at_k,
            avg(ndcg_at_k) AS ndcg_at_k, avg(map_at_k) AS map_at_k, avg(ap) AS map, count(*) AS n_users
-    FROM ({user_metrics_sql(betas, k)}) u GROUP BY split, beta_pos, beta
+    FROM ({user_metrics_sql(betas, k, split)}) u GROUP BY split, beta_pos, beta
     """
 
 
@@ -103,3 +103,9 @@ MOVIE_RATING_STATS_SQL = f"""
 SELECT movie_id, count(*) AS n_ratings, sum(rating) AS rating_sum, avg(rating) AS mean_rating
 FROM ({CLEAN_RATINGS_SQL}) c GROUP BY movie_id
 """
+
+SPLIT_SEED_STABILITY_SQL = " UNION ALL ".join(
+    f"SELECT CAST({seed} AS BIGINT) AS seed, map AS map_val, n_users "
+    f"FROM ({grid_sql([90000.0], 100, split_sql(seed))}) g WHERE split = 'val'"
+    for seed in (5024, 1, 2, 3, 4)
+)

@@ -157,3 +157,10 @@ SELECT (SELECT count(*) FROM e) AS n_exact,
 SIMILAR_MOVIES_SQL = f"""
 SELECT user1 AS movie1, user2 AS movie2, similarity FROM ({_top(40, 100, MOVIE_SETS_SQL, 4)}) t
 """
+
+STREAM_USER_SIGNATURES_SQL = f"""
+SELECT user_id, list(h ORDER BY i) AS signature, max(n) AS n_movies FROM (
+  SELECT s.user_id, s.i, s.h, c.n FROM ({_signatures(1)}) s
+  JOIN (SELECT user_id, count(*) AS n FROM ({SETS_SQL}) x GROUP BY user_id) c USING (user_id)
+) GROUP BY user_id
+"""

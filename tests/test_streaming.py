@@ -101,3 +101,10 @@ def test_stream_activity_within_bounds(spark, sf001, batch_inputs):
     assert len(got) == len(set(got))
     assert all(got[h] <= hours[h] for h in got)
     assert sum(got.values()) >= 0.9 * sum(hours.values())
+
+
+def test_stream_signatures_match_oracle(spark, sf001):
+    from cinemetric.plans import similarity_sql, streams
+    from tests.oracle import assert_same
+
+    assert_same(streams.stream_user_signatures(spark, sf001), sf001, similarity_sql.STREAM_USER_SIGNATURES_SQL)
