@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cinemetric.functions.validity import is_row_valid
 from cinemetric.operators import cleaning
 from cinemetric.plans.inputs import clean_ratings
-from cinemetric.sources import commit_table, read_movies, read_ratings
+from cinemetric.sources import commit_table, read_clean_table, read_movies, read_ratings, write_clean_table
+from cinemetric.sources.files import overwrite_buckets, user_bucket
 from cinemetric import schemas
-from cinemetric.session import scratch_path, shared_dir
+from cinemetric.session import cut_lineage, scratch_path, shared_dir
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -78,9 +79,9 @@ def ingest_ratings_job(spark: SparkSession, data_dir: str, clean_path: str,
     """
     raw = read_ratings(spark, data_dir)
     movies = read_movies(spark, data_dir)
-    commit_table(cleaning.clean_ratings(raw, movies), clean_path)
+    write_clean_table(cleaning.clean_ratings(raw, movies), clean_path)
     commit_table(cleaning.quarantine(raw, movies), quarantine_path)
-    written = spark.read.parquet(clean_path).count()
+    written = read_clean_table(spark, clean_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
     return {"rows_read": raw.count(), "rows_quarantined": quarantined, "clean_rows_written": written}
 
@@ -89,17 +90,21 @@ def merge_increment_job(spark: SparkSession, clean_path: str, increment_dir: str
                         quarantine_path: str) -> dict:
     """Upsert the log in ``increment_dir`` into the clean table at ``clean_path``.
 
-    Invalid increment rows go to ``quarantine_path``. The merged table
-    replaces the old one only after it is fully written; running the same
-    increment again leaves the table unchanged.
+    Only the user-bucket partitions the increment touches are read, merged
+    (latest value per key) and replaced; the rest of the table is left as
+    it is. Invalid increment rows go to ``quarantine_path``. Running the
+    same increment again leaves the table unchanged.
     """
-    store = spark.read.schema(schemas.RATINGS).parquet(clean_path)
     raw = read_ratings(spark, increment_dir)
     movies = read_movies(spark, increment_dir)
-    increment = cleaning.valid_rows(raw, movies)
-    summary = cleaning.merge_summary(store, increment).first()
-    merged = cleaning.merge_latest(store, increment)
-    commit_table(merged, clean_path)
+    increment = cut_lineage(cleaning.valid_rows(raw, movies).withColumn("bucket", user_bucket()))
+    touched = increment.select("bucket").distinct()
+    store = spark.read.parquet(clean_path).join(touched, "bucket", "left_semi").drop("bucket")
+    summary = cleaning.merge_summary(store, increment.drop("bucket")).first()
+    merged = cleaning.merge_latest(store, increment.drop("bucket"))
+    if not shared_dir(spark):
+        raise RuntimeError("merging needs spark.checkpoint.dir to stage the merged partitions")
+    overwrite_buckets(cut_lineage(merged), clean_path)
     commit_table(cleaning.quarantine(raw, movies), quarantine_path)
     return {"keys_inserted": summary["keys_inserted"], "keys_updated": summary["keys_updated"]}
 

@@ -13,7 +13,7 @@ from cinemetric.operators import similarity as sim
 from cinemetric.operators.graph import connected_components
 from cinemetric.plans.inputs import clean_ratings
 from cinemetric.session import cut_lineage
-from cinemetric.sources import write_pairs_csv
+from cinemetric.sources import read_clean_table, write_pairs_csv
 
 
 @dataclass
@@ -190,10 +190,9 @@ def user_segments(spark: SparkSession, data_dir: str, min_similarity: float = 0.
 def signatures_job(spark: SparkSession, clean_path: str, out_root: str,
                    min_items: int = sim.DEFAULT_MIN_ITEMS) -> dict:
     """Write the signatures of active users and, beside them, the hash family."""
-    from cinemetric import schemas
     from cinemetric.sources import commit_table
 
-    clean = spark.read.schema(schemas.RATINGS).parquet(clean_path)
+    clean = read_clean_table(spark, clean_path)
     commit_table(sim.minhash_signatures(clean, min_items), f"{out_root}/signatures")
     commit_table(minhash.hash_family_frame(spark), f"{out_root}/hash_family")
     return {"users": spark.read.parquet(f"{out_root}/signatures").count()}
@@ -203,9 +202,7 @@ def similar_users_job(spark: SparkSession, clean_path: str, out_csv: str,
                       min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K) -> dict:
     """Read clean ratings, write the top ``k`` pairs as one ranked CSV and
     report active users and raw and distinct candidate counts."""
-    from cinemetric import schemas
-
-    clean = spark.read.schema(schemas.RATINGS).parquet(clean_path)
+    clean = read_clean_table(spark, clean_path)
     search = LshSearch(clean, min_items)
     write_pairs_csv(search.top(k), out_csv)
     stats = sim.lsh_stats(search.members, search.classes, search.scored_classes).first()

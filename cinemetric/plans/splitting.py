@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric import schemas
 from cinemetric.operators import split as sp
 from cinemetric.plans.inputs import clean_ratings, clean_table
 from cinemetric.session import cut_lineage
-from cinemetric.sources import read_splits, write_splits
+from cinemetric.sources import read_clean_table, read_splits, write_splits
 
 
 def split_sets(spark: SparkSession, data_dir: str, seed: int = sp.DEFAULT_SEED) -> DataFrame:
@@ -59,7 +58,7 @@ def split_ratings_job(spark: SparkSession, clean_path: str, out_root: str,
     The sets are written once, partitioned by ``split``; a rerun writes the
     same rows. Returns the size of each set, read back from the written table.
     """
-    clean = spark.read.schema(schemas.RATINGS).parquet(clean_path)
+    clean = read_clean_table(spark, clean_path)
     write_splits(sp.split_ratings(clean, seed), out_root)
     counts = read_splits(spark, out_root).groupBy("split").count().collect()
     return {r["split"]: r["count"] for r in counts}

@@ -9,7 +9,7 @@ from cinemetric.operators import correlation as cor
 from cinemetric.plans.inputs import clean_ratings, clean_table
 from cinemetric.plans.similarity import LshSearch
 from cinemetric.session import cut_lineage
-from cinemetric.sources import read_pairs_csv
+from cinemetric.sources import read_clean_table, read_pairs_csv
 
 
 def _similar_pairs(spark: SparkSession, data_dir: str, clean: DataFrame) -> DataFrame:
@@ -74,9 +74,7 @@ def validate_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_similar_pairs_job(spark: SparkSession, clean_path: str, pairs_csv: str,
                                n: int = cor.DEFAULT_SAMPLE, seed: int = cor.DEFAULT_SEED) -> DataFrame:
     """Read clean ratings and the saved pair CSV (declared schema) and compare."""
-    from cinemetric import schemas
-
-    clean = spark.read.schema(schemas.RATINGS).parquet(clean_path)
+    clean = read_clean_table(spark, clean_path)
     return compare_cohorts(read_pairs_csv(spark, pairs_csv), clean, n, seed)
 
 

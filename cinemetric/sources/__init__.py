@@ -12,6 +12,9 @@ from cinemetric.sources.tables import (
 )
 from cinemetric.sources.files import (
     commit_table,
+    overwrite_buckets,
+    read_clean_table,
+    write_clean_table,
     read_pairs_csv,
     read_splits,
     write_pairs_csv,
@@ -20,6 +23,9 @@ from cinemetric.sources.files import (
 
 __all__ = [
     "commit_table",
+    "overwrite_buckets",
+    "read_clean_table",
+    "write_clean_table",
     "csv_to_parquet",
     "read_movielens_csv",
     "read_movies",

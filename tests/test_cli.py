@@ -19,7 +19,9 @@ def test_jobs_chain(spark, sf001, scratch_dir):
     report = _run("ingest", "--data-dir", sf001, "--clean", clean, "--quarantine", quarantine)
     assert report["rows_read"] == report["rows_quarantined"] + ingest.valid_rows_of(spark, sf001).join(
         spark.read.parquet(os.path.join(sf001, "movies.parquet")).select("movie_id"), "movie_id", "left_semi").count()
-    written = spark.read.schema(schemas.RATINGS).parquet(clean)
+    from cinemetric.sources import read_clean_table
+
+    written = read_clean_table(spark, clean)
     expected = ingest.ingest_ratings(spark, sf001)
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
 
@@ -77,3 +79,42 @@ def test_signatures_job_publishes_family(spark, sf001, scratch_dir):
     family = spark.read.parquet(os.path.join(out, "hash_family")).orderBy("hash_index").collect()
     assert len(family) == 128 and (family[0].a, family[0].b) == (267314816, 1876071746)
     assert report["users"] == similarity.minhash_signatures(spark, sf001).count()
+
+
+def test_merge_touches_only_buckets_of_the_increment(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cinemetric.sources import read_clean_table
+
+    cutoff = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    raw = spark.read.schema(schemas.RATINGS).parquet(os.path.join(sf001, "ratings.parquet"))
+    movies = spark.read.parquet(os.path.join(sf001, "movies.parquet"))
+    before_dir, after_dir = os.path.join(scratch_dir, "before"), os.path.join(scratch_dir, "after")
+    # The log cut in two at the cutoff, as two loads of it.
+    raw.where(F.col("rated_at") < F.lit(cutoff)).write.parquet(os.path.join(before_dir, "ratings.parquet"))
+    late = raw.where(F.col("rated_at").isNull() | (F.col("rated_at") >= F.lit(cutoff)))
+    late.write.parquet(os.path.join(after_dir, "ratings.parquet"))
+    for folder in (before_dir, after_dir):
+        movies.write.parquet(os.path.join(folder, "movies.parquet"))
+    clean = os.path.join(scratch_dir, "clean")
+    _run("ingest", "--data-dir", before_dir, "--clean", clean, "--quarantine", os.path.join(scratch_dir, "q1"))
+    def files_by_bucket():
+        return {d: sorted(os.listdir(os.path.join(clean, d))) for d in os.listdir(clean) if d.startswith("bucket=")}
+
+    before_files = files_by_bucket()
+    first = _run("merge", "--clean", clean, "--increment-dir", after_dir, "--quarantine", os.path.join(scratch_dir, "q2"))
+    assert first["keys_inserted"] + first["keys_updated"] > 0
+    merged = read_clean_table(spark, clean)
+    full = ingest.ingest_ratings(spark, sf001)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    again = _run("merge", "--clean", clean, "--increment-dir", after_dir, "--quarantine", os.path.join(scratch_dir, "q3"))
+    assert again == {"keys_inserted": 0, "keys_updated": 0}
+    from cinemetric.sources.files import user_bucket
+
+    touched = {f"bucket={r.b}" for r in late.select(user_bucket().alias("b")).distinct().collect()}
+    after_files = files_by_bucket()
+    untouched = set(before_files) - touched
+    assert untouched, "the increment should leave some buckets alone"
+    assert all(before_files[b] == after_files[b] for b in untouched)
