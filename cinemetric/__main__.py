@@ -82,6 +82,15 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--data-dir", required=True)
     s.add_argument("--out", required=True)
 
+    s = sub.add_parser("run", help="run any job function of cinemetric.plans and write its result")
+    s.add_argument("job_name", help="module.function under cinemetric.plans, e.g. similarity.similar_users")
+    s.add_argument("--data-dir", required=True)
+    s.add_argument("--out", required=True, help="Parquet output path (replaced on success)")
+
+    s = sub.add_parser("compact-stream", help="write the streamed clean table as a bucketed clean table")
+    s.add_argument("--stream-out", required=True, help="--out folder of stream-ingest")
+    s.add_argument("--clean", required=True)
+
     s = sub.add_parser("stream-ingest", help="ingest the log as a stream into the clean table")
     s.add_argument("--source", required=True, help="folder the log's Parquet files arrive in")
     s.add_argument("--movies-dir", required=True, help="folder with movies.parquet")
@@ -134,6 +143,22 @@ def run(args) -> dict:
     if args.job == "tags":
         from cinemetric.plans.catalog import ingest_tags_job
         return {"path": ingest_tags_job(spark, args.data_dir, args.out)}
+    if args.job == "run":
+        import importlib
+
+        from cinemetric.sources import commit_table
+
+        module_name, _, function_name = args.job_name.rpartition(".")
+        module = importlib.import_module(f"cinemetric.plans.{module_name}")
+        result = getattr(module, function_name)(spark, args.data_dir)
+        commit_table(result, args.out)
+        return {"path": args.out, "rows": spark.read.parquet(args.out).count()}
+    if args.job == "compact-stream":
+        from cinemetric.sources import read_clean_table, write_clean_table
+        from cinemetric.streaming import jobs
+
+        write_clean_table(jobs.read_clean(spark, args.stream_out), args.clean)
+        return {"clean_rows": read_clean_table(spark, args.clean).count()}
     if args.job == "stream-ingest":
         from cinemetric.sources import read_movies
         from cinemetric.streaming import jobs

@@ -118,3 +118,26 @@ def test_merge_touches_only_buckets_of_the_increment(spark, sf001, scratch_dir):
     untouched = set(before_files) - touched
     assert untouched, "the increment should leave some buckets alone"
     assert all(before_files[b] == after_files[b] for b in untouched)
+
+
+def test_run_any_job_and_compact_a_stream(spark, sf001, scratch_dir):
+    from cinemetric.sources import read_clean_table
+
+    out = os.path.join(scratch_dir, "top")
+    report = _run("run", "similarity.similar_users", "--data-dir", sf001, "--out", out)
+    assert report["rows"] == similarity.similar_users(spark, sf001).count()
+
+    stream_out = os.path.join(scratch_dir, "stream")
+    source = os.path.join(scratch_dir, "incoming")
+    os.makedirs(source)
+    raw = spark.read.parquet(os.path.join(sf001, "ratings.parquet"))
+    raw.coalesce(1).write.parquet(os.path.join(scratch_dir, "chunk"))
+    (name,) = [f for f in os.listdir(os.path.join(scratch_dir, "chunk")) if f.endswith(".parquet")]
+    os.rename(os.path.join(scratch_dir, "chunk", name), os.path.join(source, "part-0.parquet"))
+    _run("stream-ingest", "--source", source, "--movies-dir", sf001, "--out", stream_out,
+         "--checkpoint", os.path.join(scratch_dir, "ck"))
+    clean = os.path.join(scratch_dir, "clean")
+    _run("compact-stream", "--stream-out", stream_out, "--clean", clean)
+    compacted = read_clean_table(spark, clean)
+    expected = ingest.ingest_ratings(spark, sf001)
+    assert compacted.exceptAll(expected).count() == 0 and expected.exceptAll(compacted).count() == 0
