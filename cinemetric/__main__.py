@@ -27,6 +27,10 @@ def build_parser() -> argparse.ArgumentParser:
                    help="shared folder for checkpoints, used only if spark.checkpoint.dir is unset")
     sub = p.add_subparsers(dest="job", required=True)
 
+    s = sub.add_parser("import-movielens", help="MovieLens CSV folder -> data folder of Parquet tables")
+    s.add_argument("--folder", required=True, help="folder with ratings.csv, movies.csv and tags.csv")
+    s.add_argument("--data-dir", required=True)
+
     s = sub.add_parser("ingest", help="raw log -> clean ratings + quarantine")
     s.add_argument("--data-dir", required=True, help="folder with ratings.parquet and movies.parquet")
     s.add_argument("--clean", required=True)
@@ -105,6 +109,9 @@ def run(args) -> dict:
     from cinemetric.session import build_session
 
     spark = build_session("cinemetric-" + args.job, args.master, args.checkpoint_dir)
+    if args.job == "import-movielens":
+        from cinemetric.sources.tables import import_movielens
+        return import_movielens(spark, args.folder, args.data_dir)
     if args.job == "ingest":
         from cinemetric.plans.ingest import ingest_ratings_job
         return ingest_ratings_job(spark, args.data_dir, args.clean, args.quarantine)

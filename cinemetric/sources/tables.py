@@ -81,3 +81,44 @@ def read_movielens_csv(spark: SparkSession, path: str) -> DataFrame:
     raw rating rows with the declared rating schema."""
     raw = spark.read.option("header", True).schema(MOVIELENS_RATINGS).csv(path)
     return select_ratings(raw, "userId", "movieId", "rating", "timestamp")
+
+
+# Column layouts of MovieLens-style movies.csv and tags.csv.
+MOVIELENS_MOVIES = "movieId BIGINT, title STRING, genres STRING"
+MOVIELENS_TAGS = "userId BIGINT, movieId BIGINT, tag STRING, timestamp BIGINT"
+
+
+def read_movielens_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A MovieLens ``movies.csv`` as ``movie_id, title, genres``."""
+    raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').schema(
+        MOVIELENS_MOVIES).csv(path)
+    return raw.select(F.col("movieId").alias("movie_id"), "title", "genres")
+
+
+def read_movielens_tags_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A MovieLens ``tags.csv`` as ``user_id, movie_id, tag, tagged_at``."""
+    raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').schema(
+        MOVIELENS_TAGS).csv(path)
+    return raw.select(
+        F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "tag",
+        F.timestamp_seconds(F.col("timestamp")).alias("tagged_at"),
+    )
+
+
+def import_movielens(spark: SparkSession, folder: str, data_dir: str) -> dict:
+    """Convert a MovieLens folder (``ratings.csv``, ``movies.csv`` and, if
+    present, ``tags.csv``) into a data folder of Parquet tables with the
+    declared schemas. Returns the row count of each table written."""
+    from cinemetric.sources.files import commit_table, path_exists
+
+    counts = {}
+    tables = {
+        "ratings": read_movielens_csv(spark, f"{folder}/ratings.csv"),
+        "movies": read_movielens_movies_csv(spark, f"{folder}/movies.csv"),
+    }
+    if path_exists(spark, f"{folder}/tags.csv"):
+        tables["tags"] = read_movielens_tags_csv(spark, f"{folder}/tags.csv")
+    for name, frame in tables.items():
+        commit_table(frame, table_path(data_dir, name))
+        counts[name] = spark.read.parquet(table_path(data_dir, name)).count()
+    return counts

@@ -141,3 +141,23 @@ def test_run_any_job_and_compact_a_stream(spark, sf001, scratch_dir):
     compacted = read_clean_table(spark, clean)
     expected = ingest.ingest_ratings(spark, sf001)
     assert compacted.exceptAll(expected).count() == 0 and expected.exceptAll(compacted).count() == 0
+
+
+def test_import_movielens_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "ml")
+    os.makedirs(folder)
+    # Made-up rows in the MovieLens CSV layouts, with a quoted title.
+    with open(os.path.join(folder, "ratings.csv"), "w") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,1,4.0,964982703\n1,3,4.0,964981247\n2,1,2.5,964982224\n")
+    with open(os.path.join(folder, "movies.csv"), "w") as fh:
+        fh.write('movieId,title,genres\n1,Toy Story (1995),Adventure|Animation\n3,"Grumpier Old Men, The (1995)",Comedy\n')
+    with open(os.path.join(folder, "tags.csv"), "w") as fh:
+        fh.write("userId,movieId,tag,timestamp\n2,1,funny,1445714994\n")
+    data = os.path.join(scratch_dir, "data")
+    assert _run("import-movielens", "--folder", folder, "--data-dir", data) == {"ratings": 3, "movies": 2, "tags": 1}
+    clean = ingest.ingest_ratings(spark, data).collect()
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in clean) == [(1, 1, 4.0), (1, 3, 4.0), (2, 1, 2.5)]
+    from cinemetric.plans import catalog
+
+    titles = {r.movie_id: (r.title, r.year) for r in catalog.ingest_movies(spark, data).collect()}
+    assert titles[3] == ("Grumpier Old Men, The", 1995)
