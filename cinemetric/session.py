@@ -53,12 +53,17 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run."""
-    base = shared_dir(spark)
+    """A fresh folder for one run's work tables and stream checkpoints.
+
+    It lies under the shared checkpoint folder, or else under the session's
+    default streaming checkpoint root (``spark.sql.streaming.checkpointLocation``),
+    which also names storage the cluster shares.
+    """
+    base = shared_dir(spark) or (spark.conf.get("spark.sql.streaming.checkpointLocation", None) or "").rstrip("/")
     if not base:
         raise RuntimeError(
-            "this job needs a shared folder for its intermediate tables: "
-            "set spark.checkpoint.dir to storage all executors can reach"
+            "this job needs a shared folder for its work tables: set spark.checkpoint.dir "
+            "(or spark.sql.streaming.checkpointLocation) to storage all executors can reach"
         )
     return f"{base}/cinemetric/{name}-{uuid.uuid4().hex}"
 
