@@ -117,5 +117,6 @@ def snapshot_job(spark: SparkSession, data_dir: str, snapshot_path: str) -> Data
 
 
 def valid_rows_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows of the log, repeats included."""
+    """Rows of the log that pass the row-local rules (the catalogue is not
+    consulted), repeats included."""
     return read_ratings(spark, data_dir).where(is_row_valid())
