@@ -19,23 +19,36 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, (list, tuple)) or hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
     return value
 
 
+def _key(value):
+    """Sort key: floats rounded to 6 places so tiny differences keep the order."""
+    if isinstance(value, float):
+        return ("nan",) if math.isnan(value) else round(value, 6)
+    if isinstance(value, tuple):
+        return tuple(_key(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=1e-12)
+    return a == b
+
+
 def normalise(rows) -> list:
-    return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=lambda r: repr(_key(r)))
 
 
 def assert_same(df, data_dir: str, sql: str, min_rows: int = 1):
@@ -44,5 +57,5 @@ def assert_same(df, data_dir: str, sql: str, min_rows: int = 1):
     want = normalise(con.execute(sql).fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     assert len(got) >= min_rows, "empty results match trivially"
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
