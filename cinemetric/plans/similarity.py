@@ -199,11 +199,13 @@ def signatures_job(spark: SparkSession, clean_path: str, out_root: str,
 
 
 def similar_users_job(spark: SparkSession, clean_path: str, out_csv: str,
-                      min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K) -> dict:
+                      min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K,
+                      hot_bucket: int = exact.DEFAULT_HOT_BUCKET) -> dict:
     """Read clean ratings, write the top ``k`` pairs as one ranked CSV and
-    report active users and raw and distinct candidate counts."""
+    report active users and raw and distinct candidate counts. Buckets with
+    more than ``hot_bucket`` distinct sets are searched by prefix filtering."""
     clean = read_clean_table(spark, clean_path)
-    search = LshSearch(clean, min_items)
+    search = LshSearch(clean, min_items, hot_bucket=hot_bucket)
     write_pairs_csv(search.top(k), out_csv)
     stats = sim.lsh_stats(search.members, search.classes, search.scored_classes).first()
     return stats.asDict()
