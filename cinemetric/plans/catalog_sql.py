@@ -49,3 +49,11 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
 STREAM_POPULAR_MOVIES_SQL = f"""
 SELECT rank, movie_id, score FROM ({POPULAR_MOVIES_WITH_TITLES_SQL}) p
 """
+
+USER_GENRE_PROFILE_SQL = f"""
+WITH c AS ({CLEAN_RATINGS_SQL}),
+g AS (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres <> '(no genres listed)'),
+t AS (SELECT user_id, count(*) AS total FROM c GROUP BY user_id)
+SELECT c.user_id, g.genre, count(*) AS n_ratings, count(*) / max(t.total) AS share, avg(c.rating) AS mean_rating
+FROM c JOIN g USING (movie_id) JOIN t USING (user_id) GROUP BY c.user_id, g.genre
+"""
