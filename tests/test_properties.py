@@ -43,3 +43,31 @@ def test_top_pairs_ignore_partitioning(spark, sf001):
     a = [tuple(r) for r in LshSearch(clean).top().collect()]
     b = [tuple(r) for r in LshSearch(clean.repartition(3, F.rand(9))).top().collect()]
     assert a == b and sim.DEFAULT_K >= len(a) > 0
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cases=st.lists(st.tuples(st.permutations(list(range(12))), st.sets(st.integers(0, 20), min_size=1)),
+                      min_size=1, max_size=5),
+       k=st.integers(min_value=1, max_value=12))
+def test_ranking_metrics_equal_a_direct_computation(spark, cases, k):
+    import math
+
+    from cinemetric.operators import metrics
+
+    # Made-up ranked lists (distinct items) and relevant sets per user.
+    hits = [(u, p + 1) for u, (ranked, rel) in enumerate(cases) for p, m in enumerate(ranked) if m in rel]
+    truth = [(u, len(rel)) for u, (_, rel) in enumerate(cases)]
+    hits_df = spark.createDataFrame(hits, "user_id bigint, rank int") if hits else spark.createDataFrame(
+        [], "user_id bigint, rank int")
+    got = {r.user_id: r for r in metrics.user_metrics(
+        hits_df, spark.createDataFrame(truth, "user_id bigint, n_relevant bigint"), [], k).collect()}
+    for u, (ranked, rel) in enumerate(cases):
+        positions = [p + 1 for p, m in enumerate(ranked[:k]) if m in rel]
+        prec = sum((j + 1) / p for j, p in enumerate(positions))
+        ideal = sum(1 / math.log2(i + 1) for i in range(1, min(len(rel), k) + 1))
+        assert math.isclose(got[u].ap, prec / len(rel), abs_tol=1e-12)
+        assert math.isclose(got[u].map_at_k, prec / min(len(rel), k), abs_tol=1e-12)
+        assert math.isclose(got[u].precision_at_k, len(positions) / k, abs_tol=1e-12)
+        assert math.isclose(got[u].recall_at_k, len(positions) / len(rel), abs_tol=1e-12)
+        dcg = sum(1 / math.log2(p + 1) for p in positions)
+        assert math.isclose(got[u].ndcg_at_k, dcg / ideal, abs_tol=1e-12)
