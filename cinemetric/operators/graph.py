@@ -1,11 +1,10 @@
 """Connected components of an edge list, by iterated minimum-label propagation.
 
-Every node starts with its own id as label; each round, a node takes the
-smallest label among itself and its neighbours, and then jumps to its
-label's label (pointer jumping), which roughly halves path lengths per
-round. It stops when no label changes. Each round is a join and a grouped
-minimum; the lineage is cut every few rounds through the shared checkpoint
-folder when the session names one.
+Every node starts with its own id as label. In each round a node takes the
+smallest label among itself and its neighbours and then the label of that
+label (pointer jumping), which roughly halves path lengths. It ends when no
+label changes. Labels are written to the shared checkpoint folder after each
+round, if the session names one, so the plan does not grow.
 """
 
 from __future__ import annotations
@@ -16,39 +15,30 @@ from pyspark.sql import functions as F
 from cinemetric.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100,
-                         cut_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (smallest node id in the component) for every node
-    that has at least one edge. ``edges`` has columns ``src, dst``."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst"))
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.withColumn("component", F.col("node"))
-    both = cut_lineage(both)
-    for round_no in range(1, max_rounds + 1):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("component").alias("candidate"))
+    that has at least one edge. ``edges`` has columns ``src, dst``; an edge from
+    a node to itself is ignored."""
+    edges = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    ends = F.explode(F.array(
+        F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
+        F.struct(F.col("dst").alias("node"), F.col("src").alias("other")),
+        F.struct(F.col("src").alias("node"), F.col("src").alias("other")),
+        F.struct(F.col("dst").alias("node"), F.col("dst").alias("other")),
+    ))
+    reach = cut_lineage(edges.select(ends.alias("end")).select("end.*").distinct())
+    labels = cut_lineage(reach.groupBy("node").agg(F.min("other").alias("component")))
+    while True:
+        near = cut_lineage(
+            reach.join(labels.withColumnRenamed("node", "other"), "other")
+            .groupBy("node")
+            .agg(F.min("component").alias("component"),
+                 F.max(F.when(F.col("node") == F.col("other"), F.col("component"))).alias("old"))
         )
-        proposed = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("component", F.coalesce("candidate", "component")).alias("component")
-        )
-        # Pointer jumping: adopt the label of your label.
-        jumped = (
-            proposed.alias("p")
-            .join(proposed.select(F.col("node").alias("component"), F.col("component").alias("next")),
-                  "component", "left")
-            .select("node", F.least("component", F.coalesce("next", "component")).alias("component"))
-        )
-        jumped = cut_lineage(jumped) if round_no % cut_every == 0 else jumped.cache()
-        changed = jumped.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        ).count()
-        if labels.is_cached:
-            labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        jumped = near.join(
+            near.select(F.col("node").alias("component"), F.col("component").alias("next")), "component"
+        ).select("node", F.col("next").alias("component"), (F.col("next") != F.col("old")).alias("changed"))
+        jumped = cut_lineage(jumped)
+        labels = jumped.select("node", "component")
+        if jumped.where("changed").isEmpty():
+            return labels
