@@ -70,15 +70,13 @@ def _counts(column: pa.Array) -> tuple[np.ndarray, ...]:
     chars = np.concatenate([[0], np.cumsum(first_bytes[words.end] - first_bytes[words.start])])
     word_chars = chars[words.first[1:]] - chars[words.first[:-1]]
 
-    ends = np.union1d(np.flatnonzero(data == 0x0A), offset[1:]) if len(data) else np.zeros(0, dtype=np.int64)
-    starts = np.unique(np.concatenate([offset[:-1], np.flatnonzero(data == 0x0A) + 1]))
+    breaks = np.flatnonzero(data == 0x0A)
+    starts = np.union1d(offset[:-1][np.diff(offset) > 0], breaks + 1)
     starts = starts[starts < len(data)]
-    stops = ends[np.searchsorted(ends, starts)] if len(ends) else starts
-    # An empty text shares its start with the next one, so its end must not cut that line short.
-    stops = np.where(stops == starts, starts, stops)
-    full = np.searchsorted(words.start, stops) > np.searchsorted(words.start, starts)
-    starts, stops = starts[full], stops[full]
     owner = np.searchsorted(offset, starts, side="right") - 1
+    stops = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, starts)], offset[owner + 1])
+    full = np.searchsorted(words.start, stops) > np.searchsorted(words.start, starts)
+    starts, stops, owner = starts[full], stops[full], owner[full]
     copies = _later_copies(owner, hash_ranges(data, starts, stops))
     dup_lines = np.bincount(owner[copies], minlength=len(column))
 

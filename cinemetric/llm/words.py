@@ -25,6 +25,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
+_LETTERS = np.where([chr(b).isalnum() or b >= 0x80 for b in range(256)], np.arange(256), 0x20).astype(np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -96,9 +97,14 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offset[0]:offset[-1]], offset - offset[0]
 
 
-def split_words(column: pa.Array, fold: bool) -> Words:
-    """The hashed words of every text of the column."""
+def split_words(column: pa.Array, fold: bool, letters: bool = False) -> Words:
+    """The hashed words of every text of the column.
+
+    With ``letters``, ASCII punctuation separates words too.
+    """
     data, offset = _bytes_of(column)
+    if letters:
+        data = _LETTERS[data]
     if fold:
         data = _FOLDED[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
