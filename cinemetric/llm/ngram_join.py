@@ -19,7 +19,6 @@ which documents links connect, a row per document and block, never the pairs.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm.bits import hash_bits, may_contain
+from cinemetric.llm.tallies import add_up, pack
 from cinemetric.llm.words import mix, shingles, slices, split_words
 from cinemetric.operators.graph import connected_components
 from cinemetric.session import cut_lineage
@@ -42,7 +42,6 @@ BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1_000_000
 #: log2 of the number of counters that order shingles by frequency.
 COUNTERS = 20
-_BLOCK = 1 << 14
 
 _SUMMARY = "doc_id long, n_shingles long, class long, block int, counts binary"
 _ENTRY = "shingle long, salt int, class long, doc_id long, position int, size int"
@@ -60,7 +59,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     seen = cut_lineage(docs.mapInArrow(lambda batches: _summaries(batches, width), _SUMMARY))
-    counts = _add_up(seen.where("block is not null").select("block", "counts"))
+    counts = add_up(seen.where("block is not null").select("block", "counts"), 1 << COUNTERS)
     rows = seen.where("block is null").select("doc_id", "n_shingles", "class")
     entries = docs.where("doc_id is not null").mapInArrow(
         lambda batches: _prefixes(batches, counts, percent, width), _ENTRY)
@@ -91,43 +90,21 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document, and at the end of a task its shingle counts by block."""
-    counts = np.zeros(1 << COUNTERS, dtype=np.uint32)
+    counts = np.zeros(1 << COUNTERS, dtype=np.int64)
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()),
                         ("block", pa.int32()), ("counts", pa.binary())])
     for whole in batches:
         for batch in slices(whole):
             _, hashes, size, key = _sets(batch, width)
             counts += np.bincount((hashes >> np.uint64(64 - COUNTERS)).astype(np.int64),
-                                  minlength=len(counts)).astype(np.uint32)
+                                  minlength=len(counts))
             n = batch.num_rows
             yield pa.record_batch([batch.column("doc_id"), pa.array(size.astype(np.int64)),
                                    pa.array(key.view(np.int64)), pa.nulls(n, pa.int32()),
                                    pa.nulls(n, pa.binary())], schema=schema)
-    blocks = [k for k in range(len(counts) // _BLOCK) if counts[k * _BLOCK:(k + 1) * _BLOCK].any()]
-    yield pa.record_batch(
-        [pa.nulls(len(blocks), pa.int64()), pa.nulls(len(blocks), pa.int64()), pa.nulls(len(blocks), pa.int64()),
-         pa.array(blocks, pa.int32()),
-         pa.array([zlib.compress(counts[k * _BLOCK:(k + 1) * _BLOCK].tobytes(), 1) for k in blocks], pa.binary())],
-        schema=schema)
-
-
-def _add_up(blocks: DataFrame) -> np.ndarray:
-    """The counters summed over all tasks: an array of fixed size."""
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-                part = np.frombuffer(zlib.decompress(packed), dtype=np.uint32)
-                sums[block] = sums.get(block, 0) + part.astype(np.int64)
-        yield pa.record_batch({"block": pa.array(list(sums), pa.int32()),
-                               "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
-
-    counts = np.zeros(1 << COUNTERS, dtype=np.int64)
-    spread = blocks.repartition("block").mapInArrow(total, "block int, counts binary")
-    for row in spread.toLocalIterator():
-        counts[row.block * _BLOCK:(row.block + 1) * _BLOCK] += np.frombuffer(row.counts, dtype=np.int64)
-    return counts
+    blocks = pack(counts)
+    none = pa.nulls(blocks.num_rows, pa.int64())
+    yield pa.record_batch([none, none, none, *blocks.columns], schema=schema)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int,
