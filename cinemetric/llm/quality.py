@@ -46,8 +46,11 @@ def measure(docs: DataFrame) -> DataFrame:
     text has none of them. The stratum is the language; null is a stratum too.
     """
     schema = "doc_id long, stratum string, " + ", ".join(f"{name} long" for name in _MEASURES)
-    language = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
-    return docs.select(F.col("doc_id").cast("long"), language.alias("stratum"), "text").mapInArrow(_measured, schema)
+    return docs.select(F.col("doc_id").cast("long"), _stratum(docs).alias("stratum"), "text").mapInArrow(_measured, schema)
+
+
+def _stratum(docs: DataFrame) -> Column:
+    return F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +170,13 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     return cutoffs
 
 
+def _kept(cutoffs: dict[tuple[str, str], int]) -> Column:
+    above = F.lit(False)
+    for (stratum, rule), cut in sorted(cutoffs.items()):
+        above = above | ((F.col("stratum") == stratum) & (_cells()[rule] >= cut))
+    return ~_base_failed() & ~above
+
+
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The counts of ``measure`` with ``base_failed`` and ``kept`` for every row.
 
@@ -176,10 +186,25 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measured = cut_lineage(measure(docs))
     cutoffs = fit_cutoffs(measured, labels)
-    above = F.lit(False)
-    for (stratum, rule), cut in sorted(cutoffs.items()):
-        above = above | ((F.col("stratum") == stratum) & (_cells()[rule] >= cut))
-    return measured.withColumn("base_failed", _base_failed()).withColumn("kept", ~F.col("base_failed") & ~above)
+    return measured.withColumn("base_failed", _base_failed()).withColumn("kept", _kept(cutoffs))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    cutoffs = fit_cutoffs(measure(docs), labels)
+    schema = f"document {docs.schema.simpleString()}, stratum string, " + ", ".join(f"{name} long" for name in _MEASURES)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            text = pa.array(whole.column("document").field(at))
+            for batch in slices(whole.append_column("text", text)):
+                counts = [pa.array(x.astype(np.int64)) for x in _counts(batch.column("text"))]
+                yield pa.record_batch([batch.column("document"), batch.column("stratum"), *counts],
+                                      names=["document", "stratum", *_MEASURES])
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), _stratum(docs).alias("stratum"))
+    return rows.mapInArrow(run, schema).where(_kept(cutoffs)).select("document.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
