@@ -1,214 +1,132 @@
-"""Exact top-k most similar user pairs by Jaccard, over all pairs.
-
-Scoring every pair is quadratic, and an inverted index over movies is too:
-the classics are shared by nearly everyone. The search instead finds every
-pair with Jaccard at least a threshold ``t`` using prefix filtering, with a
-``t`` that is known to admit at least ``k`` pairs:
-
-* Movies are ordered from rarest to most common (number of distinct sets
-  holding them, then id). Two sets with Jaccard >= t share a movie within
-  the first ``n - ceil(t * n) + 1`` movies of each set in that order, so only
-  those prefixes are joined -- mostly rare movies. A length filter
-  (``t * |A| <= |B| <= |A| / t``) and the exact Jaccard of the arrays then
-  decide.
-* ``t`` starts at the k-th LSH similarity: LSH scores are exact, so at least
-  k pairs reach it, and every pair of the exact top k does too. Without k
-  LSH pairs, ``t`` is halved until k pairs are found.
-* If fewer than k pairs have any movie in common, the positive pairs are
-  few enough to list from the whole sets, and the rest of the k are the
-  first zero-similarity pairs in id order, generated from a bounded window
-  of the smallest user ids.
-
-As in the LSH search, users with identical sets are collapsed into classes
-first; their pairs all score 1.0 and only the few that can reach the top k
-are expanded.
+"""Top-k most similar user pairs by Jaccard, without pairing out large groups.
+
+Both searches here, over LSH buckets and over all pairs, work in the same way
+for groups of any size:
+
+1. **Lower bound.** Sets that share a group (a bucket or a movie) are lined up by
+   size, and each is scored with the next one. The k-th best of these pairs bounds
+   the answer from below.
+2. **Prefix filtering.** Two sets that reach the bound share a movie within the
+   first ``n - ceil(t * n) + 1`` movies of each, counted from the rarest. Only these
+   prefixes are joined, so popular movies never drive the join.
+3. Without k such pairs, at most ``2k`` sets share anything, and listing them is
+   safe.
+
+The bound is a fraction of whole numbers, and every comparison with it is exact.
+Users with identical sets are one class; their pairs score 1.0, and only the few
+that can reach the top k are expanded.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators import similarity as sim
 
-MIN_THRESHOLD = 1.0 / 64
+#: A similarity read back as a double names its fraction uniquely up to this union size.
+_MAX_UNION = 1 << 26
 
 
-def prefix_rows(classes: DataFrame, threshold: float | None) -> DataFrame:
-    """``class_id, movie_id`` for the movies in each class's prefix (whole set
-    when ``threshold`` is None)."""
+def prefix_rows(classes: DataFrame, bound: Fraction) -> DataFrame:
+    """``class_id, movie_id`` for the movies in each class's prefix."""
     rows = classes.select("class_id", "n_movies", F.explode("movies").alias("movie_id"))
-    if threshold is None:
-        return rows.select("class_id", "movie_id")
     freq = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_df"))
     ranked = rows.join(freq, "movie_id").withColumn(
         "_pos", F.row_number().over(Window.partitionBy("class_id").orderBy("_df", "movie_id"))
     )
-    keep = F.col("n_movies") - F.ceil(F.col("n_movies") * F.lit(threshold)) + 1
-    return ranked.where(F.col("_pos") <= keep).select("class_id", "movie_id")
-
-
-def class_pairs_above(classes: DataFrame, threshold: float | None) -> DataFrame:
-    """Scored class pairs ``c1 < c2`` with Jaccard >= ``threshold`` (> 0 when
-    ``threshold`` is None): ``c1, c2, n_bands (null), n_common, n_union,
-    similarity``."""
-    prefixes = prefix_rows(classes, threshold)
-    left = prefixes.select(F.col("class_id").alias("c1"), "movie_id")
-    right = prefixes.select(F.col("class_id").alias("c2"), "movie_id")
-    pairs = left.join(right, "movie_id").where(F.col("c1") < F.col("c2")).select("c1", "c2").distinct()
-    if threshold is not None:
-        sizes = classes.select("class_id", "n_movies")
-        pairs = (
-            pairs.join(sizes.withColumnRenamed("class_id", "c1").withColumnRenamed("n_movies", "n1"), "c1")
-            .join(sizes.withColumnRenamed("class_id", "c2").withColumnRenamed("n_movies", "n2"), "c2")
-            .where(F.least("n1", "n2") >= F.greatest("n1", "n2") * F.lit(threshold))
-            .select("c1", "c2")
-        )
+    # n - ceil(t * n) is floor((1 - t) * n).
+    spare = F.expr(f"n_movies * {bound.denominator - bound.numerator}L div {bound.denominator}L")
+    return ranked.where(F.col("_pos") <= spare + 1).select("class_id", "movie_id")
+
+
+def pairs_from(classes: DataFrame, bound: Fraction, groups: DataFrame | None = None) -> DataFrame:
+    """Scored class pairs ``c1 < c2`` with Jaccard at least ``bound``, of all
+    classes or of those that share a group (``class_id`` and the group's columns)."""
+    rows = prefix_rows(classes, bound)
+    keys = ["movie_id"]
+    if groups is not None:
+        rows, keys = rows.join(groups, "class_id"), [*(c for c in groups.columns if c != "class_id"), "movie_id"]
+    sized = rows.join(classes.select("class_id", "n_movies"), "class_id")
+    left = sized.withColumnsRenamed({"class_id": "c1", "n_movies": "n1"})
+    right = sized.withColumnsRenamed({"class_id": "c2", "n_movies": "n2"})
+    pairs = (
+        left.join(right, keys)
+        .where(F.col("c1") < F.col("c2"))
+        .where(F.least("n1", "n2") * bound.denominator >= F.greatest("n1", "n2") * bound.numerator)
+        .select("c1", "c2").distinct()
+    )
     scored = sim.class_jaccard(pairs.withColumn("n_bands", F.lit(None).cast("int")), classes)
-    if threshold is not None:
-        scored = scored.where(F.col("similarity") >= F.lit(threshold))
-    return scored.where(F.col("n_common") > 0)
-
-
-def _pair_count(members: DataFrame, classes: DataFrame, scored: DataFrame) -> int:
-    sizes = classes.select("class_id", "n_members")
-    inside = classes.agg(F.coalesce(F.sum(F.col("n_members") * (F.col("n_members") - 1) / 2), F.lit(0))).first()[0]
-    across = (
-        scored.select("c1", "c2")
-        .join(sizes.withColumnRenamed("class_id", "c1").withColumnRenamed("n_members", "n1"), "c1")
-        .join(sizes.withColumnRenamed("class_id", "c2").withColumnRenamed("n_members", "n2"), "c2")
-        .agg(F.coalesce(F.sum(F.col("n1") * F.col("n2")), F.lit(0)))
-        .first()[0]
+    return scored.where(F.col("n_common") * bound.denominator >= F.col("n_union") * bound.numerator)
+
+
+def neighbour_pairs(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Scored pairs of each class with the next larger one in every shared group."""
+    keys = [c for c in groups.columns if c != "class_id"]
+    following = F.lead("class_id").over(Window.partitionBy(*keys).orderBy("n_movies", "class_id"))
+    pairs = (
+        groups.join(classes.select("class_id", "n_movies"), "class_id")
+        .select("class_id", following.alias("other")).where("other is not null")
+        .select(F.least("class_id", "other").alias("c1"), F.greatest("class_id", "other").alias("c2")).distinct()
     )
-    return int(inside) + int(across)
+    return sim.class_jaccard(pairs.withColumn("n_bands", F.lit(None).cast("int")), classes)
 
 
-def zero_pairs(members: DataFrame, positive: DataFrame, n_positive: int, k: int) -> DataFrame:
+def kth_similarity(top: DataFrame, k: int) -> Fraction | None:
+    """The lowest similarity of ``k`` top pairs, or None if there are fewer or it is 0."""
+    rows = top.select("similarity").collect()
+    lowest = min((r.similarity for r in rows), default=0.0)
+    return Fraction(lowest).limit_denominator(_MAX_UNION) if len(rows) >= k and lowest > 0 else None
+
+
+def _top(members: DataFrame, scored: DataFrame, k: int) -> DataFrame:
+    return sim.top_pairs(
+        sim.within_class_top(members, k).unionByName(sim.across_class_pairs(scored, members, k)), k)
+
+
+def bucket_top_pairs(members: DataFrame, classes: DataFrame, entries: DataFrame, k: int = sim.DEFAULT_K) -> DataFrame:
+    """The ``k`` most similar pairs among those that share a bucket.
+
+    ``entries`` are the ``band, bucket, class_id`` of all classes.
+    """
+    bound = kth_similarity(_top(members, neighbour_pairs(classes, entries), k), k)
+    if bound is not None:
+        return _top(members, pairs_from(classes, bound, entries), k)
+    left = entries.withColumnRenamed("class_id", "c1")
+    pairs = left.join(entries.withColumnRenamed("class_id", "c2"), ["band", "bucket"]).where(
+        F.col("c1") < F.col("c2")).select("c1", "c2").distinct()
+    return _top(members, sim.class_jaccard(pairs.withColumn("n_bands", F.lit(None).cast("int")), classes), k)
+
+
+def zero_pairs(members: DataFrame, positive: DataFrame, k: int) -> DataFrame:
     """The first ``k`` pairs without a common movie, in (user1, user2) order.
 
-    With P positive pairs, each user has at most P positive partners, so the
-    first k zero pairs use only the ``k + P + 1`` smallest ids as first
-    user and partners within the next ``k + P`` ids.
+    At most ``2k`` users share a movie with anyone here, so the pairs lie among the
+    ``3k + 1`` smallest ids.
     """
-    span = k + n_positive
-    window = members.select("user_id").orderBy("user_id").limit(2 * span + 1)
-    indexed = window.select("user_id", F.row_number().over(Window.orderBy("user_id")).alias("i"))
-    starts = indexed.where(F.col("i") <= span + 1).select(
-        F.col("user_id").alias("user1"), F.explode(F.sequence(F.col("i") + 1, F.col("i") + span)).alias("i")
-    )
-    pairs = starts.join(indexed.withColumnRenamed("user_id", "user2"), "i").select("user1", "user2")
-    return (
-        pairs.join(positive.select("user1", "user2"), ["user1", "user2"], "left_anti")
-        .select("user1", "user2", F.lit(0.0).alias("similarity"))
-    )
+    first = members.select("user_id").orderBy("user_id").limit(3 * k + 1)
+    pairs = first.select(F.col("user_id").alias("user1")).join(
+        first.select(F.col("user_id").alias("user2")), F.col("user1") < F.col("user2"))
+    return pairs.join(positive.select("user1", "user2"), ["user1", "user2"], "left_anti").select(
+        "user1", "user2", F.lit(0.0).alias("similarity"))
 
 
 def exact_top_pairs(members: DataFrame, classes: DataFrame, lsh_top: DataFrame,
                     k: int = sim.DEFAULT_K) -> DataFrame:
     """The exact ``k`` most similar pairs of active users (ties by ids)."""
-    lsh_rows = lsh_top.select("similarity").collect()
-    threshold = None
-    if len(lsh_rows) >= k and min(r.similarity for r in lsh_rows) > 0:
-        threshold = min(r.similarity for r in lsh_rows)
-        scored = class_pairs_above(classes, threshold)
-    else:
-        candidate = 0.5
-        scored = None
-        while candidate >= MIN_THRESHOLD:
-            trial = class_pairs_above(classes, candidate)
-            if _pair_count(members, classes, trial) >= k:
-                threshold, scored = candidate, trial
-                break
-            candidate /= 2
-    within = sim.within_class_top(members, k)
-    if scored is not None:
-        return sim.top_pairs(within.unionByName(sim.across_class_pairs(scored, members, k)), k)
-    positive = class_pairs_above(classes, None)
-    n_positive = _pair_count(members, classes, positive)
-    # Fewer than k positive pairs exist here, so listing them all is bounded.
-    every_positive = sim.inside_class_pairs(members, classes).unionByName(
-        sim.across_class_user_pairs(members, positive)
-    ).select("user1", "user2", "similarity")
-    fill = zero_pairs(members, every_positive, n_positive, k)
-    return sim.top_pairs(every_positive.unionByName(fill), k)
-
-
-DEFAULT_HOT_BUCKET = 2000
-
-
-def split_candidates(classes: DataFrame, hot_size: int = DEFAULT_HOT_BUCKET,
-                     bands: int = 8, rows: int = 16) -> tuple[DataFrame, DataFrame]:
-    """Candidate class pairs from ordinary buckets, and the entries of hot ones.
-
-    A bucket holding more than ``hot_size`` distinct sets would add a
-    quadratic number of pairs; its entries are returned separately as
-    ``band, bucket, class_id`` instead of being self-joined.
-    """
-    entries = sim.band_entries(classes, "class_id", bands, rows)
-    sizes = entries.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_size).select("band", "bucket")
-    ordinary = entries.join(hot, ["band", "bucket"], "left_anti")
-    hot_entries = entries.join(hot, ["band", "bucket"], "left_semi")
-    left = ordinary.select(F.col("class_id").alias("c1"), "band", "bucket")
-    right = ordinary.select(F.col("class_id").alias("c2"), "band", "bucket")
-    pairs = (
-        left.join(right, ["band", "bucket"])
-        .where(F.col("c1") < F.col("c2"))
-        .groupBy("c1", "c2")
-        .agg(F.count(F.lit(1)).cast("int").alias("n_bands"))
-    )
-    return pairs, hot_entries
-
-
-def hot_pairs_above(classes: DataFrame, hot_entries: DataFrame, threshold: float | None) -> DataFrame:
-    """Scored class pairs sharing a hot bucket with Jaccard >= ``threshold``
-    (every pair of the bucket when ``threshold`` is None), found by joining
-    the members' prefixes within each bucket."""
-    in_hot = classes.join(hot_entries.select("class_id").distinct(), "class_id", "left_semi")
-    prefixes = prefix_rows(in_hot, threshold)
-    tokens = hot_entries.join(prefixes, "class_id")
-    left = tokens.select(F.col("class_id").alias("c1"), "band", "bucket", "movie_id")
-    right = tokens.select(F.col("class_id").alias("c2"), "band", "bucket", "movie_id")
-    keys = ["band", "bucket"] if threshold is None else ["band", "bucket", "movie_id"]
-    if threshold is None:
-        left, right = left.drop("movie_id").distinct(), right.drop("movie_id").distinct()
-    pairs = left.join(right, keys).where(F.col("c1") < F.col("c2")).select("c1", "c2").distinct()
+    bound = kth_similarity(lsh_top, k)
+    if bound is None:
+        by_movie = classes.select("class_id", F.explode("movies").alias("movie_id"))
+        bound = kth_similarity(_top(members, neighbour_pairs(classes, by_movie), k), k)
+    if bound is not None:
+        return _top(members, pairs_from(classes, bound), k)
+    # Fewer than k neighbours share a movie, so few sets share anything at all.
+    rows = classes.select("class_id", F.explode("movies").alias("movie_id"))
+    pairs = rows.withColumnRenamed("class_id", "c1").join(rows.withColumnRenamed("class_id", "c2"), "movie_id").where(
+        F.col("c1") < F.col("c2")).select("c1", "c2").distinct()
     scored = sim.class_jaccard(pairs.withColumn("n_bands", F.lit(None).cast("int")), classes)
-    if threshold is not None:
-        scored = scored.where(F.col("similarity") >= F.lit(threshold))
-    return scored
-
-
-def guarded_top_pairs(members: DataFrame, classes: DataFrame, ordinary: DataFrame,
-                      hot_entries: DataFrame, k: int = sim.DEFAULT_K) -> DataFrame:
-    """The top ``k`` LSH candidates when some buckets are hot.
-
-    Ordinary buckets give a first top k; its k-th score ``t`` bounds the
-    answer, so in hot buckets only pairs with Jaccard >= ``t`` can matter,
-    and prefix filtering finds exactly those without pairing every member.
-    Without k ordinary pairs, ``t`` is halved until k pairs are found.
-    """
-    within = sim.within_class_top(members, k)
-    first = sim.top_pairs(within.unionByName(sim.across_class_pairs(ordinary, members, k)), k)
-    if hot_entries.limit(1).count() == 0:
-        return first
-    scores = [r.similarity for r in first.select("similarity").collect()]
-    if len(scores) >= k:
-        extra = hot_pairs_above(classes, hot_entries, min(scores))
-    else:
-        extra, candidate = None, 0.5
-        while candidate >= MIN_THRESHOLD:
-            trial = hot_pairs_above(classes, hot_entries, candidate)
-            above = trial.unionByName(ordinary_scored_above(ordinary, candidate)).dropDuplicates(["c1", "c2"])
-            if _pair_count(members, classes, above) >= k:
-                extra = trial
-                break
-            candidate /= 2
-        if extra is None:
-            extra = hot_pairs_above(classes, hot_entries, None)
-    combined = ordinary.unionByName(extra).dropDuplicates(["c1", "c2"])
-    return sim.top_pairs(within.unionByName(sim.across_class_pairs(combined, members, k)), k)
-
-
-def ordinary_scored_above(ordinary: DataFrame, threshold: float) -> DataFrame:
-    return ordinary.where(F.col("similarity") >= F.lit(threshold))
+    positive = sim.inside_class_pairs(members, classes).unionByName(
+        sim.across_class_user_pairs(members, scored)).select("user1", "user2", "similarity")
+    return sim.top_pairs(positive.unionByName(zero_pairs(members, positive, k)), k)

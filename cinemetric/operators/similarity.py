@@ -17,7 +17,7 @@ Pipeline (all DataFrame operations, no Python in the hot path):
 5. User pairs follow from classes: all pairs inside a class score 1.0 and
    share all bands; a class pair's score holds for every member pair.
    Listing all user pairs (``candidate_pairs``) expands the classes;
-   the top-k search (``top_similar_pairs``) expands only the few members
+   the top-k search expands only the few members
    that can reach the top k, so its cost does not grow with class size.
 """
 
@@ -261,14 +261,6 @@ def top_pairs(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
-def top_similar_pairs(members: DataFrame, scored_classes: DataFrame,
-                      k: int = DEFAULT_K) -> DataFrame:
-    """Top ``k`` LSH candidates by exact Jaccard, without listing all pairs."""
-    return top_pairs(
-        within_class_top(members, k).unionByName(across_class_pairs(scored_classes, members, k)), k
-    )
-
-
 def lsh_buckets(members: DataFrame, classes: DataFrame, bands: int = minhash.BANDS,
                 rows: int = minhash.ROWS_PER_BAND) -> DataFrame:
     """``band, bucket, users`` (ascending), ``n_users`` for every non-empty bucket."""

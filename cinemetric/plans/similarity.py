@@ -26,8 +26,6 @@ class LshSearch:
     rows: int = minhash.ROWS_PER_BAND
     seed: int = minhash.SEED
 
-    hot_bucket: int = exact.DEFAULT_HOT_BUCKET
-
     def __post_init__(self):
         # Profiles and classes feed several branches that need different
         # columns; materialising them once keeps the rating aggregation from
@@ -46,11 +44,9 @@ class LshSearch:
         return sim.candidate_pairs(self.members, self.classes, self.scored_classes, self.bands)
 
     def top(self, k: int = sim.DEFAULT_K) -> DataFrame:
-        """Top ``k`` candidates; buckets with more than ``hot_bucket``
-        distinct sets are searched by prefix filtering, not paired out."""
-        ordinary, hot_entries = exact.split_candidates(self.classes, self.hot_bucket, self.bands, self.rows)
-        ordinary_scored = sim.class_jaccard(ordinary, self.classes)
-        return exact.guarded_top_pairs(self.members, self.classes, ordinary_scored, hot_entries, k)
+        """Top ``k`` candidates, without pairing out large buckets."""
+        entries = cut_lineage(sim.band_entries(self.classes, "class_id", self.bands, self.rows))
+        return exact.bucket_top_pairs(self.members, self.classes, entries, k)
 
 
 def user_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,13 +195,11 @@ def signatures_job(spark: SparkSession, clean_path: str, out_root: str,
 
 
 def similar_users_job(spark: SparkSession, clean_path: str, out_csv: str,
-                      min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K,
-                      hot_bucket: int = exact.DEFAULT_HOT_BUCKET) -> dict:
+                      min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K) -> dict:
     """Read clean ratings, write the top ``k`` pairs as one ranked CSV and
-    report active users and raw and distinct candidate counts. Buckets with
-    more than ``hot_bucket`` distinct sets are searched by prefix filtering."""
+    report active users and raw and distinct candidate counts."""
     clean = read_clean_table(spark, clean_path)
-    search = LshSearch(clean, min_items, hot_bucket=hot_bucket)
+    search = LshSearch(clean, min_items)
     write_pairs_csv(search.top(k), out_csv)
     stats = sim.lsh_stats(search.members, search.classes, search.scored_classes).first()
     return stats.asDict()

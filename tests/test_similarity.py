@@ -3,6 +3,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from cinemetric.functions import minhash
+from cinemetric.operators import exact
 from cinemetric.operators import similarity as sim
 from cinemetric.plans import similarity, similarity_sql
 from tests.oracle import assert_same
@@ -158,7 +159,7 @@ def test_similar_movies_match_oracle(spark, sf01):
     assert_same(similarity.similar_movies(spark, sf01), sf01, similarity_sql.SIMILAR_MOVIES_SQL)
 
 
-def test_hot_bucket_search_equals_full_listing(spark):
+def test_bucket_search_equals_full_listing(spark):
     import random
 
     from cinemetric.plans.similarity import LshSearch
@@ -175,9 +176,28 @@ def test_hot_bucket_search_equals_full_listing(spark):
         sets[u] = sorted(set(rng.sample(range(300, 900), 60)))
     clean = _clean_from_sets(spark, sets)
     for k in (10, 100, 5000):
-        hot = LshSearch(clean, hot_bucket=5)
-        plain = LshSearch(clean, hot_bucket=10**9)
+        search = LshSearch(clean)
         want = [(r.user1, r.user2, r.similarity) for r in sim.top_pairs(
-            plain.candidate_pairs(), k).collect()]
-        got = [(r.user1, r.user2, r.similarity) for r in hot.top(k).collect()]
+            search.candidate_pairs(), k).collect()]
+        got = [(r.user1, r.user2, r.similarity) for r in search.top(k).collect()]
         assert got == want and len(got) == k
+
+
+def test_pair_exactly_at_the_bound_is_found(spark):
+    from cinemetric.plans.similarity import LshSearch
+
+    # One set inside the other: 255 / 269 has no exact double.
+    sets = {1: list(range(1, 270)), 2: list(range(1, 256)), 3: list(range(1000, 1060))}
+    search = LshSearch(_clean_from_sets(spark, sets))
+    top = exact.exact_top_pairs(search.members, search.classes, search.top(1), 1).collect()
+    assert [(r.user1, r.user2, r.similarity) for r in top] == [(1, 2, 255 / 269)]
+
+
+def test_exact_search_fills_up_with_pairs_that_share_nothing(spark):
+    from cinemetric.plans.similarity import LshSearch
+
+    sets = {u: list(range(100 * u, 100 * u + 50)) for u in range(1, 30)}
+    sets[30] = sets[29][:-1] + [7]
+    search = LshSearch(_clean_from_sets(spark, sets))
+    top = exact.exact_top_pairs(search.members, search.classes, search.top(5), 5).collect()
+    assert [(r.user1, r.user2) for r in top] == [(29, 30), (1, 2), (1, 3), (1, 4), (1, 5)]
