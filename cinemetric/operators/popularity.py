@@ -78,7 +78,7 @@ def grid_user_metrics(split_sets: DataFrame, betas: list[float], k: int = DEFAUL
     train = split_sets.where(F.col("split") == "train")
     lists = grid_top_items(movie_stats(train), betas, k)
     scored_sets = split_sets if splits is None else split_sets.where(F.col("split").isin(*splits))
-    relevant = scored_sets.where(F.col("rating") >= threshold).select("split", "user_id", "movie_id").distinct()
+    relevant = scored_sets.where(F.col("rating") >= threshold).select("split", "user_id", "movie_id")
     # |betas| * k rows at most: a bounded broadcast.
     hits = relevant.join(F.broadcast(lists.select("beta_pos", "movie_id", "rank")), "movie_id")
     positions = F.sequence(F.lit(0), F.lit(len(betas) - 1))
