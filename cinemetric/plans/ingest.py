@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from cinemetric.functions.validity import is_row_valid
 from cinemetric.operators import cleaning
 from cinemetric.plans.inputs import clean_ratings
 from cinemetric.sources import commit_table, read_clean_table, read_movies, read_ratings, write_clean_table
-from cinemetric.sources.files import overwrite_buckets, user_bucket
+from cinemetric.sources.files import overwrite_buckets, path_exists, replace_load, user_bucket
 from cinemetric import schemas
 from cinemetric.session import cut_lineage, scratch_path, shared_dir
 
@@ -70,19 +71,33 @@ def raw_ratings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- command-line forms -----------------------------------------------------
 
 
+def _load_name(data_dir: str) -> str:
+    """A load is known by its source folder, so a rerun replaces its own rows."""
+    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()
+
+
+def _quarantined(spark: SparkSession, path: str, load: str) -> int:
+    """Quarantined rows of one load; a load without any leaves the table as it was."""
+    if not path_exists(spark, f"{path.rstrip('/')}/load={load}"):
+        return 0
+    return spark.read.parquet(path).where(F.col("load") == load).count()
+
+
 def ingest_ratings_job(spark: SparkSession, data_dir: str, clean_path: str,
                        quarantine_path: str) -> dict:
     """Clean the log in ``data_dir``; write clean ratings and the quarantine.
 
-    Each table replaces its previous version only once it is fully written.
+    The clean table replaces its previous version only once it is fully written.
+    The quarantine keeps the rows of every load, each under its own ``load``.
     Returns rows read, rows quarantined and clean rows written.
     """
     raw = read_ratings(spark, data_dir)
     movies = read_movies(spark, data_dir)
     write_clean_table(cleaning.clean_ratings(raw, movies), clean_path)
-    commit_table(cleaning.quarantine(raw, movies), quarantine_path)
+    load = _load_name(data_dir)
+    replace_load(cleaning.quarantine(raw, movies), quarantine_path, load)
     written = read_clean_table(spark, clean_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
+    quarantined = _quarantined(spark, quarantine_path, load)
     return {"rows_read": raw.count(), "rows_quarantined": quarantined, "clean_rows_written": written}
 
 
@@ -92,20 +107,20 @@ def merge_increment_job(spark: SparkSession, clean_path: str, increment_dir: str
 
     Only the user-bucket partitions the increment touches are read, merged
     (latest value per key) and replaced; the rest of the table is left as
-    it is. Invalid increment rows go to ``quarantine_path``. Running the
-    same increment again leaves the table unchanged.
+    it is. Invalid increment rows are added to ``quarantine_path`` beside those of
+    other loads. Running the same increment again rewrites no clean partition.
     """
     raw = read_ratings(spark, increment_dir)
     movies = read_movies(spark, increment_dir)
     increment = cut_lineage(cleaning.valid_rows(raw, movies).withColumn("bucket", user_bucket()))
-    touched = increment.select("bucket").distinct()
-    store = spark.read.parquet(clean_path).join(touched, "bucket", "left_semi").drop("bucket")
+    touched = [r.bucket for r in increment.select("bucket").distinct().collect()]
+    store = spark.read.parquet(clean_path).where(F.col("bucket").isin(touched)).drop("bucket")
     summary = cleaning.merge_summary(store, increment.drop("bucket")).first()
-    merged = cleaning.merge_latest(store, increment.drop("bucket"))
-    if not shared_dir(spark):
-        raise RuntimeError("merging needs spark.checkpoint.dir to stage the merged partitions")
-    overwrite_buckets(cut_lineage(merged), clean_path)
-    commit_table(cleaning.quarantine(raw, movies), quarantine_path)
+    if summary["keys_inserted"] or summary["keys_updated"]:
+        if not shared_dir(spark):
+            raise RuntimeError("merging needs spark.checkpoint.dir to stage the merged partitions")
+        overwrite_buckets(cut_lineage(cleaning.merge_latest(store, increment.drop("bucket"))), clean_path)
+    replace_load(cleaning.quarantine(raw, movies), quarantine_path, _load_name(increment_dir))
     return {"keys_inserted": summary["keys_inserted"], "keys_updated": summary["keys_updated"]}
 
 

@@ -161,3 +161,24 @@ def test_import_movielens_folder(spark, scratch_dir):
 
     titles = {r.movie_id: (r.title, r.year) for r in catalog.ingest_movies(spark, data).collect()}
     assert titles[3] == ("Grumpier Old Men, The", 1995)
+
+
+def test_quarantine_keeps_the_rows_of_every_load(spark, sf001, sf01, scratch_dir):
+    clean, bad = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "bad")
+    _run("ingest", "--data-dir", sf001, "--clean", clean, "--quarantine", bad)
+    first = spark.read.parquet(bad).count()
+    for _ in range(2):
+        _run("merge", "--clean", clean, "--increment-dir", sf01, "--quarantine", bad)
+    second = ingest.rating_quarantine(spark, sf01).count()
+    assert first > 0 and spark.read.parquet(bad).count() == first + second
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, scratch_dir):
+    from cinemetric.plans import streams
+
+    for table in ("movies", "ratings"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    streamed = streams.stream_ingest_ratings(spark, scratch_dir)
+    batch = ingest.ingest_ratings(spark, scratch_dir)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.select(*batch.columns).exceptAll(batch).isEmpty()
