@@ -50,6 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--out-csv", required=True)
     s.add_argument("--min-items", type=int, default=40)
     s.add_argument("--k", type=int, default=100)
+    s.add_argument("--bands", type=int, default=8)
+    s.add_argument("--rows", type=int, default=16, help="MinHash values per band")
+    s.add_argument("--seed", type=int, default=2504, help="seed of the hash functions")
 
     s = sub.add_parser("signatures", help="MinHash signatures of active users, with the hash family")
     s.add_argument("--clean", required=True)
@@ -123,7 +126,8 @@ def run(args) -> dict:
         return {"rows": snapshot_job(spark, args.data_dir, args.out).count()}
     if args.job == "similar-users":
         from cinemetric.plans.similarity import similar_users_job
-        return similar_users_job(spark, args.clean, args.out_csv, args.min_items, args.k)
+        return similar_users_job(spark, args.clean, args.out_csv, args.min_items, args.k,
+                                 args.bands, args.rows, args.seed)
     if args.job == "signatures":
         from cinemetric.plans.similarity import signatures_job
         return signatures_job(spark, args.clean, args.out, args.min_items)

@@ -128,24 +128,36 @@ def _stack(frame: DataFrame, names: list[str]) -> DataFrame:
 
 
 def quality_report(raw: DataFrame, movies: DataFrame) -> DataFrame:
-    """Twelve counts profiling one load of the log (0 where nothing matches)."""
-    annotated = annotate_defects(raw, movies)
-    row_counts = annotated.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REASONS],
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-    )
-    histories = key_histories(raw, movies)
-    key_counts = histories.agg(
-        F.coalesce(F.sum(F.col("n_rows") - F.col("n_values")), F.lit(0)).alias("repeated_rows"),
-        F.count_if(F.col("n_values") >= 2).alias("rerated_keys"),
-        F.count(F.lit(1)).alias("clean"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("movie_id").alias("movies"),
-    )
-    return _stack(row_counts, ["rows", *REASONS, "valid"]).unionByName(
-        _stack(key_counts, ["repeated_rows", "rerated_keys", "clean", "users", "movies"])
+    """Twelve counts profiling one load of the log (0 where nothing matches).
+
+    The log is read once. Equal rows are counted first, then the values of each user
+    and movie, and only these keys meet the catalogue.
+    """
+    values = raw.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("n")).withColumn("reason", row_defect())
+    valid = F.col("reason").isNull()
+    local = [r for r in REASONS if r != UNKNOWN_MOVIE]
+    keys = values.groupBy("user_id", "movie_id").agg(
+        *[F.sum(F.when(F.col("reason") == r, F.col("n")).otherwise(0)).alias(r) for r in local],
+        F.sum(F.when(valid, F.col("n")).otherwise(0)).alias("n_rows"),
+        F.count_if(valid).alias("n_values"),
     )
+    # Keys without a movie are invalid whatever they meet; the user's hash spreads them.
+    known = catalogue_ids(movies).select(F.col("movie_id").alias("_place"), F.lit(True).alias("_known"))
+    keys = keys.withColumn("_place", F.coalesce("movie_id", F.xxhash64("user_id"))).join(known, "_place", "left")
+    listed = F.col("_known").isNotNull()
+    clean = listed & (F.col("n_values") >= 1)
+    counts = keys.agg(
+        *[F.sum(r).alias(r) for r in local],
+        F.sum(F.when(~listed, F.col("n_rows"))).alias(UNKNOWN_MOVIE),
+        F.sum(F.when(listed, F.col("n_rows"))).alias("valid"),
+        F.sum(F.when(listed, F.col("n_rows") - F.col("n_values"))).alias("repeated_rows"),
+        F.count_if(listed & (F.col("n_values") >= 2)).alias("rerated_keys"),
+        F.count_if(clean).alias("clean"),
+        F.count_distinct(F.when(clean, F.col("user_id"))).alias("users"),
+        F.count_distinct(F.when(clean, F.col("movie_id"))).alias("movies"),
+    ).na.fill(0)
+    counts = counts.withColumn("rows", sum((F.col(r) for r in REASONS), F.col("valid")))
+    return _stack(counts, ["rows", *REASONS, "valid", "repeated_rows", "rerated_keys", "clean", "users", "movies"])
 
 
 def merge_latest(store: DataFrame, increment: DataFrame) -> DataFrame:

@@ -95,7 +95,9 @@ def grid_metrics(split_sets: DataFrame, betas: list[float], k: int = DEFAULT_K,
                  threshold: float = 3.0, splits: list[str] | None = None) -> DataFrame:
     """Mean metrics per (split, beta_pos, beta) with ``n_users``."""
     per_user = grid_user_metrics(split_sets, betas, k, threshold, splits).drop("beta")
-    return metrics.summarize(per_user, ["split", "beta_pos"]).withColumn("beta", beta_of(betas))
+    groups = metrics.set_names(split_sets.sparkSession, splits).select(
+        "split", F.explode(F.sequence(F.lit(0), F.lit(len(betas) - 1))).alias("beta_pos"))
+    return metrics.report_all(metrics.summarize(per_user, groups.columns), groups).withColumn("beta", beta_of(betas))
 
 
 def mark_best(frame: DataFrame, score: str, order_col: str) -> DataFrame:

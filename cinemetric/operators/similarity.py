@@ -272,28 +272,45 @@ def lsh_buckets(members: DataFrame, classes: DataFrame, bands: int = minhash.BAN
     )
 
 
-def lsh_stats(members: DataFrame, classes: DataFrame, scored_classes: DataFrame,
-              bands: int = minhash.BANDS, rows: int = minhash.ROWS_PER_BAND) -> DataFrame:
-    """Active users, raw candidate count (a pair counts once per shared
-    band) and distinct candidate count, computed from class sizes alone."""
+def lsh_stats(classes: DataFrame, bands: int = minhash.BANDS, rows: int = minhash.ROWS_PER_BAND) -> DataFrame:
+    """Active users, raw candidate count (a pair counts once per shared band) and
+    distinct candidate count, without listing any pair.
+
+    Pairs that share at least one bucket are counted by inclusion and exclusion: for
+    each combination of bands, the pairs that agree on all of them are added for an odd
+    number of bands and subtracted for an even one. The number of combinations
+    doubles with each band, so at most 16 bands are accepted.
+    """
+    if bands > 16:
+        raise ValueError(f"candidates can be counted for at most 16 bands, not {bands}")
     entries = band_entries(classes, "class_id", bands, rows).join(
         classes.select("class_id", "n_members"), "class_id"
     )
-    bucket_sizes = entries.groupBy("band", "bucket").agg(F.sum("n_members").alias("n"))
-    raw = bucket_sizes.agg(
-        F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0)).cast("bigint").alias("n_candidates_raw")
+    buckets = entries.groupBy("band", "bucket").agg(
+        F.sum("n_members").alias("n"), F.count(F.lit(1)).alias("n_classes"))
+    raw = buckets.agg(
+        F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).cast("bigint").alias("n_candidates_raw")
     )
     users = classes.agg(
         F.coalesce(F.sum("n_members"), F.lit(0)).cast("bigint").alias("n_users"),
-        F.coalesce(F.sum(F.col("n_members") * (F.col("n_members") - 1) / 2), F.lit(0))
-        .cast("bigint").alias("inside"),
+        F.coalesce(F.sum(F.expr("n_members * (n_members - 1) div 2")), F.lit(0)).cast("bigint").alias("inside"),
+    )
+    # A bucket with one class holds no pair of classes, so most classes drop out here.
+    shared = (
+        entries.join(buckets.where(F.col("n_classes") > 1).select("band", "bucket"), ["band", "bucket"], "left_semi")
+        .groupBy("class_id", "n_members")
+        .agg(F.sort_array(F.collect_list(F.concat_ws(":", "band", "bucket"))).alias("keys"))
+    )
+    chosen = F.filter("keys", lambda _, i: F.getbit(F.col("combination"), i) == 1)
+    agreeing = (
+        shared.withColumn("combination", F.explode(F.expr("sequence(1, shiftleft(1, size(keys)) - 1)")))
+        .select("n_members", chosen.alias("chosen"))
+        .groupBy(F.sha1(F.array_join("chosen", ",")).alias("key"), (F.size("chosen") % 2).alias("odd"))
+        .agg(F.expr("(sum(n_members) * sum(n_members) - sum(n_members * n_members)) div 2").alias("pairs"))
     )
-    sizes = classes.select("class_id", "n_members")
-    across = (
-        scored_classes.select("c1", "c2")
-        .join(sizes.withColumnRenamed("class_id", "c1").withColumnRenamed("n_members", "n1"), "c1")
-        .join(sizes.withColumnRenamed("class_id", "c2").withColumnRenamed("n_members", "n2"), "c2")
-        .agg(F.coalesce(F.sum(F.col("n1") * F.col("n2")), F.lit(0)).cast("bigint").alias("across"))
+    across = agreeing.agg(
+        F.coalesce(F.sum(F.when(F.col("odd") == 1, F.col("pairs")).otherwise(-F.col("pairs"))), F.lit(0))
+        .cast("bigint").alias("across")
     )
     # Three one-row aggregates side by side: joined on a constant key.
     one = F.lit(1).alias("_one")

@@ -97,11 +97,6 @@ def relevant_items(split_sets: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def relevant_long(split_sets: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """``split, user_id, movie_id``: one row per relevant (user, movie) and set."""
-    return split_sets.where(F.col("rating") >= threshold).select("split", "user_id", "movie_id").distinct()
-
-
 def cold_start_users(split_sets: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Users with a relevant val or test movie but no train row at all."""
     train_users = split_sets.where(F.col("split") == TRAIN).select("user_id").distinct()

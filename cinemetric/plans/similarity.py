@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def candidate_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users and candidate pairs before and after de-duplication."""
     search = LshSearch(clean_ratings(spark, data_dir))
-    return sim.lsh_stats(search.members, search.classes, search.scored_classes)
+    return sim.lsh_stats(search.classes, search.bands, search.rows)
 
 
 def similar_users(spark: SparkSession, data_dir: str, min_items: int = sim.DEFAULT_MIN_ITEMS,
@@ -163,9 +164,11 @@ def user_segments(spark: SparkSession, data_dir: str, min_similarity: float = 0.
 
     Same-set classes are already connected (their pairs score 1.0), so the
     components are computed on the class graph and then expanded to users.
+    Only pairs that can reach the similarity are joined, by their rarest movies.
     """
     search = LshSearch(clean_ratings(spark, data_dir))
-    edges = search.scored_classes.where(F.col("similarity") >= min_similarity).select(
+    entries = cut_lineage(sim.band_entries(search.classes, "class_id", search.bands, search.rows))
+    edges = exact.pairs_from(search.classes, Fraction(str(min_similarity)), entries).select(
         F.col("c1").alias("src"), F.col("c2").alias("dst")
     )
     labels = connected_components(edges)
@@ -195,11 +198,12 @@ def signatures_job(spark: SparkSession, clean_path: str, out_root: str,
 
 
 def similar_users_job(spark: SparkSession, clean_path: str, out_csv: str,
-                      min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K) -> dict:
+                      min_items: int = sim.DEFAULT_MIN_ITEMS, k: int = sim.DEFAULT_K, bands: int = minhash.BANDS,
+                      rows: int = minhash.ROWS_PER_BAND, seed: int = minhash.SEED) -> dict:
     """Read clean ratings, write the top ``k`` pairs as one ranked CSV and
     report active users and raw and distinct candidate counts."""
     clean = read_clean_table(spark, clean_path)
-    search = LshSearch(clean, min_items)
+    search = LshSearch(clean, min_items, bands, rows, seed)
     write_pairs_csv(search.top(k), out_csv)
-    stats = sim.lsh_stats(search.members, search.classes, search.scored_classes).first()
+    stats = sim.lsh_stats(search.classes, bands, rows).first()
     return stats.asDict()

@@ -5,9 +5,7 @@ Every reader passes one of these to Spark, so no job ever infers a schema
 """
 
 from pyspark.sql.types import (
-    ArrayType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -56,12 +54,3 @@ SPLIT_RATINGS = StructType(
         StructField("rating", DoubleType()),
     ]
 )
-
-PARSED_MOVIES = StructType(
-    [
-        StructField("movie_id", LongType()),
-        StructField("title", StringType()),
-        StructField("year", IntegerType()),
-        StructField("genres", ArrayType(StringType())),
-    ]
-)

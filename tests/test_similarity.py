@@ -1,4 +1,5 @@
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def test_top_k_smaller_than_a_class(spark):
     search = similarity.LshSearch(_clean_from_sets(spark, sets))
     got = [(r.user1, r.user2) for r in search.top(3).collect()]
     assert got == [(1, 2), (1, 3), (1, 4)]
-    stats = sim.lsh_stats(search.members, search.classes, search.scored_classes).first()
+    stats = sim.lsh_stats(search.classes).first()
     assert stats.n_users == 8 and stats.n_candidates == 28 and stats.n_candidates_raw == 28 * 8
 
 
@@ -106,8 +107,6 @@ def test_exact_on_tiny_data_fills_with_zero_pairs(spark, sf001):
 
 
 def test_exact_against_brute_force(spark):
-    import random
-
     rng = random.Random(7)
     # Made-up histories: a popular core every user shares part of, plus noise.
     sets = {}
@@ -160,7 +159,6 @@ def test_similar_movies_match_oracle(spark, sf01):
 
 
 def test_bucket_search_equals_full_listing(spark):
-    import random
 
     from cinemetric.plans.similarity import LshSearch
 
@@ -201,3 +199,18 @@ def test_exact_search_fills_up_with_pairs_that_share_nothing(spark):
     search = LshSearch(_clean_from_sets(spark, sets))
     top = exact.exact_top_pairs(search.members, search.classes, search.top(5), 5).collect()
     assert [(r.user1, r.user2) for r in top] == [(29, 30), (1, 2), (1, 3), (1, 4), (1, 5)]
+
+
+def test_pairs_are_counted_without_listing(spark):
+    # Made-up accounts in families of near copies, some of them identical.
+    rng = random.Random(3)
+    sets = {}
+    for family in range(6):
+        base = rng.sample(range(2000), 60)
+        for member in range(9):
+            sets[family * 10 + member] = base[member % 4:]
+    search = similarity.LshSearch(_clean_from_sets(spark, sets), bands=6, rows=4)
+    stats = sim.lsh_stats(search.classes, search.bands, search.rows).first()
+    listed = search.candidate_pairs()
+    assert stats.n_candidates == listed.count() > 0
+    assert stats.n_candidates_raw == listed.agg({"n_bands": "sum"}).first()[0] > stats.n_candidates

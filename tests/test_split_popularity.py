@@ -109,3 +109,10 @@ def test_best_beta_ties_to_first(spark):
     grid = spark.createDataFrame([(0, 0.5), (1, 0.7), (2, 0.7)], "beta_pos int, map double")
     best = [r.beta_pos for r in pop.mark_best(grid, "map", "beta_pos").where("is_best").collect()]
     assert best == [1]
+
+
+def test_sets_without_scored_users_are_reported(spark):
+    rows = [(1, 10, 4.0, "train"), (1, 11, 1.0, "val")]
+    sets = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, split string")
+    got = {(r.split, r.beta): (r.map, r.n_users) for r in pop.grid_metrics(sets, [0.0, 5.0]).collect()}
+    assert got == {(s, b): (1.0, 1) if s == "train" else (None, 0) for s in ("train", "val", "test") for b in (0.0, 5.0)}
