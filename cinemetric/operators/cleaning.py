@@ -32,17 +32,18 @@ def catalogue_ids(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, *within: str) -> DataFrame:
     """One row per (user_id, movie_id): latest ``rated_at``, then highest rating.
+    With further columns ``within``, one row for each of their values too.
 
     A hash aggregate with map-side partial maxima: a key re-sent thousands of
     times (the bulk-import account) is collapsed inside each task before the
     shuffle.
     """
     return (
-        rows.groupBy("user_id", "movie_id")
+        rows.groupBy("user_id", "movie_id", *within)
         .agg(F.max(latest_value()).alias("kept"))
-        .select("user_id", "movie_id", kept_rating(F.col("kept")).alias("rating"),
+        .select("user_id", "movie_id", *within, kept_rating(F.col("kept")).alias("rating"),
                 kept_time(F.col("kept")).alias("rated_at"))
     )
 

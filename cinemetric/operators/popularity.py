@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators import metrics
+from cinemetric.operators.cleaning import latest_per_key
+from cinemetric.session import cut_lineage
 
 DEFAULT_BETA = 90000.0
 DEFAULT_K = 100
@@ -100,6 +102,36 @@ def grid_metrics(split_sets: DataFrame, betas: list[float], k: int = DEFAULT_K,
     return metrics.report_all(metrics.summarize(per_user, groups.columns), groups).withColumn("beta", beta_of(betas))
 
 
+def backtest(valid: DataFrame, beta: float = DEFAULT_BETA, k: int = DEFAULT_K, threshold: float = 3.0) -> DataFrame:
+    """``year, n_users, map`` of lists built each year from the ratings before it.
+
+    ``valid`` are all valid ratings, re-ratings included. A year's value of a user and
+    movie changes the movie's sum for all later years, so one pass over the log gives
+    the statistics of every past. Only movies that are new to a user count as relevant.
+    """
+    in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("rated_at").cast("timestamp_ntz"))
+    yearly = latest_per_key(valid.withColumn("year", F.year(in_utc)), "year")
+    history = Window.partitionBy("user_id", "movie_id").orderBy("year")
+    values = yearly.select("user_id", "movie_id", "year", "rating", F.lag("rating").over(history).alias("before"))
+    changes = cut_lineage(values.groupBy("movie_id", "year").agg(
+        F.sum(F.col("rating") - F.coalesce("before", F.lit(0.0))).alias("rating_sum"),
+        F.count_if(F.col("before").isNull()).alias("n_ratings")))
+    years = [r.year for r in changes.select("year").distinct().collect()]
+    later = F.filter(F.array(*[F.lit(y) for y in sorted(years)]).cast("array<int>"), lambda y: y > F.col("year"))
+    past = changes.select("movie_id", "rating_sum", "n_ratings", F.explode(later).alias("year")).groupBy(
+        "year", "movie_id").agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"))
+    score = F.col("rating_sum") / (F.col("n_ratings") + float(beta))
+    order = Window.partitionBy("year").orderBy(F.desc("score"), "movie_id")
+    lists = past.withColumn("score", score).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # The first year has no past, hence no list. At most k rows a year: a bounded broadcast.
+    relevant = values.where(
+        F.col("before").isNull() & (F.col("rating") >= threshold) & (F.col("year") > min(years, default=0))
+    ).select("year", "user_id", "movie_id")
+    hits = relevant.join(F.broadcast(lists.select("year", "movie_id", "rank")), ["year", "movie_id"])
+    per_user = metrics.user_metrics(hits, metrics.truth_counts(relevant, ["year"]), ["year"], k)
+    return metrics.summarize(per_user, ["year"]).select("year", "n_users", "map")
+
+
 def mark_best(frame: DataFrame, score: str, order_col: str) -> DataFrame:
     """Add ``is_best``: true on the single row with the highest ``score``,
     ties to the smallest ``order_col``. Used on small grid tables."""

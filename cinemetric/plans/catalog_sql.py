@@ -57,3 +57,12 @@ t AS (SELECT user_id, count(*) AS total FROM c GROUP BY user_id)
 SELECT c.user_id, g.genre, count(*) AS n_ratings, count(*) / max(t.total) AS share, avg(c.rating) AS mean_rating
 FROM c JOIN g USING (movie_id) JOIN t USING (user_id) GROUP BY c.user_id, g.genre
 """
+
+TAG_GENOME_FEATURES_SQL = f"""
+WITH counts AS ({TAG_COUNTS_SQL}),
+weighted AS (
+  SELECT movie_id, tag,
+         n_users * (1 + ln((SELECT count(DISTINCT movie_id) FROM counts) / count(*) OVER (PARTITION BY tag))) AS weight
+  FROM counts)
+SELECT movie_id, tag, weight / sqrt(sum(weight * weight) OVER (PARTITION BY movie_id)) AS relevance FROM weighted
+"""

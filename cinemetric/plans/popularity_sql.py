@@ -6,7 +6,7 @@ Per movie, ``score = sum of train ratings / (their number + beta)``; the top
 over users with at least one relevant movie.
 """
 
-from cinemetric.plans.cleaning_sql import CLEAN_RATINGS_SQL
+from cinemetric.plans.cleaning_sql import CLEAN_RATINGS_SQL, VALID_ROWS_SQL
 from cinemetric.plans.splitting_sql import SPLIT_RATINGS_SQL, split_sql
 
 
@@ -109,3 +109,30 @@ SPLIT_SEED_STABILITY_SQL = " UNION ALL ".join(
     f"FROM ({grid_sql([90000.0], 100, split_sql(seed))}) g WHERE split = 'val'"
     for seed in (5024, 1, 2, 3, 4)
 )
+
+POPULARITY_BACKTEST_SQL = f"""
+WITH v AS (SELECT *, CAST(year(rated_at) AS INTEGER) AS y FROM ({VALID_ROWS_SQL}) r),
+years AS (SELECT DISTINCT y AS year FROM v),
+past AS (
+  SELECT year, user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating
+  FROM v JOIN years ON v.y < years.year GROUP BY ALL),
+present AS (
+  SELECT y AS year, user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating FROM v GROUP BY ALL),
+lists AS (
+  SELECT * FROM (
+    SELECT year, movie_id, row_number() OVER (
+      PARTITION BY year ORDER BY sum(rating) / (count(*) + 90000.0) DESC, movie_id) AS rank
+    FROM past GROUP BY year, movie_id) WHERE rank <= 100),
+relevant AS (
+  SELECT year, user_id, movie_id FROM present
+  WHERE rating >= 3.0 AND year IN (SELECT year FROM past)
+    AND NOT EXISTS (SELECT 1 FROM past p WHERE p.year = present.year AND p.user_id = present.user_id
+                                           AND p.movie_id = present.movie_id)),
+hits AS (
+  SELECT year, user_id, rank, row_number() OVER (PARTITION BY year, user_id ORDER BY rank) AS j
+  FROM relevant JOIN lists USING (year, movie_id)),
+gained AS (SELECT year, user_id, sum(j / rank) AS total FROM hits GROUP BY ALL),
+users AS (SELECT year, user_id, count(*) AS n FROM relevant GROUP BY ALL)
+SELECT year, count(*) AS n_users, avg(coalesce(total, 0) / n) AS map
+FROM users LEFT JOIN gained USING (year, user_id) GROUP BY year
+"""

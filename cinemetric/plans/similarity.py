@@ -12,7 +12,7 @@ from cinemetric.functions import minhash
 from cinemetric.operators import exact
 from cinemetric.operators import similarity as sim
 from cinemetric.operators.graph import connected_components
-from cinemetric.plans.inputs import clean_ratings
+from cinemetric.plans.inputs import clean_ratings, clean_table
 from cinemetric.session import cut_lineage
 from cinemetric.sources import read_clean_table, write_pairs_csv
 
@@ -159,6 +159,35 @@ def lsh_recall(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> Da
     return recall_table(exact_top, lsh_top)
 
 
+def tune_lsh(spark: SparkSession, data_dir: str,
+             layouts: tuple[tuple[int, int], ...] = ((8, 16), (16, 8), (32, 4)),
+             seeds: tuple[int, ...] = (minhash.SEED, 1), k: int = sim.DEFAULT_K) -> DataFrame:
+    """Search cost and recall for ways to cut signatures into (bands, rows per band).
+
+    More bands of fewer rows find more of the exact top pairs and raise more candidates.
+    """
+    clean = clean_table(spark, data_dir)
+    search = LshSearch(clean)
+    best = cut_lineage(exact.exact_top_pairs(search.members, search.classes, cut_lineage(search.top(k)), k))
+    n_exact = best.count()
+    signatures = {}
+    results = []
+    for bands, rows in layouts:
+        for seed in seeds:
+            key = (bands * rows, seed)
+            if key not in signatures:
+                signatures[key] = cut_lineage(sim.minhash_signatures(clean, num_hashes=bands * rows, seed=seed))
+            entries = sim.band_entries(signatures[key], "user_id", bands, rows)
+            sizes = entries.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"))
+            raw = sizes.agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).alias("n")).first().n
+            first = best.join(entries.withColumnRenamed("user_id", "user1"), "user1")
+            found = first.join(entries.withColumnRenamed("user_id", "user2"), ["user2", "band", "bucket"], "left_semi")
+            n_found = found.select("user1", "user2").distinct().count()
+            results.append((bands, rows, seed, raw, n_exact, n_found, n_found / n_exact if n_exact else None))
+    return spark.createDataFrame(results, "bands int, rows_per_band int, seed bigint, n_candidates_raw bigint, "
+                                          "n_exact bigint, n_found bigint, recall double")
+
+
 def user_segments(spark: SparkSession, data_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """Connected groups of candidate pairs with Jaccard at least ``min_similarity``.
 

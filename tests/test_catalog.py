@@ -11,6 +11,7 @@ ORACLE_CASES = [
     (jobs.tag_counts, catalog_sql.TAG_COUNTS_SQL),
     (jobs.popular_movies_with_titles, catalog_sql.POPULAR_MOVIES_WITH_TITLES_SQL),
     (jobs.popular_movies_by_genre, catalog_sql.POPULAR_MOVIES_BY_GENRE_SQL),
+    (jobs.tag_genome_features, catalog_sql.TAG_GENOME_FEATURES_SQL),
     (jobs.user_genre_profile, catalog_sql.USER_GENRE_PROFILE_SQL),
 ]
 

@@ -159,7 +159,6 @@ def test_similar_movies_match_oracle(spark, sf01):
 
 
 def test_bucket_search_equals_full_listing(spark):
-
     from cinemetric.plans.similarity import LshSearch
 
     rng = random.Random(11)
@@ -214,3 +213,12 @@ def test_pairs_are_counted_without_listing(spark):
     listed = search.candidate_pairs()
     assert stats.n_candidates == listed.count() > 0
     assert stats.n_candidates_raw == listed.agg({"n_bands": "sum"}).first()[0] > stats.n_candidates
+
+
+def test_layouts_agree_with_the_search(spark, sf001):
+    assert minhash.hash_family(128, 1)[0] == (288545019, 1222356005)
+    rows = {(r.bands, r.seed): r for r in similarity.tune_lsh(spark, sf001, ((8, 16), (32, 4))).collect()}
+    default = rows[8, minhash.SEED]
+    assert default.n_candidates_raw == similarity.lsh_stats(spark, sf001).first().n_candidates_raw
+    assert default.n_found == similarity.lsh_recall(spark, sf001).first().n_found
+    assert all(rows[32, seed].n_found >= rows[8, seed].n_found for seed in (minhash.SEED, 1))

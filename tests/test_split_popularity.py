@@ -21,6 +21,7 @@ ORACLE_CASES = [
     (popularity.popularity_user_ap, popularity_sql.POPULARITY_USER_AP_SQL),
     (popularity.popularity_ranking_metrics, popularity_sql.POPULARITY_RANKING_METRICS_SQL),
     (popularity.popularity_baseline, popularity_sql.POPULARITY_BASELINE_SQL),
+    (popularity.popularity_backtest, popularity_sql.POPULARITY_BACKTEST_SQL),
     (popularity.movie_rating_stats, popularity_sql.MOVIE_RATING_STATS_SQL),
     (popularity.split_seed_stability, popularity_sql.SPLIT_SEED_STABILITY_SQL),
 ]
