@@ -42,16 +42,16 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     keyed = lines.select("_doc", "_row", "_at", F.xxhash64(fold_ascii(F.col("_line"))).alias("_key"))
     common = _documents_per_key(docs).where(F.col("_documents") >= min_documents).select("_key")
     dropped = keyed.join(common, "_key", "left_semi").groupBy("_doc", "_row").agg(F.collect_set("_at").alias("_gone"))
-    joined = docs.withColumns({"_here": row["_doc"], "_text": row["_row"]}).join(
+    # Inside a struct, the input's columns cannot clash with those used here.
+    whole = docs.select(F.struct(*docs.columns).alias("_document"), row["_doc"].alias("_here"), row["_row"].alias("_text"))
+    joined = whole.join(
         dropped, F.col("_here").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_row")), "left")
-    return (
-        joined.withColumn("_lines", _lines(F.col("text")))
-        .withColumns({
-            "text": F.when(F.col("_gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(_without("_lines", "_gone")),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-        })
-        .select(*docs.columns, "n_lines", "n_dropped")
+    text = F.col("_document")["text"]
+    kept = F.when(F.col("_gone").isNull(), F.coalesce(text, F.lit(""))).otherwise(_without("_lines", "_gone"))
+    return joined.withColumn("_lines", _lines(text)).select(
+        *[(kept if name == "text" else F.col("_document")[name]).alias(name) for name in docs.columns],
+        F.size("_lines").cast("long").alias("n_lines"),
+        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

@@ -5,11 +5,17 @@ group of near-duplicates one document stays. Documents that hold benchmark items
 are removed, and what is left is encoded. Every stage works on all documents that
 the stage before kept, and its result is written before the next one starts, so a
 lost executor never repeats earlier stages.
+
+A row is known by its ``doc_id`` and text together. So a null ``doc_id`` is a document
+like any other, and of two texts under one id, a stage can drop one and keep the other.
+A null or empty text fails the quality rules; the later stages keep it. An empty table
+gives an empty result. Columns beside ``doc_id`` and ``text`` are passed on unread, but
+for ``lang``, which the quality rules use, and ``n_chars``, which follows the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.bpe import encode, read_vocabulary
@@ -20,6 +26,23 @@ from cinemetric.llm.quality import keep_good
 from cinemetric.session import scratch_path
 
 
+_KEY = "_document_key"
+
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts under a key of their own in place of ``doc_id``."""
+    return docs.select(_key().alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` with their key, except those whose key is listed."""
+    return docs.withColumn(_KEY, _key()).join(keys, _KEY, "left_anti")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -28,19 +51,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
     cleaned = drop_common_lines(docs)
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group, and one of each repeated row."""
+    copies = near_duplicates(_keyed(docs)).where("component_id <> doc_id").select(F.col("doc_id").alias(_KEY))
+    first = _without(docs, copies).dropDuplicates([_KEY, "doc_id"])
+    return first.select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = find_leaks(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, leaks.select(F.col("doc_id").alias(_KEY))).select(*docs.columns)
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,6 +87,15 @@ def test_common_lines_go(docs, texts):
         assert got[i] == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_columns_with_clashing_names_are_kept(spark):
+    names = ["_doc", "_row", "_at", "_line", "_lines", "_key", "_gone", "_here", "_text", "_document", "n_lines"]
+    rows = [(i, f"menu\nown {i}", *range(len(names))) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    for r in line_dedup.drop_common_lines(docs).collect():
+        assert (r.text, r.n_lines, r.n_dropped) == (f"own {r.doc_id}", 2, 1)
+        assert [r[n] for n in names[:-1]] == list(range(len(names) - 1))
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in quality.measure(docs).collect()}
     for i, text in enumerate(texts):
@@ -222,3 +231,16 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     assert 0 < result.count() < docs.count()
     assert result.join(docs, "doc_id", "left_anti").isEmpty()
+
+
+def test_pipeline_stages_tell_texts_of_one_id_apart(spark, tmp_path):
+    import corpus_pipeline
+
+    item, other, third = (" ".join(f"{w}{i}" for i in range(60)) for w in ("item", "other", "third"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, other), (1, item), (1, item), (2, f"{other} end"), (2, third), (None, f"{item} end"), (None, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.decontamination(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, clean)) == sorted(str(r) for r in docs.collect() if "item" not in (r.text or ""))
+    single = [r.text for r in corpus_pipeline.near_duplicate_join(spark, docs, str(tmp_path)).collect()]
+    assert sorted(("none" if t is None else t).split(" ")[0] for t in single) == ["", "item0", "none", "other0", "third0"]
