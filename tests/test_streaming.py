@@ -94,11 +94,12 @@ def test_stream_similar_users_equal_batch(spark, sf001, batch_inputs):
 def test_stream_activity_within_bounds(spark, sf001, batch_inputs):
     raw, movies, _ = batch_inputs
     out, checkpoint = _run_in_two_steps(spark, sf001, jobs.start_rating_activity)
-    got = {r.window_start: r.n_ratings for r in jobs.read_rating_activity(spark, out, checkpoint).collect()}
+    rows = jobs.read_rating_activity(spark, out, checkpoint).collect()
+    got = {r.window_start: r.n_ratings for r in rows}
     valid = cleaning.valid_rows(raw, movies)
     hours = {r.h: r.n for r in valid.groupBy(F.window("rated_at", "1 hour").start.alias("h"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert len(got) == len(set(got))
+    assert len(got) == len(rows)
     assert all(got[h] <= hours[h] for h in got)
     assert sum(got.values()) >= 0.9 * sum(hours.values())
 
