@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, also edited copies.
 
 Five-word runs of the benchmark are seeds. Documents are scanned once for seeds,
-and only the passages around them are kept, as arrays of word hashes. Seeds that
-are rare for their item join a passage to that item, and a Smith-Waterman
-alignment of the words decides.
+and only the passages around them are kept, as arrays of word hashes. Every seed
+joins a passage to its items, however common it is, and a Smith-Waterman alignment
+of the words decides.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ SEED_WORDS = 5
 #: Alignment score that counts as a leak, in percent of a verbatim copy's. A copy
 #: with four of five words in place reaches it.
 MIN_SCORE = 70
-#: Seeds found in this many times more passages than the item's median seed are ignored.
-COMMON = 10
 _MATCH, _ERROR = 2, 1
 
 
@@ -46,10 +44,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE
         lambda batches: _passages(batches, bitmap, longest),
         "passage long, doc_id long, words array<long>, seeds array<long>"))
     found = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
-    uses = found.groupBy("item_id", "seed").agg(F.count("*").alias("uses"))
-    usual = uses.groupBy("item_id").agg(F.percentile_approx("uses", 0.5, F.lit(100)).alias("usual"))
-    rare = uses.join(usual, "item_id").where(F.col("uses") <= F.col("usual") * COMMON).select("item_id", "seed")
-    candidates = found.join(rare, ["item_id", "seed"], "left_semi").select("passage", "item_id").distinct()
+    candidates = found.select("passage", "item_id").distinct()
     aligned = (
         candidates.join(passages.select("passage", "doc_id", F.col("words").alias("passage_words")), "passage")
         .join(items.select("item_id", "words"), "item_id")

@@ -183,6 +183,15 @@ def test_leaks_are_found_in_edited_copies(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def test_many_edited_copies_do_not_hide_each_other(spark):
+    item = [f"word{i}" for i in range(30)]
+    edited = " ".join("changed" if i in (4, 14, 24) else w for i, w in enumerate(item))
+    rows = [(0, " ".join(item)), *((i, f"start{i} {edited} end{i}") for i in range(1, 13))]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {r.doc_id: r.score for r in found.collect()} == {0: 100, **dict.fromkeys(range(1, 13), 85)}
+
+
 def test_licences(spark):
     text = licenses.SENTENCES
     full = f"Code.\n\n{text['mit-grant']}\n\n{text['mit-notice']}\n".replace("free of charge, to", "free of charge,\nto")
