@@ -1,28 +1,37 @@
 """Finding benchmark items in training documents, also edited copies.
 
-Five-word runs of the benchmark are seeds. Documents are scanned once for seeds,
-and only the passages around them are kept, as arrays of word hashes. Every seed
-joins a passage to its items, however common it is, and a Smith-Waterman alignment
-of the words decides.
+Pairs of neighbouring words are seeds. A copy that scores high enough keeps a known
+share of its item's pairs within a short stretch, so documents are scanned once for
+stretches that hold enough of them, and a Smith-Waterman alignment of the words
+decides. To save time the pairs that most items share are not looked up; the number
+required falls by as many, so this never loses a copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.bits import hash_bits, may_contain
-from cinemetric.llm.words import mix, slices, split_words, windows
+from cinemetric.llm.words import slices, split_words, windows
 from cinemetric.session import cut_lineage
 
-SEED_WORDS = 5
+SEED_WORDS = 2
+#: Items of fewer words are not looked for.
+LEAST_WORDS = 5
 #: Alignment score that counts as a leak, in percent of a verbatim copy's. A copy
 #: with four of five words in place reaches it.
 MIN_SCORE = 70
+#: Benchmark words searched for in one scan of the documents; a larger benchmark takes several.
+SCAN_WORDS = 1 << 21
+#: Bytes of text scanned at once.
+_SLICE_BYTES = 1 << 18
+_FILTER_BITS = 22
 _MATCH, _ERROR = 2, 1
 
 
@@ -33,25 +42,64 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE
     Documents without a leak have no row, and several copies of an item in a
     document, or repeated documents, have one. Null texts hold nothing. An item of
     fewer than five words is never found, since it says too little to be
-    recognised. Rows without ``doc_id`` or ``item_id`` are left out.
+    recognised, and neither is a text that has no two neighbouring words of it, which
+    only scores up to 60 allow. Rows without ``doc_id`` or ``item_id`` are left out.
     """
     items = cut_lineage(benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
                         .distinct().mapInArrow(_items, "item_id long, words array<long>, seeds array<long>"))
-    seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    bitmap = hash_bits(seeds, F.col("seed"))
-    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    passages = cut_lineage(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _passages(batches, bitmap, longest),
-        "passage long, doc_id long, words array<long>, seeds array<long>"))
-    found = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
-    candidates = found.select("passage", "item_id").distinct()
-    aligned = (
-        candidates.join(passages.select("passage", "doc_id", F.col("words").alias("passage_words")), "passage")
-        .join(items.select("item_id", "words"), "item_id")
-        .select("doc_id", "item_id", "words", "passage_words")
-        .mapInArrow(_aligned, "doc_id long, item_id long, score int")
-    )
-    return aligned.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    scans = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 1) // SCAN_WORDS)
+    found = []
+    for scan in range(scans):
+        part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(scans)) == scan).toArrow()
+        leaks = _scan(texts, Items.of(part, min_score), min_score)
+        found.append(cut_lineage(leaks) if scans > 1 else leaks)
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+
+
+def _scan(texts: DataFrame, items: Items, min_score: int) -> DataFrame:
+    return texts.mapInArrow(lambda batches: _leaks(batches, items, min_score), "doc_id long, item_id long, score int")
+
+
+@dataclass
+class Items:
+    """Benchmark items to scan for: item i has the words ``first[i]:first[i + 1]``.
+
+    ``seeds`` are sorted, and ``owner`` names the item of each. A copy has at least
+    ``need[i]`` of its item's seeds within ``span[i]`` words.
+    """
+
+    ids: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
+    seeds: np.ndarray
+    owner: np.ndarray
+    need: np.ndarray
+    span: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, min_score: int) -> Items:
+        """With m equal words and e errors, 2m - e reaches the score s of n words only if 2m - e >= 2sn.
+
+        The errors part the equal words at most e times, so at least m - 1 - e >= (2s - 1)n - 1
+        neighbours stay together, within m + e <= (3 - 2s)n words.
+        """
+        words, seeds = (table.column(name).combine_chunks() for name in ("words", "seeds"))
+        size = words.value_lengths().to_numpy().astype(np.int64)
+        owner = np.repeat(np.arange(len(size)), seeds.value_lengths().to_numpy())
+        keys = seeds.flatten().to_numpy().view(np.uint64)
+        kept = np.maximum(-(-((2 * min_score - 100) * size - 100) // 100), 1)
+        need = (kept + 1) // 2
+        _, which, uses = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.lexsort((-uses[which], owner))
+        rank = np.arange(len(order)) - np.searchsorted(owner, owner[order])
+        rare = order[rank >= (kept - need)[owner[order]]]
+        rare = rare[np.lexsort((owner[rare], keys[rare]))]
+        new = np.ones(len(rare), dtype=bool)
+        new[1:] = (keys[rare][1:] != keys[rare][:-1]) | (owner[rare][1:] != owner[rare][:-1])
+        return cls(table.column("item_id").to_numpy(), words.flatten().to_numpy().view(np.uint64),
+                   np.concatenate([[0], np.cumsum(size)]), keys[rare[new]], owner[rare[new]], need,
+                   -(-(300 - 2 * min_score) * size // 100))
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
@@ -64,43 +112,50 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(batch.column("text"), fold=True, letters=True)
         owner, seeds = windows(words, SEED_WORDS)
         yield pa.record_batch([batch.column("item_id"), _lists(words.owner, words.hashes, batch.num_rows),
-                               _lists(owner, seeds, batch.num_rows)], names=["item_id", "words", "seeds"])
+                               _lists(owner, seeds, batch.num_rows)], names=["item_id", "words", "seeds"]
+                              ).filter(pa.array(words.counts >= LEAST_WORDS))
 
 
-def _passages(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of a document around its seeds, as wide as the longest item on both sides."""
+def _leaks(batches: Iterator[pa.RecordBatch], items: Items, min_score: int) -> Iterator[pa.RecordBatch]:
+    known = np.zeros(1 << _FILTER_BITS, dtype=bool)
+    shift = np.uint64(64 - _FILTER_BITS)
+    known[items.seeds >> shift] = True
     for whole in batches:
-        for batch in slices(whole):
+        for batch in slices(whole, size=_SLICE_BYTES):
             words = split_words(batch.column("text"), fold=True, letters=True)
-            owner, runs = windows(words, SEED_WORDS)
-            hits = np.flatnonzero(may_contain(bitmap, runs))
-            if not len(hits):
-                continue
-            text = owner[hits]
-            at = words.first[text] + hits - np.searchsorted(owner, text)
-            new = np.ones(len(hits), dtype=bool)
-            new[1:] = (text[1:] != text[:-1]) | (np.diff(at) > 2 * longest)
-            first = np.flatnonzero(new)
-            last = np.append(first[1:], len(hits)) - 1
-            begin = np.maximum(at[first] - longest, words.first[text[first]])
-            end = np.minimum(at[last] + SEED_WORDS + longest, words.first[text[first] + 1])
-            size = end - begin
-            inside = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
-            doc = batch.column("doc_id").take(pa.array(text[first]))
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes)])
-            own = mix(mix(doc.to_numpy().view(np.uint64) + begin.astype(np.uint64)) + sums[end] - sums[begin])
-            yield pa.record_batch([
-                pa.array(own.view(np.int64)), doc,
-                _lists(np.repeat(np.arange(len(first)), size), words.hashes[inside], len(first)),
-                _lists(np.cumsum(new) - 1, runs[hits], len(first))], names=["passage", "doc_id", "words", "seeds"])
-
-
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items, passages = batch.column("words"), batch.column("passage_words")
-        scores = [align(items[i].values.to_numpy(), passages[i].values.to_numpy()) for i in range(batch.num_rows)]
-        yield pa.record_batch([batch.column("doc_id"), batch.column("item_id"), pa.array(scores, pa.int32())],
-                              names=["doc_id", "item_id", "score"])
+            owner, seeds = windows(words, SEED_WORDS)
+            hits = np.flatnonzero(known[seeds >> shift])
+            text, item, begin, end = _stretches(words.first, owner[hits], hits - np.searchsorted(owner, owner[hits]),
+                                                seeds[hits], items)
+            scores = np.array([
+                align(items.words[items.first[i]:items.first[i + 1]], words.hashes[a:b])
+                for i, a, b in zip(item, begin, end, strict=True)], dtype=np.int32)
+            leak = scores >= min_score
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(text[leak])), pa.array(items.ids[item[leak]]),
+                                   pa.array(scores[leak])], names=["doc_id", "item_id", "score"])
+
+
+def _stretches(first: np.ndarray, text: np.ndarray, place: np.ndarray, seeds: np.ndarray,
+               items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item, begin and end of the stretches of words that may hold a copy of an item."""
+    low = np.searchsorted(items.seeds, seeds)
+    count = np.searchsorted(items.seeds, seeds, side="right") - low
+    pick = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
+    total = int(first[-1]) + 1
+    item, at = np.divmod(np.sort(items.owner[pick] * total + np.repeat(first[text] + place, count)), total)
+    text = np.searchsorted(first, at, side="right") - 1
+    last = np.arange(len(at)) + items.need[item] - 1
+    inside = np.minimum(last, len(at) - 1)
+    span = items.span[item]
+    enough = np.flatnonzero((last == inside) & (item[inside] == item) & (text[inside] == text)
+                            & (at[inside] - at <= span - SEED_WORDS))
+    text, item, at, span = text[enough], item[enough], at[enough], span[enough]
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (np.diff(at) > span[1:])
+    head = np.flatnonzero(new)
+    tail = np.append(head[1:], len(at))[:len(head)] - 1
+    return (text[head], item[head], np.maximum(at[head] - span[head], first[text[head]]),
+            np.minimum(at[tail] + span[tail], first[text[head] + 1]))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> int:

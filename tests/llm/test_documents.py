@@ -9,11 +9,13 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from cinemetric.llm import bpe, chat, decontamination, language_model, licenses, line_dedup, ngram_join, quality, sharding
 from cinemetric.llm.url_filter import judge_urls
+from cinemetric.llm.words import split_words
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, kept boolean, size long"
@@ -192,6 +194,35 @@ def test_many_edited_copies_do_not_hide_each_other(spark):
     assert {r.doc_id: r.score for r in found.collect()} == {0: 100, **dict.fromkeys(range(1, 13), 85)}
 
 
+def test_every_copy_that_scores_is_found(spark, monkeypatch):
+    rng = random.Random(3)
+    names = [f"name{i}" for i in range(40)]
+    items = [[rng.choice(names) for _ in range(rng.randint(5, 25))] for _ in range(20)] + [[f"w{i}" for i in range(16)]]
+    texts = [["new" if i in (4, 9, 14) else w for i, w in enumerate(items[-1])]]
+    for _ in range(300):
+        text = list(rng.choice(items))
+        for _ in range(rng.randint(0, len(text) // 2)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [rng.choice(names)]])
+            text = text or ["new"]
+        texts.append(rng.choices(names, k=9) + text + rng.choices(names, k=9))
+
+    def hashes(rows):
+        words = split_words(pa.array([" ".join(r) for r in rows]), fold=True)
+        return [words.hashes[a:b] for a, b in itertools.pairwise(words.first)]
+
+    scores = {(d, i): decontamination.align(item, text)
+              for d, text in enumerate(hashes(texts)) for i, item in enumerate(hashes(items))}
+    expected = {k: v for k, v in scores.items() if v >= decontamination.MIN_SCORE}
+    assert expected[0, 20] == 71
+    docs, benchmark = (spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+                       for rows, name in ((texts, "doc_id"), (items, "item_id")))
+    for words in (decontamination.SCAN_WORDS, 150):
+        monkeypatch.setattr(decontamination, "SCAN_WORDS", words)
+        found = decontamination.find_leaks(docs, benchmark).collect()
+        assert {(r.doc_id, r.item_id): r.score for r in found} == expected
+
+
 def test_licences(spark):
     text = licenses.SENTENCES
     full = f"Code.\n\n{text['mit-grant']}\n\n{text['mit-notice']}\n".replace("free of charge, to", "free of charge,\nto")
