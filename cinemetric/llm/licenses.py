@@ -4,13 +4,19 @@ Known sentences of licence texts have identifiers. A document becomes the sequen
 of identifiers of its known sentences, and ordered rules match that sequence: whole
 licence texts first, then notices that name a licence. A sentence belongs to the
 first rule that matches it, so a full text is not reported again as a mere notice.
-All of it runs inside the row, without a shuffle.
+Sentences are compared word by word, so line breaks, comment marks and what stands
+around them do not matter. All of it runs inside the row, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 #: Sentences of public licence texts and usual notices, by identifier.
 SENTENCES = {
@@ -56,47 +62,82 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
 )
-#: Every known sentence has one of these, so a text without them needs no closer look.
+#: Every sentence above has one of these, so a text without them needs no closer look.
 _SIGNS = "(?i)licen[cs]e|permi(?:t|ssion)|redistribut"
-
-
-def _normal(sentence: Column) -> Column:
-    """Letters and digits in lower case, with single blanks between words."""
-    spelled = F.regexp_replace(F.lower(sentence), "licence", "license")
-    return F.btrim(F.regexp_replace(spelled, "[^a-z0-9]+", " "))
+#: A word before a notice that turns it into its opposite.
+_DENIALS = {"not", "never"}
+_END = ""
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, licenses, sentences`` of each document with a known licence.
 
     ``licenses`` names each licence once, in the order of the rules; ``sentences``
-    are the identifiers found, in the order of the text. Sentences end at a full
-    stop, colon or semicolon, or at a blank line; a notice may also be a line of its
-    own. Case, punctuation and line breaks do not count. Documents without a
-    licence, and null texts, have no row. Repeated rows have one each.
+    are the identifiers found, in the order of the text. Case, punctuation and line
+    breaks do not count. Where several known sentences begin at a word, the longest
+    counts. Documents without a licence, and null texts, have no row. Repeated rows
+    have one each.
     """
-    known = {name: _normal(F.lit(text)) for name, text in SENTENCES.items()}
-    table = F.map_from_entries(F.array(*[
-        F.struct(F.xxhash64(text).alias("key"), F.lit(name).alias("value")) for name, text in known.items()]))
-
-    def identify(pieces: Column) -> Column:
-        names = F.transform(F.filter(pieces, lambda x: x.rlike(_SIGNS)), lambda x: F.element_at(table, F.xxhash64(_normal(x))))
-        return F.filter(names, lambda x: x.isNotNull())
-
-    sentences = identify(F.split("text", r"(?<=[.:;])\s+|\n\s*\n"))
-    lines = identify(F.split("text", r"\n"))
-    found = docs.where(F.col("text").rlike(_SIGNS)).select(
-        F.col("doc_id"), sentences.alias("sentences"), lines.alias("lines")
-    ).withColumn("sentences", F.concat("sentences", F.array_except("lines", "sentences"))).where("size(sentences) > 0")
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{x}>" for x in parts)).alias("parts"))
-                      for name, parts in RULES])
-    sequence = F.array_join(F.transform("sentences", lambda x: F.concat(F.lit("<"), x, F.lit(">"))), "")
-    start = F.struct(sequence.alias("rest"), F.array().cast("array<string>").alias("names"))
-    matched = F.aggregate(rules, start, lambda so_far, rule: F.struct(
-        F.replace(so_far["rest"], rule["parts"], F.lit("|")).alias("rest"),
-        F.when(F.contains(so_far["rest"], rule["parts"]), F.array_append(so_far["names"], rule["name"]))
-        .otherwise(so_far["names"]).alias("names")))
-    return found.select("doc_id", F.array_distinct(matched["names"]).alias("licenses"), "sentences").where("size(licenses) > 0")
+    signs = F.col("text").rlike(_SIGNS)
+    schema = (StructType().add("doc_id", docs.schema["doc_id"].dataType)
+              .add("licenses", ArrayType(StringType())).add("sentences", ArrayType(StringType())))
+    return docs.select("doc_id", "text").where(signs).mapInArrow(lambda batches: _licensed(batches, SENTENCES, RULES), schema)
+
+
+def _words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower().replace("licence", "license"))
+
+
+def _tree(sentences: Mapping[str, str]) -> dict:
+    """Known sentences by their words, one level for each; ``_END`` holds the identifier."""
+    tree: dict = {}
+    for name, wordings in sentences.items():
+        for wording in wordings.split("\n"):
+            node = tree
+            for word in _words(wording):
+                node = node.setdefault(word, {})
+            node[_END] = name
+    return tree
+
+
+def _recognised(words: list[str], tree: dict) -> list[str]:
+    """Identifiers of the known sentences, in the order of the text."""
+    names = []
+    at = 0
+    while at < len(words):
+        node, upto, found, end = tree.get(words[at]), at + 1, None, at + 1
+        while node is not None:
+            if _END in node:
+                found, end = node[_END], upto
+            node = node.get(words[upto]) if upto < len(words) else None
+            upto += 1
+        if found and not (at and words[at - 1] in _DENIALS):
+            names.append(found)
+        at = end
+    return names
+
+
+def _licensed(batches: Iterator[pa.RecordBatch], sentences: Mapping[str, str],
+              rules: Sequence[tuple[str, Sequence[str]]]) -> Iterator[pa.RecordBatch]:
+    tree = _tree(sentences)
+    patterns = [(name, "".join(f"<{part}>" for part in parts)) for name, parts in rules]
+    for batch in batches:
+        rows, licenses, found = [], [], []
+        for row, text in enumerate(batch.column("text")):
+            names = _recognised(_words(text.as_py() or ""), tree)
+            rest = "".join(f"<{name}>" for name in names)
+            matched = []
+            for name, parts in patterns if names else ():
+                if parts in rest:
+                    matched.append(name)
+                    rest = rest.replace(parts, "|")
+            if matched:
+                rows.append(row)
+                licenses.append(list(dict.fromkeys(matched)))
+                found.append(names)
+        texts = pa.list_(pa.string())
+        yield pa.record_batch([batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(licenses, texts),
+                               pa.array(found, texts)], names=["doc_id", "licenses", "sentences"])
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

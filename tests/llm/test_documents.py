@@ -232,6 +232,19 @@ def test_licences(spark):
     assert {r.doc_id: r.licenses for r in found} == {1: ["MIT"], 2: ["MIT"], 5: ["GPL-3.0-only", "CC-BY-4.0"]}
 
 
+def test_commented_licence_header(spark):
+    header = """# Copyright 2020 Foo
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+"""
+    rows = [(1, header), (2, header.replace("#\n", "")), (3, header.replace("#", " *"))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = (["Apache-2.0"], ["apache-grant", "apache-use", "apache-copy"])
+    assert {r.doc_id: (r.licenses, r.sentences) for r in found} == dict.fromkeys((1, 2, 3), expected)
+
+
 def test_chat_log_is_replayed(spark):
     # A made-up log: a streamed answer, a regenerated one, and an edit that removes what followed.
     log = [(1, 1, 0, "user", "delta", "Hi"), (1, 2, 1, "assistant", "delta", "He"), (1, 3, 1, "assistant", "delta", "llo"),
