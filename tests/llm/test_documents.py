@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import pyarrow as pa
@@ -245,6 +246,16 @@ def test_commented_licence_header(spark):
     assert {r.doc_id: (r.licenses, r.sentences) for r in found} == dict.fromkeys((1, 2, 3), expected)
 
 
+def test_every_licence_sentence_is_found(spark):
+    known = [(name, text) for name, texts in licenses.SENTENCES.items() for text in texts.split("\n")]
+    end = licenses.SENTENCES["cc-by"]
+    rows = [(i, form) for i, (_, text) in enumerate(known) for form in (
+        "// " + "\n// ".join(textwrap.wrap(text, 30)) + f"\n\n{end}", f"Some words first: {text} And more, then. {end}")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert [(known[r.doc_id][0], r.sentences) for r in found if r.sentences != [known[r.doc_id][0], "cc-by"]] == []
+
+
 def test_chat_log_is_replayed(spark):
     # A made-up log: a streamed answer, a regenerated one, and an edit that removes what followed.
     log = [(1, 1, 0, "user", "delta", "Hi"), (1, 2, 1, "assistant", "delta", "He"), (1, 3, 1, "assistant", "delta", "llo"),
