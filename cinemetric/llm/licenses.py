@@ -12,64 +12,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-#: Sentences of public licence texts and usual notices, by identifier.
-SENTENCES = {
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                 "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-                 "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-                 "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-                 "following conditions:",
-    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial "
-                  "portions of the Software.",
-    "mit-name": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
-    "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
-    "apache-use": "you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at",
-    "apache-name": "Licensed under the Apache License, Version 2.0.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version.",
-    "gpl-name": "This work is licensed under the GNU General Public License, version 3.",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                 "that the following conditions are met:",
-    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-                  "following disclaimer.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission.",
-    "cc-by": "Licensed under CC BY 4.0.",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0.",
-}
-#: Licences by the sentences that must follow each other, unknown ones between them aside.
-RULES = (
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-names")),
-    ("BSD-2-Clause", ("bsd-grant", "bsd-source")),
-    ("MIT", ("mit-grant", "mit-notice")),
-    ("Apache-2.0", ("apache-grant", "apache-use")),
-    ("GPL-3.0-or-later", ("gpl-free",)),
-    ("MIT", ("mit-name",)),
-    ("MIT", ("mit-licensed",)),
-    ("Apache-2.0", ("apache-name",)),
-    ("GPL-3.0-only", ("gpl-name",)),
-    ("CC-BY-4.0", ("cc-by",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc",)),
-)
-#: Every sentence above has one of these, so a text without them needs no closer look.
-_SIGNS = "(?i)licen[cs]e|permi(?:t|ssion)|redistribut"
-#: A word before a notice that turns it into its opposite.
+from cinemetric.llm.license_texts import RULES, SENTENCES
+
+#: Every sentence of the given tables has one of these, so a text without them needs no closer look.
+_SIGNS = (r"(?i)licen[cs]e|permi(?:t|ssion)|redistribut|public\W+domain|under\W+(?:MIT|ISC)\b|"
+          r"\b(?:[AL]?GPL|MPL|EPL|BSD|Apache|CC|WTFPL|Creative)")
+#: Words that turn the notice after them into its opposite, also with a verb between ("not licensed under").
 _DENIALS = {"not", "never"}
-_END = ""
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
+def find_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
+                  rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
     """``doc_id, licenses, sentences`` of each document with a known licence.
 
     ``licenses`` names each licence once, in the order of the rules; ``sentences``
@@ -77,54 +37,65 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     breaks do not count. Where several known sentences begin at a word, the longest
     counts. Documents without a licence, and null texts, have no row. Repeated rows
     have one each.
+
+    ``sentences`` gives known sentences by identifier, one wording a line, and
+    ``rules`` the licences by the identifiers that must follow each other.
     """
-    signs = F.col("text").rlike(_SIGNS)
+    wordings = [wording for lines in sentences.values() for wording in lines.split("\n")]
+    signs = F.col("text").rlike(_SIGNS) if all(re.search(_SIGNS, x) for x in wordings) else F.col("text").isNotNull()
     schema = (StructType().add("doc_id", docs.schema["doc_id"].dataType)
               .add("licenses", ArrayType(StringType())).add("sentences", ArrayType(StringType())))
-    return docs.select("doc_id", "text").where(signs).mapInArrow(lambda batches: _licensed(batches, SENTENCES, RULES), schema)
+    tree = _Tree.of(sentences)
+    return docs.select("doc_id", "text").where(signs).mapInArrow(lambda batches: _licensed(batches, tree, rules), schema)
 
 
 def _words(text: str) -> list[str]:
-    return re.findall("[a-z0-9]+", text.lower().replace("licence", "license"))
-
-
-def _tree(sentences: Mapping[str, str]) -> dict:
-    """Known sentences by their words, one level for each; ``_END`` holds the identifier."""
-    tree: dict = {}
-    for name, wordings in sentences.items():
-        for wording in wordings.split("\n"):
-            node = tree
-            for word in _words(wording):
-                node = node.setdefault(word, {})
-            node[_END] = name
-    return tree
-
-
-def _recognised(words: list[str], tree: dict) -> list[str]:
-    """Identifiers of the known sentences, in the order of the text."""
-    names = []
-    at = 0
-    while at < len(words):
-        node, upto, found, end = tree.get(words[at]), at + 1, None, at + 1
-        while node is not None:
-            if _END in node:
-                found, end = node[_END], upto
-            node = node.get(words[upto]) if upto < len(words) else None
-            upto += 1
-        if found and not (at and words[at - 1] in _DENIALS):
-            names.append(found)
-        at = end
-    return names
-
-
-def _licensed(batches: Iterator[pa.RecordBatch], sentences: Mapping[str, str],
+    """Words in lower case; a plus behind a version number is one too."""
+    return re.findall(r"[a-z0-9]+|(?<=[0-9])\+", text.lower().replace("licence", "license"))
+
+
+@dataclass
+class _Tree:
+    """Known sentences by their words: the node after a node and a word, and the identifiers of those that end at a node."""
+
+    after: dict[tuple[int, str], int] = field(default_factory=dict)
+    ends: dict[int, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, sentences: Mapping[str, str]) -> _Tree:
+        tree = cls()
+        for name, wordings in sentences.items():
+            for wording in wordings.split("\n"):
+                node = 0
+                for word in _words(wording):
+                    node = tree.after.setdefault((node, word), len(tree.after) + 1)
+                tree.ends[node] = name
+        return tree
+
+    def recognise(self, words: list[str]) -> list[str]:
+        """Identifiers of the known sentences, in the order of the text."""
+        names = []
+        at = 0
+        while at < len(words):
+            node, upto, found, end = self.after.get((0, words[at])), at + 1, None, at + 1
+            while node is not None:
+                if node in self.ends:
+                    found, end = self.ends[node], upto
+                node = self.after.get((node, words[upto])) if upto < len(words) else None
+                upto += 1
+            if found and _DENIALS.isdisjoint(words[max(0, at - 2):at]):
+                names.append(found)
+            at = end
+        return names
+
+
+def _licensed(batches: Iterator[pa.RecordBatch], tree: _Tree,
               rules: Sequence[tuple[str, Sequence[str]]]) -> Iterator[pa.RecordBatch]:
-    tree = _tree(sentences)
     patterns = [(name, "".join(f"<{part}>" for part in parts)) for name, parts in rules]
     for batch in batches:
         rows, licenses, found = [], [], []
         for row, text in enumerate(batch.column("text")):
-            names = _recognised(_words(text.as_py() or ""), tree)
+            names = tree.recognise(_words(text.as_py() or ""))
             rest = "".join(f"<{name}>" for name in names)
             matched = []
             for name, parts in patterns if names else ():

@@ -256,6 +256,23 @@ def test_every_licence_sentence_is_found(spark):
     assert [(known[r.doc_id][0], r.sentences) for r in found if r.sentences != [known[r.doc_id][0], "cc-by"]] == []
 
 
+def test_usual_and_given_licences(spark):
+    lesser = """This library is free software; you can redistribute it and/or
+        modify it under the terms of the GNU Lesser General Public
+        License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version."""
+    texts = {"This project is licensed under the MIT License - see LICENSE.": ["MIT"], lesser: ["LGPL-2.1-or-later"],
+             "# SPDX-License-Identifier: AGPL-3.0-only": ["AGPL-3.0-only"], "Released under GPLv2+": ["GPL-2.0-or-later"],
+             "It is not licensed under the ISC License.": None,
+             "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": ["MPL-2.0"],
+             "This is free and unencumbered software released into the public domain.": ["Unlicense"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+    own = licenses.find_licenses(docs, {"project": "this project"}, [("Own", ["project"])])
+    assert [(r.doc_id, r.licenses) for r in own.collect()] == [(0, ["Own"])]
+
+
 def test_chat_log_is_replayed(spark):
     # A made-up log: a streamed answer, a regenerated one, and an edit that removes what followed.
     log = [(1, 1, 0, "user", "delta", "Hi"), (1, 2, 1, "assistant", "delta", "He"), (1, 3, 1, "assistant", "delta", "llo"),
