@@ -3,9 +3,10 @@
 A rule rejects documents whose value of one measure lies above a cutoff. Cutoffs
 are not guessed: among labelled documents, an exact binomial test decides for each
 language, rule and candidate cutoff whether the share of good documents that it
-rejects is below the permitted risk. The tests are corrected for their number
-(Bonferroni), so with the stated confidence all chosen cutoffs keep the promise at
-once. A language with too few labels to prove anything gets no cutoff, and its
+rejects is below the permitted risk. The cutoffs of a rule are tested from the loosest
+to the tightest up to the first failure, which needs no correction for their number;
+that of rules and languages is corrected for (Bonferroni). So with the stated
+confidence all chosen cutoffs keep the promise at once. A language with too few labels to prove anything gets no cutoff, and its
 documents are kept.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -158,15 +160,15 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     for row in counted.groupBy("stratum", "quality", "c.rule", "c.cell").count().collect():
         counts = histogram.setdefault((row.stratum, row.rule), np.zeros((2, _CELLS + 1), dtype=np.int64))
         counts[row.quality, row.cell] += row["count"]
-    level = failure / max(1, len(histogram) * _CELLS)
+    level = failure / max(1, len(histogram))
     cutoffs = {}
     for key, counts in histogram.items():
         bad, good = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
         gain = bad / max(1, bad[0]) - good / max(1, good[0])
-        safe = [cut for cut in range(1, _CELLS + 1)
-                if gain[cut] >= LEAST_GAIN and _surely_below(int(good[cut]), int(good[0]), risk / len(STEPS), level)]
-        if safe:
-            cutoffs[key] = max(safe, key=lambda cut: (gain[cut], cut))
+        safe = takewhile(lambda cut: _surely_below(int(good[cut]), int(good[0]), risk / len(STEPS), level), range(_CELLS, 0, -1))
+        useful = [cut for cut in safe if gain[cut] >= LEAST_GAIN]
+        if useful:
+            cutoffs[key] = max(useful, key=lambda cut: (gain[cut], cut))
     return cutoffs
 
 

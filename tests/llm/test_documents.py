@@ -124,6 +124,8 @@ def test_cutoffs_keep_good_documents(spark):
     kept = {r.doc_id for r in quality.judge(docs, labels).where("kept").collect()}
     assert kept == {i for i in range(8000) if i % 4}
     assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == kept
+    some = labels.where("doc_id < 1600")
+    assert {r.doc_id for r in quality.judge(docs, some).where("kept").collect()} == kept
     few = labels.where("doc_id < 40")
     assert quality.judge(docs, few).where("kept").count() == 8000
 
