@@ -79,3 +79,15 @@ def cut_lineage(df):
     if shared_dir(spark):
         return df.checkpoint(eager=True)
     return df
+
+
+def written_down(df):
+    """Materialise ``df`` in the shared checkpoint folder, which must be set.
+
+    For rows that a lost executor could compute differently, such as row numbers by
+    partition: later steps must all read the same ones.
+    """
+    if not shared_dir(df.sparkSession):
+        raise RuntimeError("this job numbers rows and must write them down: set spark.checkpoint.dir "
+                           "to storage all executors can reach")
+    return df.checkpoint(eager=True)
