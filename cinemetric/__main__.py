@@ -81,6 +81,13 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--regs", type=_floats, default=[0.2])
     s.add_argument("--k", type=int, default=100)
 
+    s = sub.add_parser("recommend", help="each user's best movies that they have not rated, by ALS")
+    s.add_argument("--splits", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--k", type=int, default=100)
+    s.add_argument("--rank", type=int, default=20)
+    s.add_argument("--reg", type=float, default=0.2)
+
     s = sub.add_parser("movies", help="parse the catalogue")
     s.add_argument("--data-dir", required=True)
     s.add_argument("--out", required=True)
@@ -148,6 +155,9 @@ def run(args) -> dict:
         rows = [r.asDict() for r in als_recommender_job(spark, args.splits, args.ranks, args.regs, args.k).collect()]
         best = next(r for r in rows if r["split"] == "val" and r["is_best"])
         return {"best_rank": best["rank"], "best_reg": best["reg"], "val_map": best["map"], "rows": rows}
+    if args.job == "recommend":
+        from cinemetric.plans.factorization import als_exclude_seen_job
+        return als_exclude_seen_job(spark, args.splits, args.out, args.k, args.rank, args.reg)
     if args.job == "movies":
         from cinemetric.plans.catalog import ingest_movies_job
         return {"path": ingest_movies_job(spark, args.data_dir, args.out)}

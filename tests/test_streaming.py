@@ -10,7 +10,7 @@ from cinemetric.operators import cleaning, popularity as pop
 from cinemetric.operators import similarity as sim
 from cinemetric.plans.similarity import LshSearch
 from cinemetric.sources import read_movies, read_ratings
-from cinemetric.streaming import jobs
+from cinemetric.streaming import batches, jobs, similar
 from cinemetric.streaming.source import rating_stream
 
 
@@ -29,9 +29,8 @@ def _chunk_source(spark, data_dir, n_files):
     return src
 
 
-def _run_in_two_steps(spark, data_dir, starter, **kwargs):
+def _run_in_two_steps(spark, data_dir, starter, n_files=4, **kwargs):
     """Run a stream over the first files, stop, add the rest, restart."""
-    n_files = 4
     staged = _chunk_source(spark, data_dir, n_files)
     live = tempfile.mkdtemp(prefix="cinemetric-stream-live-")
     out = tempfile.mkdtemp(prefix="cinemetric-stream-out-")
@@ -91,6 +90,49 @@ def test_stream_similar_users_equal_batch(spark, sf001, batch_inputs):
     _same(jobs.read_published(spark, out, "similar"), LshSearch(clean).top())
 
 
+def test_merged_batches_read_like_single_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    log = batches.BatchLog(spark, str(tmp_path), "key bigint, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    assert log.read().count() == 0
+    for batch in range(7):
+        frame = spark.createDataFrame([(batch % 2, 1), (9, batch)], "key bigint, n bigint")
+        assert log.write(frame, batch) and not log.write(frame, batch)
+    for before in range(8):
+        totals = {r.key: r.n for r in log.read(before).groupBy("key").agg(F.sum("n").alias("n")).collect()}
+        assert totals == {k: n for k, n in ((0, (before + 1) // 2), (1, before // 2), (9, sum(range(before)))) if n or k == 9 and before}
+    assert [os.path.basename(p) for p in log._parts()] == ["batches=0-3", "batches=4-5", "batches=6-6"]
+
+
+def test_incremental_similar_users_equal_batch(spark, sf001, batch_inputs, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    _, movies, clean = batch_inputs
+    out, _ = _run_in_two_steps(spark, sf001, similar.start_similar_users, n_files=5, min_items=15)
+    _same(jobs.read_published(spark, out, "similar"), LshSearch(clean, 15).top())
+    report = {r.batch: r for r in similar.read_report(spark, out).collect()}
+    assert sorted(report) == list(range(5)) and all(r.new_sets <= r.changed_users for r in report.values())
+
+
+def test_only_pairs_with_a_changed_user_are_scored(spark, tmp_path):
+    # Made-up accounts: 1 to 3 and 11 hold nearly the same movies, 4 and 5 are copies.
+    index = similar.SimilarityIndex(spark, str(tmp_path), min_items=3, bands=16, rows=1)
+    sets = {1: range(10), 2: range(1, 11), 3: range(2, 12), 4: range(50, 60), 5: range(50, 60)}
+
+    def rate(batch_id, users):
+        rows = [(u, m, 4.0) for u, movies in users.items() for m in movies]
+        frame = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+        index.update(frame.withColumn("rated_at", F.lit("2020-01-01").cast("timestamp")), batch_id)
+        return [(r.user1, r.user2, r.similarity) for r in index.top().collect()]
+
+    assert rate(0, sets) == [(4, 5, 1.0), (1, 2, 9 / 11), (2, 3, 9 / 11), (1, 3, 8 / 12)]
+    # A repeated rating changes nothing; then user 2 gets user 1's set and one movie more.
+    assert rate(1, {1: [0, 1]})[0] == (4, 5, 1.0)
+    assert rate(2, {2: [0], 5: [99]}) == [(1, 2, 10 / 11), (4, 5, 10 / 11), (2, 3, 9 / 12), (1, 3, 8 / 12)]
+    report = [(r.changed_users, r.new_sets, r.scored_pairs) for r in index.report.read().orderBy("batch").collect()]
+    assert report == [(5, 4, 3), (0, 0, 0), (2, 2, 3)]
+    keys = {r.class_id for r in index.sets.read_batch(2).collect()}
+    assert all({r.c1, r.c2} & keys for r in index.pairs.read_batch(2).collect())
+
+
 def test_stream_activity_within_bounds(spark, sf001, batch_inputs):
     raw, movies, _ = batch_inputs
     out, checkpoint = _run_in_two_steps(spark, sf001, jobs.start_rating_activity)
