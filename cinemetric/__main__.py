@@ -88,6 +88,18 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--rank", type=int, default=20)
     s.add_argument("--reg", type=float, default=0.2)
 
+    s = sub.add_parser("recommend-by-tags", help="unrated movies with tags like those of the movies a user liked")
+    s.add_argument("--splits", required=True)
+    s.add_argument("--data-dir", required=True, help="folder with movies.parquet and tags.parquet")
+    s.add_argument("--out", required=True)
+    s.add_argument("--k", type=int, default=100)
+
+    s = sub.add_parser("segments", help="groups of users with similar genre taste")
+    s.add_argument("--clean", required=True)
+    s.add_argument("--data-dir", required=True, help="folder with movies.parquet")
+    s.add_argument("--out", required=True)
+    s.add_argument("--k", type=int, default=10, help="number of segments")
+
     s = sub.add_parser("movies", help="parse the catalogue")
     s.add_argument("--data-dir", required=True)
     s.add_argument("--out", required=True)
@@ -158,6 +170,12 @@ def run(args) -> dict:
     if args.job == "recommend":
         from cinemetric.plans.factorization import als_exclude_seen_job
         return als_exclude_seen_job(spark, args.splits, args.out, args.k, args.rank, args.reg)
+    if args.job == "recommend-by-tags":
+        from cinemetric.plans.taste import tag_recommendations_job
+        return tag_recommendations_job(spark, args.splits, args.data_dir, args.out, args.k)
+    if args.job == "segments":
+        from cinemetric.plans.taste import taste_segments_job
+        return taste_segments_job(spark, args.clean, args.data_dir, args.out, args.k)
     if args.job == "movies":
         from cinemetric.plans.catalog import ingest_movies_job
         return {"path": ingest_movies_job(spark, args.data_dir, args.out)}
