@@ -23,6 +23,8 @@ NUM_HASHES = 128
 BANDS = 8
 ROWS_PER_BAND = 16
 SEED = 2504
+#: Hash functions whose minima one aggregate computes.
+GROUPED = 16
 
 
 def hash_family(num_hashes: int = NUM_HASHES, seed: int = SEED) -> list[tuple[int, int]]:
@@ -61,6 +63,28 @@ def signature_aggregates(family: list[tuple[int, int]], movie_id: str = "movie_i
     return [F.min(hash_value(x, a, b)).alias(f"h{i}") for i, (a, b) in enumerate(family)]
 
 
+def signatures(rated: DataFrame, num_hashes: int = NUM_HASHES, seed: int = SEED) -> DataFrame:
+    """``user_id, n_movies, signature`` from one row per user and movie.
+
+    A hash aggregate of all functions at once is too wide for generated code. So
+    each row is repeated once for every 16 functions, which have their coefficients in
+    arrays, and the minima of one user's groups are put together at the end. Heavy users'
+    rows are reduced in every task before the shuffle.
+    """
+    family = hash_family(num_hashes, seed)
+    groups = [family[i:i + GROUPED] for i in range(0, num_hashes, GROUPED)]
+    groups[-1] = groups[-1] + [(0, 0)] * (GROUPED - len(groups[-1]))
+    a, b = (F.array(*[F.array(*[F.lit(pair[side]).cast("bigint") for pair in group]) for group in groups]) for side in (0, 1))
+    rows = rated.select(
+        "user_id", F.pmod("movie_id", F.lit(PRIME)).alias("x"), F.explode(F.lit(list(range(len(groups))))).alias("part")
+    ).select("user_id", "x", "part", F.get(a, "part").alias("a"), F.get(b, "part").alias("b"))
+    minima = rows.groupBy("user_id", "part").agg(F.count(F.lit(1)).alias("n_movies"), *[
+        F.min(F.pmod(F.col("x") * F.get("a", F.lit(i)) + F.get("b", F.lit(i)), F.lit(PRIME))).alias(f"h{i}") for i in range(GROUPED)])
+    parts = F.array_sort(F.collect_list(F.struct("part", signature_array(GROUPED).alias("minima"))))
+    return minima.groupBy("user_id").agg(F.max("n_movies").alias("n_movies"), parts.alias("parts")).select(
+        "user_id", "n_movies", F.slice(F.flatten("parts.minima"), 1, num_hashes).alias("signature"))
+
+
 def signature_array(num_hashes: int) -> Column:
     """Pack the per-function minima ``h0..h{n-1}`` into one array column."""
     return F.array(*[F.col(f"h{i}") for i in range(num_hashes)])

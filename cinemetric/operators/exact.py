@@ -21,10 +21,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetric.functions import minhash
 from cinemetric.operators import similarity as sim
+from cinemetric.session import cut_lineage
 
 #: A similarity read back as a double names its fraction uniquely up to this union size.
 _MAX_UNION = 1 << 26
@@ -100,6 +102,65 @@ def bucket_top_pairs(members: DataFrame, classes: DataFrame, entries: DataFrame,
     return _top(members, sim.class_jaccard(pairs.withColumn("n_bands", F.lit(None).cast("int")), classes), k)
 
 
+def counted_top_pairs(rated: DataFrame, min_items: int, bands: int, rows: int, seed: int, k: int) -> DataFrame:
+    """The ``k`` most similar pairs among those that share a bucket, for sets too large to gather.
+
+    ``rated`` is as in ``common_raters``. Pairs next to each other by size give a lower
+    bound; after that, only pairs whose sizes allow it are counted. Equal sets are known by
+    their size and two sums of hashes over their elements.
+    """
+    signatures = minhash.signatures(rated, bands * rows, seed).where(F.col("n_movies") >= min_items)
+    x = F.col("movie_id")
+    keys = rated.groupBy("user_id").agg(F.bit_xor(F.xxhash64(x)).alias("xor"), F.sum(F.xxhash64(x, F.lit(1)).cast("decimal(20,0)")).alias("sum"))
+    profiles = cut_lineage(signatures.join(keys, "user_id").select(
+        "user_id", "n_movies", "signature", F.lit(None).cast("array<bigint>").alias("movies"),
+        F.concat_ws(":", "n_movies", "xor", "sum").alias("set_key")))
+    classes, members = (cut_lineage(frame) for frame in sim.set_classes(profiles))
+    entries = cut_lineage(sim.band_entries(classes, "class_id", bands, rows))
+    sized = entries.join(classes.select("class_id", "n_movies"), "class_id")
+    following = F.lead("class_id").over(Window.partitionBy("band", "bucket").orderBy("n_movies", "class_id"))
+    next_ones = sized.select("class_id", following.alias("other")).where("other is not null").select(
+        F.least("class_id", "other").alias("c1"), F.greatest("class_id", "other").alias("c2")).distinct()
+    bound = kth_similarity(_top(members, sim.common_raters(next_ones, rated, classes), k), k) or Fraction(0)
+    left, right = (sized.withColumnsRenamed({"class_id": f"c{i}", "n_movies": f"n{i}"}) for i in (1, 2))
+    pairs = left.join(right, ["band", "bucket"]).where(F.col("c1") < F.col("c2")).where(
+        F.least("n1", "n2") * bound.denominator >= F.greatest("n1", "n2") * bound.numerator).select("c1", "c2").distinct()
+    return _top(members, sim.common_raters(cut_lineage(pairs), rated, classes), k)
+
+
+def nearest_pairs(classes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Scored class pairs that hold every class's most similar ones among those in its buckets.
+
+    Each class has a lower bound of its own: its best neighbour by size in a bucket. A
+    closer class shares one of its rarest movies, so that only these are looked up.
+    """
+    first = cut_lineage(neighbour_pairs(classes, entries))
+    both = first.select(F.explode(F.array("c1", "c2")).alias("class_id"), "similarity")
+    # A little below the bound, so that rounding never hides an equal partner.
+    bounds = both.groupBy("class_id").agg((F.max("similarity") - 1e-9).alias("bound"))
+    movies = classes.select("class_id", "n_movies", F.explode("movies").alias("movie_id"))
+    freq = movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("uses"))
+    order = Window.partitionBy("class_id").orderBy("uses", "movie_id")
+    ranked = cut_lineage(movies.join(bounds, "class_id").join(freq, "movie_id").withColumn("place", F.row_number().over(order)).drop("uses"))
+
+    def reach(size: str, bound: str) -> Column:
+        """The number of rarest movies of which a pair at the bound shares one."""
+        return F.col(size) - F.ceil(F.col(size) * F.greatest(F.col(bound), F.lit(0.0))) + 1
+
+    loosest = entries.join(bounds, "class_id").groupBy("band", "bucket").agg(F.min("bound").alias("least"))
+    searching = entries.join(ranked.where(F.col("place") <= reach("n_movies", "bound")), "class_id").withColumnsRenamed(
+        {"class_id": "a", "n_movies": "a_size", "place": "a_place"})
+    found = entries.join(loosest, ["band", "bucket"]).join(ranked.drop("bound"), "class_id").where(
+        F.col("place") <= reach("n_movies", "least")).drop("least").withColumnsRenamed(
+        {"class_id": "b", "n_movies": "b_size", "place": "b_place"})
+    pairs = searching.join(found, ["band", "bucket", "movie_id"]).where(
+        (F.col("a") != F.col("b")) & (F.col("b_place") <= reach("b_size", "bound"))
+        & (F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * F.col("bound"))
+    ).select(F.least("a", "b").alias("c1"), F.greatest("a", "b").alias("c2")).distinct()
+    more = pairs.join(first.select("c1", "c2"), ["c1", "c2"], "left_anti").withColumn("n_bands", F.lit(None).cast("int"))
+    return first.unionByName(sim.class_jaccard(more, classes))
+
+
 def zero_pairs(members: DataFrame, positive: DataFrame, k: int) -> DataFrame:
     """The first ``k`` pairs without a common movie, in (user1, user2) order.
 

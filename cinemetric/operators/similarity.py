@@ -2,10 +2,9 @@
 
 Pipeline (all DataFrame operations, no Python in the hot path):
 
-1. ``user_profiles``: one aggregation over clean ratings gives each user's
-   movie count, 128 MinHash minima and sorted movie set. The minima are
-   plain ``min`` aggregates, combined map-side, so a heavy account never has
-   its rows gathered in one task just to be hashed.
+1. ``user_profiles``: each user's movie count, 128 MinHash minima and sorted
+   movie set. The minima are plain ``min`` aggregates, combined map-side, so a
+   heavy account never has its rows gathered in one task just to be hashed.
 2. ``set_classes``: users with identical movie sets are collapsed into one
    class. Identical sets have identical signatures and fall into the same
    bucket in every band, so a group of copied accounts would otherwise
@@ -56,16 +55,9 @@ def minhash_signatures(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
                        seed: int = minhash.SEED) -> DataFrame:
     """``user_id, signature`` for every user with at least ``min_items`` movies.
 
-    One aggregation computes the count and the minima together, then the
-    threshold is applied: no join back to an active-user list is needed.
+    The count comes with the minima: no join back to an active-user list is needed.
     """
-    family = minhash.hash_family(num_hashes, seed)
-    per_user = clean.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_movies"), *minhash.signature_aggregates(family)
-    )
-    return per_user.where(F.col("n_movies") >= min_items).select(
-        "user_id", minhash.signature_array(num_hashes).alias("signature")
-    )
+    return minhash.signatures(clean, num_hashes, seed).where(F.col("n_movies") >= min_items).select("user_id", "signature")
 
 
 def user_profiles(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
@@ -73,20 +65,11 @@ def user_profiles(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
                   seed: int = minhash.SEED) -> DataFrame:
     """Active users with ``movies`` (sorted set), ``n_movies``, ``signature``
     and ``set_key`` (SHA-256 of the sorted set, equal exactly for equal sets)."""
-    family = minhash.hash_family(num_hashes, seed)
-    per_user = clean.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_movies"),
-        F.collect_set("movie_id").alias("_movies"),
-        *minhash.signature_aggregates(family),
-    )
-    active = per_user.where(F.col("n_movies") >= min_items)
-    movies = F.sort_array(F.col("_movies"))
-    return active.select(
-        "user_id",
-        movies.alias("movies"),
-        F.col("n_movies").cast("bigint").alias("n_movies"),
-        minhash.signature_array(num_hashes).alias("signature"),
-    ).withColumn("set_key", F.sha2(F.array_join(F.col("movies").cast("array<string>"), ","), 256))
+    signatures = minhash.signatures(clean, num_hashes, seed).where(F.col("n_movies") >= min_items)
+    sets = clean.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
+    return signatures.join(sets, "user_id").select(
+        "user_id", "movies", "n_movies", "signature",
+        F.sha2(F.array_join(F.col("movies").cast("array<string>"), ","), 256).alias("set_key"))
 
 
 def band_entries(signatures: DataFrame, key: str = "user_id", bands: int = minhash.BANDS,
@@ -272,6 +255,27 @@ def lsh_buckets(members: DataFrame, classes: DataFrame, bands: int = minhash.BAN
     )
 
 
+def _pairs_across(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The number of user pairs of different classes that share a bucket, by inclusion and exclusion."""
+    # A bucket with one class holds no pair of classes, so most classes drop out here.
+    shared = (
+        entries.join(buckets.where(F.col("n_classes") > 1).select("band", "bucket"), ["band", "bucket"], "left_semi")
+        .groupBy("class_id", "n_members")
+        .agg(F.sort_array(F.collect_list(F.concat_ws(":", "band", "bucket"))).alias("keys"))
+    )
+    chosen = F.filter("keys", lambda _, i: F.getbit(F.col("combination"), i) == 1)
+    agreeing = (
+        shared.withColumn("combination", F.explode(F.expr("sequence(1, shiftleft(1, size(keys)) - 1)")))
+        .select("n_members", chosen.alias("chosen"))
+        .groupBy(F.sha1(F.array_join("chosen", ",")).alias("key"), (F.size("chosen") % 2).alias("odd"))
+        .agg(F.expr("(sum(n_members) * sum(n_members) - sum(n_members * n_members)) div 2").alias("pairs"))
+    )
+    return agreeing.agg(
+        F.coalesce(F.sum(F.when(F.col("odd") == 1, F.col("pairs")).otherwise(-F.col("pairs"))), F.lit(0))
+        .cast("bigint").alias("across")
+    )
+
+
 def lsh_stats(classes: DataFrame, bands: int = minhash.BANDS, rows: int = minhash.ROWS_PER_BAND) -> DataFrame:
     """Active users, raw candidate count (a pair counts once per shared band) and
     distinct candidate count, without listing any pair.
@@ -279,10 +283,9 @@ def lsh_stats(classes: DataFrame, bands: int = minhash.BANDS, rows: int = minhas
     Pairs that share at least one bucket are counted by inclusion and exclusion: for
     each combination of bands, the pairs that agree on all of them are added for an odd
     number of bands and subtracted for an even one. The number of combinations
-    doubles with each band, so at most 16 bands are accepted.
+    doubles with each band, so from 17 bands on the pairs of different sets are listed
+    and counted instead.
     """
-    if bands > 16:
-        raise ValueError(f"candidates can be counted for at most 16 bands, not {bands}")
     entries = band_entries(classes, "class_id", bands, rows).join(
         classes.select("class_id", "n_members"), "class_id"
     )
@@ -295,23 +298,10 @@ def lsh_stats(classes: DataFrame, bands: int = minhash.BANDS, rows: int = minhas
         F.coalesce(F.sum("n_members"), F.lit(0)).cast("bigint").alias("n_users"),
         F.coalesce(F.sum(F.expr("n_members * (n_members - 1) div 2")), F.lit(0)).cast("bigint").alias("inside"),
     )
-    # A bucket with one class holds no pair of classes, so most classes drop out here.
-    shared = (
-        entries.join(buckets.where(F.col("n_classes") > 1).select("band", "bucket"), ["band", "bucket"], "left_semi")
-        .groupBy("class_id", "n_members")
-        .agg(F.sort_array(F.collect_list(F.concat_ws(":", "band", "bucket"))).alias("keys"))
-    )
-    chosen = F.filter("keys", lambda _, i: F.getbit(F.col("combination"), i) == 1)
-    agreeing = (
-        shared.withColumn("combination", F.explode(F.expr("sequence(1, shiftleft(1, size(keys)) - 1)")))
-        .select("n_members", chosen.alias("chosen"))
-        .groupBy(F.sha1(F.array_join("chosen", ",")).alias("key"), (F.size("chosen") % 2).alias("odd"))
-        .agg(F.expr("(sum(n_members) * sum(n_members) - sum(n_members * n_members)) div 2").alias("pairs"))
-    )
-    across = agreeing.agg(
-        F.coalesce(F.sum(F.when(F.col("odd") == 1, F.col("pairs")).otherwise(-F.col("pairs"))), F.lit(0))
-        .cast("bigint").alias("across")
-    )
+    across = _pairs_across(entries, buckets) if bands <= 16 else class_candidates(classes, bands, rows).join(
+        classes.select(F.col("class_id").alias("c1"), F.col("n_members").alias("n1")), "c1").join(
+        classes.select(F.col("class_id").alias("c2"), F.col("n_members").alias("n2")), "c2").agg(
+        F.coalesce(F.sum(F.col("n1") * F.col("n2")), F.lit(0)).cast("bigint").alias("across"))
     # Three one-row aggregates side by side: joined on a constant key.
     one = F.lit(1).alias("_one")
     return (
@@ -323,6 +313,20 @@ def lsh_stats(classes: DataFrame, bands: int = minhash.BANDS, rows: int = minhas
     )
 
 
+def common_raters(pairs: DataFrame, rated: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``c1, c2, similarity``: Jaccard of pairs of sets, counted by joining their elements.
+
+    ``rated`` has a row per set (``user_id``) and element (``movie_id``), ``sizes`` the
+    number of elements (``class_id, n_movies``). No set is ever gathered in one row.
+    """
+    first = pairs.select("c1", "c2").join(rated.withColumnRenamed("user_id", "c1"), "c1")
+    common = first.join(rated.withColumnRenamed("user_id", "c2"), ["c2", "movie_id"]).groupBy("c1", "c2").agg(
+        F.count(F.lit(1)).alias("n_common"))
+    sized = common.join(sizes.select(F.col("class_id").alias("c1"), F.col("n_movies").alias("n1")), "c1").join(
+        sizes.select(F.col("class_id").alias("c2"), F.col("n_movies").alias("n2")), "c2")
+    return sized.select("c1", "c2", (F.col("n_common") / (F.col("n1") + F.col("n2") - F.col("n_common"))).alias("similarity"))
+
+
 def nearest_neighbours(members: DataFrame, scored_classes: DataFrame) -> DataFrame:
     """For each user in at least one candidate pair, its most similar partner
     (ties to the smaller id).

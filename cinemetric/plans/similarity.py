@@ -114,19 +114,21 @@ def similar_movies(spark: SparkSession, data_dir: str, min_raters: int = sim.DEF
     ``min_raters`` raters take part. Audiences overlap far less than the
     histories of copied accounts, so the 128 hashes are cut into 32 bands
     of 4 (pairs from a Jaccard of about 0.4 on become likely candidates).
+    A popular movie's raters are never gathered: common raters are counted by joins.
     Useful for "people who rated this also rated" lists and for spotting
     re-listed titles.
     """
     clean = clean_ratings(spark, data_dir)
-    swapped = clean.select(F.col("movie_id").alias("user_id"), F.col("user_id").alias("movie_id"))
-    top = LshSearch(swapped, min_raters, bands, rows).top(k)
+    swapped = cut_lineage(clean.select(F.col("movie_id").alias("user_id"), F.col("user_id").alias("movie_id")))
+    top = exact.counted_top_pairs(swapped, min_raters, bands, rows, minhash.SEED, k)
     return top.select(F.col("user1").alias("movie1"), F.col("user2").alias("movie2"), "similarity")
 
 
 def nearest_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate user's most similar partner."""
     search = LshSearch(clean_ratings(spark, data_dir))
-    return sim.nearest_neighbours(search.members, search.scored_classes)
+    entries = cut_lineage(sim.band_entries(search.classes, "class_id", search.bands, search.rows))
+    return sim.nearest_neighbours(search.members, exact.nearest_pairs(search.classes, entries))
 
 
 def exact_similar_users(spark: SparkSession, data_dir: str, min_items: int = sim.DEFAULT_MIN_ITEMS,

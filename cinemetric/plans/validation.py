@@ -12,6 +12,10 @@ from cinemetric.session import cut_lineage
 from cinemetric.sources import read_clean_table, read_pairs_csv
 
 
+#: Longest list of pairs that is broadcast.
+BROADCAST_PAIRS = 100_000
+
+
 def _similar_pairs(spark: SparkSession, data_dir: str, clean: DataFrame) -> DataFrame:
     return cut_lineage(LshSearch(clean).top())
 
@@ -48,14 +52,16 @@ def compare_cohorts(similar: DataFrame, clean: DataFrame, n: int = cor.DEFAULT_S
     """``cohort, avg_corr, n_pairs`` for the similar pairs and random pairs.
 
     Both cohorts go through one co-rating join and one correlation
-    aggregate, keyed by cohort. The control pairs are drawn from all users.
+    aggregate, keyed by cohort. The control pairs are drawn from all users. Only a
+    short list of pairs is sent to every task; a longer one is joined by shuffling.
     """
+    short = similar.limit(BROADCAST_PAIRS + 1).count() + n // 2 <= BROADCAST_PAIRS
     control = cor.random_pairs(cor.sample_users(clean, n, seed), n // 2)
     tagged = similar.select(F.lit("similar").alias("cohort"), "user1", "user2").unionByName(
         control.select(F.lit("random").alias("cohort"), "user1", "user2")
     )
     corr = cut_lineage(
-        cor.pair_correlation(cor.co_ratings(tagged, clean, bounded=True, keys=("cohort",)), keys=("cohort",))
+        cor.pair_correlation(cor.co_ratings(tagged, clean, bounded=short, keys=("cohort",)), keys=("cohort",))
     )
     rows = [
         corr.where(F.col("cohort") == c).agg(F.avg("corr").alias("avg_corr"), F.count(F.lit(1)).alias("n_pairs"))

@@ -222,3 +222,31 @@ def test_layouts_agree_with_the_search(spark, sf001):
     assert default.n_candidates_raw == similarity.lsh_stats(spark, sf001).first().n_candidates_raw
     assert default.n_found == similarity.lsh_recall(spark, sf001).first().n_found
     assert all(rows[32, seed].n_found >= rows[8, seed].n_found for seed in (minhash.SEED, 1))
+
+
+def test_pairs_of_many_bands_are_counted(spark):
+    # Made-up sets: four near copies, one of them twice, and one set apart.
+    sets = {u: [*range(u, 40), *range(100, 100 + u)] for u in range(4)} | {4: range(40), 5: range(500, 540)}
+    search = similarity.LshSearch(_clean_from_sets(spark, sets), bands=32, rows=2)
+    stats = sim.lsh_stats(search.classes, search.bands, search.rows).first()
+    assert stats.n_candidates == search.candidate_pairs().count() == 10
+
+
+def test_nearest_pairs_hold_the_best_partner_of_everyone(spark):
+    rng = random.Random(11)
+    base = rng.sample(range(400), 60)
+    sets = {u: sorted({*rng.sample(base, rng.randint(40, 60)), *rng.sample(range(400), rng.randint(0, 25))}) for u in range(90)}
+    search = similarity.LshSearch(_clean_from_sets(spark, sets), bands=32, rows=2)
+    entries = sim.band_entries(search.classes, "class_id", search.bands, search.rows)
+    everything = {tuple(r) for r in sim.nearest_neighbours(search.members, search.scored_classes).collect()}
+    found = exact.nearest_pairs(search.classes, entries)
+    assert {tuple(r) for r in sim.nearest_neighbours(search.members, found).collect()} == everything and len(everything) > 80
+    assert found.count() < search.class_pairs.count()
+
+
+def test_no_array_of_raters_in_the_movie_search(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exact, "_top", lambda members, scored, k, top=exact._top: plans.append(
+        scored._jdf.queryExecution().toString()) or top(members, scored, k))
+    similarity.similar_movies(spark, sf001)
+    assert len(plans) == 2 and not any("collect_set" in plan for plan in plans)
