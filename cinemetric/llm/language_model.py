@@ -8,8 +8,10 @@ are the last word, the word before it (a skip feature) and a hash of both; the
 feature of the second is the last word.
 
 Each training pass turns all texts into counts of fixed size, so every gradient
-step runs on Spark over the counts instead of the texts. Beside it, a smoothed
-unigram model of the whole vocabulary gives a base score.
+step runs on Spark over the counts instead of the texts. Tasks share these by last word
+and own the weights of their words; only the skip feature's few weights are added up
+over all of them. Beside it, a smoothed unigram model of the whole vocabulary gives a
+base score.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ SYMBOLS, GROUPS, CLASSES = 1024, 64, 32
 #: Buckets for the hash of the last word and the class of the one before.
 PAIRS = 8192
 STEPS = 12
+#: Parts of the symbols, by last word, that tasks train side by side.
+PARTS = 8
+_PART = SYMBOLS // PARTS
 #: Most words whose counts every task gets; the others are joined.
 FREQUENT = 1 << 18
 _TOP = SYMBOLS - GROUPS
@@ -144,7 +149,7 @@ def _train(train: DataFrame, counts: DataFrame) -> Model:
     contexts = _tally(train, model, lambda a, b, c: (b * CLASSES + classes[a]) * CLASSES + classes[c],
                       SYMBOLS * CLASSES * CLASSES).reshape(SYMBOLS, CLASSES, CLASSES)
     model.class_log = _fit_classes(train.sparkSession, contexts)
-    model.symbol_log = _fit_symbols(follows, classes)
+    model.symbol_log = _fit_symbols(train.sparkSession, follows, classes)
     return model
 
 
@@ -200,8 +205,9 @@ def _cluster(follows: np.ndarray) -> np.ndarray:
 
 
 def _pair_buckets() -> np.ndarray:
-    """The hashed feature of each (last symbol, class of the one before)."""
-    return (mix(np.arange(SYMBOLS * CLASSES, dtype=np.uint64)) % np.uint64(PAIRS)).astype(np.int64).reshape(SYMBOLS, CLASSES)
+    """The hashed feature of each (last symbol, class of the one before); each part has buckets of its own."""
+    own = mix(np.arange(SYMBOLS * CLASSES, dtype=np.uint64)) % np.uint64(PAIRS // PARTS)
+    return own.astype(np.int64).reshape(SYMBOLS, CLASSES) + np.arange(SYMBOLS)[:, None] // _PART * (PAIRS // PARTS)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -209,53 +215,74 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
 
 
+def _in_parts(spark: SparkSession, counts: np.ndarray) -> DataFrame:
+    """Counts by last symbol, a row per part."""
+    rows = [(k, counts[k * _PART:(k + 1) * _PART].astype(np.int64).tobytes()) for k in range(PARTS)]
+    return cut_lineage(spark.createDataFrame(rows, "part int, counts binary").repartition(PARTS, "part"))
+
+
+def _moved(weight: np.ndarray, seen: np.ndarray, expected: np.ndarray, rate: float, calm: float) -> np.ndarray:
+    """One gradient step: observed minus expected counts, scaled by each weight's curvature."""
+    return weight + rate * (seen - expected) / (seen + expected + calm)
+
+
 def _fit_classes(spark: SparkSession, contexts: np.ndarray) -> np.ndarray:
-    """Gradient steps for the class factor; tasks share the contexts by last symbol."""
-    pairs = _pair_buckets()
+    """Gradient steps for the class factor."""
+    pairs, buckets = _pair_buckets(), PAIRS // PARTS
     total = contexts.sum(axis=(0, 1)) + 1.0
-    last, skip = np.zeros((SYMBOLS, CLASSES)), np.zeros((CLASSES, CLASSES))
-    both, bias = np.zeros((PAIRS, CLASSES)), np.log(total / total.sum())
+    last, skip = np.zeros((SYMBOLS, CLASSES), np.float32), np.zeros((CLASSES, CLASSES))
+    both, bias = np.zeros((PAIRS, CLASSES), np.float32), np.log(total / total.sum())
 
     def logits(part: slice) -> np.ndarray:
         return bias + last[part, None, :] + skip[None, :, :] + both[pairs[part]]
 
-    observed = [contexts.sum(axis=1), contexts.sum(axis=0), np.zeros((PAIRS, CLASSES))]
-    np.add.at(observed[2], pairs, contexts)
-    data = cut_lineage(spark.createDataFrame(
-        [(k, contexts[k:k + SYMBOLS // 8].tobytes()) for k in range(0, SYMBOLS, SYMBOLS // 8)], "start int, counts binary"
-    ).repartition(8, "start"))
+    data = _in_parts(spark, contexts)
     for _ in range(STEPS):
-        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start, counts in zip(batch.column("start").to_pylist(), batch.column("counts").to_pylist()):
-                    part = slice(start, start + SYMBOLS // 8)
-                    seen = np.frombuffer(counts, dtype=np.int64).reshape(-1, CLASSES, CLASSES).sum(axis=2, keepdims=True)
-                    expected = np.exp(_log_softmax(logits(part))) * seen
-                    hashed = np.zeros((PAIRS, CLASSES))
-                    np.add.at(hashed, pairs[part], expected)
-                    yield pa.record_batch([pa.array([start], pa.int32()), pa.array([expected.sum(axis=1).tobytes()]),
-                                           pa.array([expected.sum(axis=0).tobytes()]), pa.array([hashed.tobytes()])],
-                                          names=["start", "last", "skip", "both"])
-
-        expected = [np.zeros_like(last), np.zeros_like(skip), np.zeros_like(both)]
-        for row in data.mapInArrow(expect, "start int, last binary, skip binary, both binary").collect():
-            expected[0][row.start:row.start + SYMBOLS // 8] = np.frombuffer(row["last"]).reshape(-1, CLASSES)
-            expected[1] += np.frombuffer(row["skip"]).reshape(CLASSES, CLASSES)
-            expected[2] += np.frombuffer(row["both"]).reshape(PAIRS, CLASSES)
-        # The gradient is observed minus expected counts; each weight's step is scaled by its curvature.
-        last, skip, both = (
-            weight + (seen - hoped) / (seen + hoped + 10) * 2 / 3
-            for weight, seen, hoped in zip((last, skip, both), observed, expected))
-    return _log_softmax(logits(slice(None))) / np.log(10)
-
-
-def _fit_symbols(follows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The factor within a class: one weight per pair of symbols has a closed form."""
+                for k, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                    part, own = slice(k * _PART, (k + 1) * _PART), slice(k * buckets, (k + 1) * buckets)
+                    seen = np.frombuffer(counts, dtype=np.int64).reshape(-1, CLASSES, CLASSES)
+                    expected = np.exp(_log_softmax(logits(part))) * seen.sum(axis=2, keepdims=True)
+                    hashed = np.zeros((2, buckets, CLASSES))
+                    np.add.at(hashed[0], pairs[part] - own.start, seen)
+                    np.add.at(hashed[1], pairs[part] - own.start, expected)
+                    results = [_moved(last[part], seen.sum(axis=1), expected.sum(axis=1), 2 / 3, 10).astype(np.float32),
+                               _moved(both[own], *hashed, 2 / 3, 10).astype(np.float32), expected.sum(axis=0)]
+                    yield pa.record_batch([pa.array([k], pa.int32()), *(pa.array([x.tobytes()]) for x in results)],
+                                          names=["part", "last", "both", "skip"])
+
+        rows = data.mapInArrow(step, "part int, last binary, both binary, skip binary").collect()
+        rows.sort(key=lambda r: r.part)
+        last, both = (np.frombuffer(b"".join(r[c] for r in rows), np.float32).reshape(-1, CLASSES) for c in ("last", "both"))
+        skip = _moved(skip, contexts.sum(axis=0), sum(np.frombuffer(r["skip"]).reshape(CLASSES, CLASSES) for r in rows), 2 / 3, 10)
+    return (_log_softmax(logits(slice(None))) / np.log(10)).astype(np.float32)
+
+
+def _fit_symbols(spark: SparkSession, follows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Gradient steps for the factor within a class; every weight belongs to one part.
+
+    The prior is 20 further words in each class, spread like all words.
+    """
     smooth = 20.0
-    share = follows.sum(axis=0) + 0.5
     in_class = np.equal(classes[:, None], np.arange(CLASSES)).astype(float)
+    share = follows.sum(axis=0) + 0.5
     share = share / (share @ in_class)[classes]
-    return np.log10((follows + smooth * share) / ((follows @ in_class)[:, classes] + smooth))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                seen = np.frombuffer(counts, dtype=np.int64).reshape(-1, SYMBOLS) + smooth * share
+                total = (seen @ in_class)[:, classes]
+                weight = np.log(share) + np.zeros_like(seen)
+                for _ in range(2 * STEPS):
+                    odds = np.exp(weight)
+                    weight = _moved(weight, seen, total * odds / (odds @ in_class)[:, classes], 2, 0)
+                log = (weight - np.log((np.exp(weight) @ in_class)[:, classes])) / np.log(10)
+                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([log.astype(np.float32).tobytes()])], names=["part", "log"])
+
+    rows = sorted(_in_parts(spark, follows).mapInArrow(train, "part int, log binary").collect(), key=lambda r: r.part)
+    return np.frombuffer(b"".join(r.log for r in rows), np.float32).reshape(SYMBOLS, SYMBOLS)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
@@ -272,7 +299,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
             at = np.minimum(np.searchsorted(model.words, hashes), max(0, len(model.words) - 1))
             known = model.words[at] == hashes if len(model.words) else np.zeros(len(hashes), dtype=bool)
             seen = np.where(known, count_log[at] if len(model.words) else 0.0, 0.0)
-            score = model.class_log[one, model.classes[two], model.classes[symbols]] + model.symbol_log[one, symbols]
+            score = model.class_log[one, model.classes[two], model.classes[symbols]].astype(np.float64)
+            score += model.symbol_log[one, symbols]
             score += np.where(symbols >= _TOP, seen - group_log[endings], 0.0)
             rare = np.flatnonzero(~known)
             edges = np.searchsorted(rare, starts).astype(np.int32)
