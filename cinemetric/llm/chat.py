@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 #: What may follow "<" or "[" in the control strings of common chat templates.
-_CONTROL = r"(?=\||/?s>|/?INST\]|<?/?SYS>)"
+_CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 
 
 def escape(text: Column) -> Column:
