@@ -100,6 +100,11 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True)
     s.add_argument("--k", type=int, default=10, help="number of segments")
 
+    s = sub.add_parser("fair-ratings", help="user and movie effects behind the ratings, tested on val and test")
+    s.add_argument("--splits", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--damping", type=float, default=10.0)
+
     s = sub.add_parser("movies", help="parse the catalogue")
     s.add_argument("--data-dir", required=True)
     s.add_argument("--out", required=True)
@@ -176,6 +181,9 @@ def run(args) -> dict:
     if args.job == "segments":
         from cinemetric.plans.taste import taste_segments_job
         return taste_segments_job(spark, args.clean, args.data_dir, args.out, args.k)
+    if args.job == "fair-ratings":
+        from cinemetric.plans.effects import fair_movie_ratings_job
+        return fair_movie_ratings_job(spark, args.splits, args.out, args.damping)
     if args.job == "movies":
         from cinemetric.plans.catalog import ingest_movies_job
         return {"path": ingest_movies_job(spark, args.data_dir, args.out)}
