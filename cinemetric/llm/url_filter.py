@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from cinemetric.llm.line_dedup import fold_ascii
 
-_TOKEN = "[a-z0-9]+"
+#: Letters, digits and all non-ASCII characters; capital A-Z are folded before.
+_TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 
 
 @dataclass(frozen=True)
 class Rule:
     """``pattern`` is a regular expression on host and path, ``tokens`` are whole
-    tokens of every match, and of the matching rules the highest ``rank`` decides."""
+    tokens of every match (without any, it is tried on every URL), and of the matching rules the highest ``rank`` decides."""
 
     name: str
     pattern: str
@@ -36,7 +38,7 @@ def site_rule(rule: str, verdict: str) -> Rule:
     """A rule such as ``example.org/en/``: the host with all its subdomains, and
     every path that starts like the rule's. Longer rules decide over shorter ones."""
     host, slash, path = rule.partition("/")
-    whole = re.findall(_TOKEN, host) + re.findall(_TOKEN + "(?=[^A-Za-z0-9])", path.lower())
+    whole = re.findall(_TOKEN, host) + re.findall(_TOKEN + r"(?=[\x00-\x2F\x3A-\x60\x7B-\x7F])", path.translate(_CAPITALS))
     return Rule(rule, r"^(?:[^/]*\.)?" + re.escape(host + slash + path), tuple(whole), verdict, 1000 + len(rule))
 
 
@@ -60,13 +62,14 @@ WORDS = tuple(map(word_rule, (
 
 def _rules(spark: SparkSession, rules: tuple[Rule, ...]) -> DataFrame:
     rows = [F.struct(
-        F.lit(r.name).alias("name"), F.lit(r.pattern).alias("pattern"), F.array(*map(F.lit, r.tokens)).alias("tokens"),
+        F.lit(r.name).alias("name"), F.lit(r.pattern).alias("pattern"), F.array(*map(F.lit, r.tokens or ("",))).alias("tokens"),
         F.lit(r.verdict).alias("verdict"), F.lit(r.rank).alias("rank"), F.lit(r.listed).alias("listed")) for r in rules]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def _tokens(target: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(fold_ascii(target), F.lit(f"({_TOKEN})")))
+    """The tokens of a URL, and an empty one for rules that have none."""
+    return F.array_union(F.array(F.lit("")), F.regexp_extract_all(fold_ascii(target), F.lit(f"({_TOKEN})")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITES + WORDS) -> DataFrame:
@@ -76,8 +79,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITES + WORDS) -> Dat
     with A-Z in lower case; the path reaches up to ``?`` or ``#``. Both are empty
     for a null URL or one without ``://``. ``rule`` names the site rule that
     decided, else it is null; ``matched`` names any rule that did. A URL that no
-    rule matches is allowed. Repeated pages keep one row each. Other columns are
-    not returned.
+    rule matches is allowed. Repeated pages keep one row each, and an empty table gives
+    an empty result. Other columns are not returned.
     """
     start = F.instr("url", "://")
     rest = F.when(start > 0, F.substring(F.col("url"), start + 3, F.char_length("url"))).otherwise("")
@@ -87,7 +90,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITES + WORDS) -> Dat
         fold_ascii(F.regexp_extract(rest, "^[^/?#]*", 0)).alias("host"),
         F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1).alias("path"),
     )
-    tokens = urls.withColumn("token", F.explode_outer(_tokens(F.concat("host", "path"))))
+    tokens = urls.withColumn("token", F.explode(_tokens(F.concat("host", "path"))))
     candidates = F.broadcast(_index(tokens, _rules(pages.sparkSession, rules)))
     best = F.max(F.when(
         F.rlike(F.concat("host", "path"), F.col("pattern")),
