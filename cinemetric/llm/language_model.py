@@ -2,21 +2,26 @@
 
 The model predicts each word from the two words before it. The most frequent words
 are symbols of their own; all others are hashed by their last letters into a few
-symbols, and told apart by their counts. The softmax has two factors: first the
-class of the next symbol, then the symbol within its class. Features of the first
-are the last word, the word before it (a skip feature) and a hash of both; the
+symbols. The softmax has three factors: first the class of the next symbol, then the
+symbol within its class, then, for the hashed words, the word itself. Features of the
+first are the last word, the word before it (a skip feature) and a hash of both; the
 feature of the second is the last word.
 
+Features of the third are a word's count and every pair of words that training texts
+repeat. Their number grows with the texts, so these weights stay in a Spark table: the
+most frequent ones go to all tasks, the others are joined to the texts that need them.
+
 Each training pass turns all texts into counts of fixed size, so every gradient
 step runs on Spark over the counts instead of the texts. Tasks share these by last word
 and own the weights of their words; only the skip feature's few weights are added up
-over all of them. Beside it, a smoothed unigram model of the whole vocabulary gives a
+over all of them. A pair's weight depends on the counts of its own context alone, so
+tasks train it where its row lies. Beside it, a smoothed unigram model of the whole vocabulary gives a
 base score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,8 +41,10 @@ STEPS = 12
 #: Parts of the symbols, by last word, that tasks train side by side.
 PARTS = 8
 _PART = SYMBOLS // PARTS
-#: Most words whose counts every task gets; the others are joined.
+#: Most words whose counts every task gets, and most pairs and contexts; the others are joined.
 FREQUENT = 1 << 18
+#: Further words in each context, spread like all words: the prior of the pair weights.
+PRIOR = 5.0
 _TOP = SYMBOLS - GROUPS
 #: The hash that stands for the end of a text, also as the context of the first word.
 END = np.uint64(0x0123456789ABCDEF)
@@ -45,7 +52,7 @@ END = np.uint64(0x0123456789ABCDEF)
 
 @dataclass
 class Model:
-    """Counts of frequent words, the symbols, and the log10 probabilities of both factors."""
+    """Counts of frequent words, the symbols, the log10 probabilities of their factors, and frequent pairs' weights."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -57,6 +64,8 @@ class Model:
     classes: np.ndarray = field(default_factory=lambda: np.arange(SYMBOLS) % CLASSES)
     class_log: np.ndarray = field(default_factory=lambda: np.zeros((SYMBOLS, CLASSES, CLASSES)))
     symbol_log: np.ndarray = field(default_factory=lambda: np.zeros((SYMBOLS, SYMBOLS)))
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    pair_log: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -70,20 +79,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", _held_out().alias("held_out"))
     train = docs.where("not held_out").select("text")
-    counts = cut_lineage(train.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word").agg(
-        F.max("ending").alias("ending"), F.sum("n").alias("n")))
+    counts = cut_lineage(train.mapInArrow(
+        lambda batches: _count(batches, ("word", "ending"), lambda words: _tokens(words)[:2]), "word long, ending long, n long",
+    ).groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")))
     model = _train(train, counts)
+    weights = cut_lineage(_pair_weights(train, counts, model))
+    model.pairs, model.pair_log = _sorted(_most_frequent(weights).select("key", "weight"))
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
     scored = cut_lineage(numbered.mapInArrow(
         lambda batches: _score(batches, model),
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, rare array<long>"))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
-        F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("extra"))
-    extra = F.coalesce("extra", F.lit(0.0))
+    count_log, none = F.log10(F.col("n") + 1), F.lit(0.0)
+    table = counts.select(F.col("word").alias("key"), F.lit(1).alias("known"), count_log.alias("base_part"), count_log.alias("part")).union(
+        weights.select("key", F.lit(0), none, "weight"))
+    rare = scored.select("row", F.explode("rare").alias("key")).join(table, "key").groupBy("row").agg(
+        *[F.sum(name).alias(name) for name in ("known", "base_part", "part")])
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + extra).alias("base_score"), (F.col("model") + extra).alias("score"))
+        (F.col("base") + F.coalesce("base_part", none)).alias("base_score"),
+        (F.col("model") + F.coalesce("part", none)).alias("score"))
 
 
 def _held_out() -> Column:
@@ -103,38 +118,49 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, endings, starts
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _count(batches: Iterator[pa.RecordBatch], names: tuple[str, ...],
+           keys: Callable[[Words], tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Count equal keys, a few million at a time; what ``keys`` gives beside a key depends on it alone."""
+    held: list[tuple[np.ndarray, ...]] = []
 
     def flush() -> pa.RecordBatch:
-        hashes, endings = (np.concatenate(x) for x in zip(*held))
-        word, at, n = np.unique(hashes, return_index=True, return_counts=True)
+        first, *others = (np.concatenate(x) for x in zip(*held, strict=True))
+        key, at, n = np.unique(first, return_index=True, return_counts=True)
         held.clear()
-        return pa.record_batch([pa.array(word.view(np.int64)), pa.array(endings[at].astype(np.int32)),
-                                pa.array(n.astype(np.int64))], names=["word", "ending", "n"])
+        return pa.record_batch([pa.array(x.view(np.int64)) for x in (key, *(x[at] for x in others), n)], names=[*names, "n"])
 
     for whole in batches:
         for batch in slices(whole):
-            held.append(_tokens(split_words(batch.column("text"), fold=True))[:2])
-            if sum(len(x) for x, _ in held) > 2_000_000:
+            held.append(keys(split_words(batch.column("text"), fold=True)))
+            if sum(len(x[0]) for x in held) > 2_000_000:
                 yield flush()
     if held:
         yield flush()
 
 
+def _most_frequent(table: DataFrame) -> DataFrame:
+    """The rows of the highest ``n``, at most ``FREQUENT`` of them."""
+    scale = F.floor(F.log2("n") * 8).cast("int")
+    scales = table.groupBy(scale.alias("scale")).count().orderBy("scale").collect()
+    least, rows = 0, sum(row["count"] for row in scales)
+    for row in scales:
+        if rows <= FREQUENT:
+            break
+        least, rows = row.scale + 1, rows - row["count"]
+    return table.where(scale >= least)
+
+
+def _sorted(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in order, and the value of each."""
+    keys, values = (column.to_numpy() for column in table.toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return keys.view(np.uint64)[order], values[order]
+
+
 def _train(train: DataFrame, counts: DataFrame) -> Model:
     """Fit the model; only arrays of fixed size reach the driver."""
     totals = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    scale = F.floor(F.log2("n") * 8).cast("int")
-    least, words = 0, totals.words
-    for row in counts.groupBy(scale.alias("scale")).count().orderBy("scale").collect():
-        if words <= FREQUENT:
-            break
-        least, words = row.scale + 1, words - row["count"]
-    frequent = counts.where(scale >= least).select("word", "n").toArrow()
-    word, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(word)
-    word, n = word[order], n[order]
+    word, n = _sorted(_most_frequent(counts).select("word", "n"))
     top = word[np.lexsort((word, -n))[:_TOP]]
     top = np.union1d(top[:_TOP - 1] if END not in top else top, [END])
     model = Model(word, n, totals.tokens or 0, totals.words, top, np.arange(len(top)))
@@ -285,8 +311,61 @@ def _fit_symbols(spark: SparkSession, follows: np.ndarray, classes: np.ndarray)
     return np.frombuffer(b"".join(r.log for r in rows), np.float32).reshape(SYMBOLS, SYMBOLS)
 
 
+def _pair_keys(hashes: np.ndarray, endings: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the hash of it and the word before, and that of its group and the word before."""
+    before = np.roll(hashes, 1)
+    before[starts[:-1]] = END
+    before = mix(before)
+    return mix(before + hashes), mix(before ^ (endings.astype(np.uint64) + np.uint64(1)))
+
+
+def _pair_weights(train: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
+    """``key, n, weight`` of each repeated pair that ends in a hashed word, and of each context of such words.
+
+    A context is the word before and the group of the next one. Its weight is the share
+    left to the prior, to which pairs seen once are given too; a pair's weight comes on top.
+    """
+    top = Model(np.zeros(0), np.zeros(0), 0, 0, model.top, model.top_symbol)
+
+    def keys(words: Words) -> tuple[np.ndarray, ...]:
+        hashes, endings, starts = _tokens(words)
+        hashed = _symbols(top, hashes, endings) >= _TOP
+        pair, context = _pair_keys(hashes, endings, starts)
+        return pair[hashed], context[hashed], hashes[hashed]
+
+    pairs = cut_lineage(train.mapInArrow(
+        lambda batches: _count(batches, ("key", "context", "word"), keys), "key long, context long, word long, n long",
+    ).groupBy("key").agg(F.max("context").alias("context"), F.max("word").alias("word"), F.sum("n").alias("n")))
+    once = F.sum(F.when(F.col("n") == 1, 1).otherwise(0))
+    contexts = pairs.groupBy("context").agg(F.sum("n").alias("total"), (once + PRIOR).alias("left")).where("total > 1")
+    share = (F.col("uses") + 1) / F.element_at(F.array(*[F.lit(float(x)) for x in model.group_size]), F.col("ending").cast("int") + 1)
+    repeated = pairs.where("n > 1").join(counts.select("word", "ending", F.col("n").alias("uses")), "word").join(contexts, "context")
+    return repeated.select("key", "n", (F.col("left") * share).alias("prior")).mapInArrow(_fit_pairs, "key long, n long, weight double").union(
+        contexts.select("context", "total", F.log10(F.col("left") / (F.col("total") + PRIOR))))
+
+
+def _fit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gradient steps for the weights of pairs, which no other weight of their context changes."""
+    for batch in batches:
+        prior = batch.column("prior").to_numpy()
+        seen = batch.column("n").to_numpy() + prior
+        weight = np.zeros(len(seen))
+        for _ in range(2 * STEPS):
+            weight = _moved(weight, seen, prior * np.exp(weight), 2, 0)
+        yield pa.record_batch([batch.column("key"), batch.column("n"), pa.array(weight / np.log(10))], names=["key", "n", "weight"])
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the sorted keys, and their values (others: 0)."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return known, np.where(known, values[at], 0.0)
+
+
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Sum both scores of each text; words without a known count are listed as rare."""
+    """Sum both scores of each text; words, pairs and contexts that are not at hand are listed as rare."""
     whole_count = np.log10(model.tokens + model.vocabulary + 1)
     group_log = np.log10(model.group_size)
     count_log = np.log10(model.counts + 1)
@@ -296,19 +375,26 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
             hashes, endings, starts = _tokens(split_words(batch.column("text"), fold=True))
             symbols = _symbols(model, hashes, endings)
             one, two = _contexts(symbols, starts, end)
-            at = np.minimum(np.searchsorted(model.words, hashes), max(0, len(model.words) - 1))
-            known = model.words[at] == hashes if len(model.words) else np.zeros(len(hashes), dtype=bool)
-            seen = np.where(known, count_log[at] if len(model.words) else 0.0, 0.0)
+            known, seen = _look_up(model.words, count_log, hashes)
+            hashed = np.flatnonzero(symbols >= _TOP)
+            place, key = [np.flatnonzero(~known)], [hashes[~known]]
+            in_group = seen[hashed] - group_log[endings[hashed]]
+            for keys in _pair_keys(hashes, endings, starts):
+                at_hand, weight = _look_up(model.pairs, model.pair_log, keys[hashed])
+                in_group += weight
+                place.append(hashed[~at_hand])
+                key.append(keys[hashed[~at_hand]])
             score = model.class_log[one, model.classes[two], model.classes[symbols]].astype(np.float64)
             score += model.symbol_log[one, symbols]
-            score += np.where(symbols >= _TOP, seen - group_log[endings], 0.0)
-            rare = np.flatnonzero(~known)
-            edges = np.searchsorted(rare, starts).astype(np.int32)
+            score[hashed] += in_group
+            place, rare = np.concatenate(place), np.concatenate(key)
+            order = np.argsort(place, kind="stable")
+            edges = np.searchsorted(place[order], starts).astype(np.int32)
             yield pa.record_batch([
                 batch.column("row"), batch.column("doc_id"), batch.column("held_out"),
                 pa.array(np.diff(starts)), pa.array(np.add.reduceat(known, starts[:-1]).astype(np.int64)),
                 pa.array(np.add.reduceat(seen - whole_count, starts[:-1])), pa.array(np.add.reduceat(score, starts[:-1])),
-                pa.ListArray.from_arrays(pa.array(edges), pa.array(hashes[rare].view(np.int64)))],
+                pa.ListArray.from_arrays(pa.array(edges), pa.array(rare[order].view(np.int64)))],
                 names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"])
 
 
