@@ -41,21 +41,31 @@ _CREATIVE = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 #: How notices lead to the name of a licence.
-_LEADS = ("under", "under the", "under a", "under the terms of", "under the terms of the")
+_LEADS = ("under", "under the", "under a", "under the terms of", "under the terms of the", "under either", "under either the",
+          "under either of", "under either of the", "under the terms of either the")
 #: Wordings of licences whose short name may mean something else.
 _SHORT = {name: tuple(f"{verb} under {name}" for verb in ("licensed", "released", "distributed", "available"))
           for name in ("MIT", "ISC")}
+#: First lines of licence texts.
+_HEADINGS = {
+    "MIT": ("The MIT License (MIT)",),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004",),
+    "GPL-2.0-only": ("GNU General Public License Version 2, June 1991",),
+    "GPL-3.0-only": ("GNU General Public License Version 3, 29 June 2007",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",),
+}
 
 
 def _gnu_names() -> dict[str, tuple[str, ...]]:
     names: dict[str, tuple[str, ...]] = {}
     later = ("or later", "or any later version", "or (at your option) any later version")
     by = "as published by the Free Software Foundation"
+    unversioned: set[str] = set()
     for family, name, short, versions in _GNU:
         for version in versions:
             full = version if "." in version else f"{version}.0"
             numbers = dict.fromkeys((version, full))
-            forms = [f"{long}{link}{number}" for number in numbers for long in (name, short, f"GNU {short}")
+            forms = [f"{long}{link}{number}" for number in numbers for long in (name, short, f"GNU {short}", f"{name} ({short})")
                      for link in (" ", " v", " version ", "v")]
             forms += [f"{name} {text}" for number in numbers for text in (
                 f"version {number} {by}", f"{by}, version {number}", f"{by}, version {number} of the License")]
@@ -63,6 +73,11 @@ def _gnu_names() -> dict[str, tuple[str, ...]]:
             names[f"{family}-{full}-or-later"] = (*(f"{form}+" for form in forms if form[-1].isdigit()), *(
                 f"{form} {end}" for end in later
                 for form in (*forms, *(f"{name} {by}, either version {number} of the License" for number in numbers))))
+        # Without a version, any that was ever published may be chosen.
+        first = versions[0] if "." in versions[0] else f"{versions[0]}.0"
+        short_names = () if short in unversioned else (f"GNU {short}", short)
+        names[f"{family}-{first}-or-later"] += (name, f"{name} ({short})", *short_names)
+        unversioned.add(short)
     return names
 
 
@@ -76,7 +91,9 @@ def _creative_names() -> dict[str, tuple[str, ...]]:
 _ALL_NAMES = _NAMES | _gnu_names() | _creative_names()
 _NOTICES = {
     f"{license} notice": "\n".join([
-        *(f"SPDX-License-Identifier: {x}" for x in (license, license.replace("-or-later", "+").removesuffix("-only"))),
+        *(f"{lead}: {x}" for lead in ("SPDX-License-Identifier", "License")
+          for x in (license, license.replace("-or-later", "+").removesuffix("-only"))),
+        *_HEADINGS.get(license, ()),
         *_SHORT.get(license, ()), *(f"{lead} {name}" for lead in _LEADS for name in names)])
     for license, names in _ALL_NAMES.items()
 }

@@ -26,6 +26,9 @@ _SIGNS = (r"(?i)licen[cs]e|permi(?:t|ssion)|redistribut|public\W+domain|under\W+
           r"\b(?:[AL]?GPL|MPL|EPL|BSD|Apache|CC|WTFPL|Creative)")
 #: Words that turn the notice after them into its opposite, also with a verb between ("not licensed under").
 _DENIALS = {"not", "never"}
+#: Words between the licences of a choice, and how many words may open a notice.
+_LINKS = {"or", "and", "the", "a", "at", "your", "option"}
+_OPENING_WORDS = 8
 
 
 def find_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
@@ -35,7 +38,8 @@ def find_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
     ``licenses`` names each licence once, in the order of the rules; ``sentences``
     are the identifiers found, in the order of the text. Case, punctuation and line
     breaks do not count. Where several known sentences begin at a word, the longest
-    counts. Documents without a licence, and null texts, have no row. Repeated rows
+    counts. In a choice such as "under A or B", B counts as if it had the opening of A.
+    Documents without a licence, and null texts, have no row. Repeated rows
     have one each.
 
     ``sentences`` gives known sentences by identifier, one wording a line, and
@@ -50,8 +54,8 @@ def find_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
 
 
 def _words(text: str) -> list[str]:
-    """Words in lower case; a plus behind a version number is one too."""
-    return re.findall(r"[a-z0-9]+|(?<=[0-9])\+", text.lower().replace("licence", "license"))
+    """Words in lower case; a plus behind a version number and a colon behind "license" are words too."""
+    return re.findall(r"[a-z0-9]+|(?<=[0-9])\+|(?<=license):", text.lower().replace("licence", "license"))
 
 
 @dataclass
@@ -72,22 +76,52 @@ class _Tree:
                 tree.ends[node] = name
         return tree
 
+    def longest(self, words: list[str], at: int, node: int | None = 0) -> tuple[int, str | None]:
+        """The longest known sentence that goes on from a node with the words at ``at``: its end and identifier."""
+        end, found = at, None
+        while at < len(words) and (node := self.after.get((node, words[at]))) is not None:
+            at += 1
+            if node in self.ends:
+                end, found = at, self.ends[node]
+        return end, found
+
     def recognise(self, words: list[str]) -> list[str]:
         """Identifiers of the known sentences, in the order of the text."""
         names = []
         at = 0
         while at < len(words):
-            node, upto, found, end = self.after.get((0, words[at])), at + 1, None, at + 1
-            while node is not None:
-                if node in self.ends:
-                    found, end = self.ends[node], upto
-                node = self.after.get((node, words[upto])) if upto < len(words) else None
-                upto += 1
+            end, found = self.longest(words, at)
             if found and _DENIALS.isdisjoint(words[max(0, at - 2):at]):
                 names.append(found)
-            at = end
+                opening = self.openings(words[at:end])
+                while (other := self.alternative(words, end, opening))[1]:
+                    end = other[0]
+                    names.append(other[1])
+            at = max(end, at + 1)
         return names
 
+    def openings(self, sentence: list[str]) -> list[int]:
+        """Nodes that the first words of a notice lead to, also without some of them."""
+        nodes = []
+        for start in range(min(len(sentence), _OPENING_WORDS)):
+            node: int | None = 0
+            for word in sentence[start:_OPENING_WORDS]:
+                node = self.after.get((node, word))
+                if node is None:
+                    break
+                nodes.append(node)
+        return nodes
+
+    def alternative(self, words: list[str], at: int, openings: list[int]) -> tuple[int, str | None]:
+        """The sentence that follows another one and a link such as "or", with the same opening."""
+        start = at
+        while start < len(words) and words[start] in _LINKS:
+            start += 1
+        if start == at:
+            return at, None
+        return max((self.longest(words, start, node) for node in openings), key=lambda x: (x[1] is not None, x[0]),
+                   default=(at, None))
+
 
 def _licensed(batches: Iterator[pa.RecordBatch], tree: _Tree,
               rules: Sequence[tuple[str, Sequence[str]]]) -> Iterator[pa.RecordBatch]:
