@@ -6,8 +6,9 @@ language, rule and candidate cutoff whether the share of good documents that it
 rejects is below the permitted risk. The cutoffs of a rule are tested from the loosest
 to the tightest up to the first failure, which needs no correction for their number;
 that of rules and languages is corrected for (Bonferroni). So with the stated
-confidence all chosen cutoffs keep the promise at once. A language with too few labels to prove anything gets no cutoff, and its
-documents are kept.
+confidence all chosen cutoffs keep the promise at once. The test needs independent
+labels, so copies of a text count once. A language with too few labels to prove anything
+gets no cutoff, and its documents are kept.
 """
 
 from __future__ import annotations
@@ -40,15 +41,17 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id, stratum`` and the word counts of each whole text.
+    """``doc_id, stratum, text_key`` and the word counts of each whole text.
 
     ``word_chars`` are characters in words, ``n_symbols`` any of ``#*$%&|<>``,
     ``n_dup_lines`` lines with a word that repeat an earlier line, and
     ``n_repeat_words`` words in runs of three that occur more than once. A null
-    text has none of them. The stratum is the language; null is a stratum too.
+    text has none of them. The stratum is the language; null is a stratum too. Equal
+    texts have equal keys.
     """
-    schema = "doc_id long, stratum string, " + ", ".join(f"{name} long" for name in _MEASURES)
-    return docs.select(F.col("doc_id").cast("long"), _stratum(docs).alias("stratum"), "text").mapInArrow(_measured, schema)
+    schema = "doc_id long, stratum string, text_key long, " + ", ".join(f"{name} long" for name in _MEASURES)
+    return docs.select(F.col("doc_id").cast("long"), _stratum(docs).alias("stratum"), F.xxhash64("text").alias("text_key"),
+                       "text").mapInArrow(_measured, schema)
 
 
 def _stratum(docs: DataFrame) -> Column:
@@ -59,8 +62,8 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole):
             counts = [pa.array(x.astype(np.int64)) for x in _counts(batch.column("text"))]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("stratum"), *counts],
-                                  names=["doc_id", "stratum", *_MEASURES])
+            names = ["doc_id", "stratum", "text_key"]
+            yield pa.record_batch([*(batch.column(name) for name in names), *counts], names=[*names, *_MEASURES])
 
 
 def _counts(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -148,7 +151,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     """The chosen cutoff of each (stratum, rule), in steps of that rule.
 
     ``labels`` has ``doc_id, quality``: 1 for a good document, 0 for a bad one.
-    All labelled documents count. Of the safe cutoffs, the one that best tells bad
+    All labelled texts count, each once in its language, and as bad if any copy is. Of the safe cutoffs, the one that best tells bad
     from good is taken; a rule that rejects few bad documents gets none. Only a
     histogram reaches the driver: languages times rules times at most 51 cells.
     """
@@ -156,7 +159,9 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     cells = F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"), cell.alias("cell")) for name, cell in _cells().items()]))
     histogram: dict[tuple[str, str], np.ndarray] = {}
-    counted = measured.where(~_base_failed()).join(known, "doc_id").select("stratum", "quality", cells.alias("c"))
+    texts = measured.where(~_base_failed()).join(known, "doc_id").groupBy("stratum", "text_key", *_MEASURES).agg(
+        F.min("quality").alias("quality"))
+    counted = texts.select("stratum", "quality", cells.alias("c"))
     for row in counted.groupBy("stratum", "quality", "c.rule", "c.cell").count().collect():
         counts = histogram.setdefault((row.stratum, row.rule), np.zeros((2, _CELLS + 1), dtype=np.int64))
         counts[row.quality, row.cell] += row["count"]
@@ -188,7 +193,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measured = cut_lineage(measure(docs))
     cutoffs = fit_cutoffs(measured, labels)
-    return measured.withColumn("base_failed", _base_failed()).withColumn("kept", _kept(cutoffs))
+    return measured.drop("text_key").withColumn("base_failed", _base_failed()).withColumn("kept", _kept(cutoffs))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
