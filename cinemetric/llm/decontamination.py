@@ -22,8 +22,8 @@ from cinemetric.llm.words import slices, split_words, windows
 from cinemetric.session import cut_lineage
 
 SEED_WORDS = 2
-#: Items of fewer words are not looked for.
-LEAST_WORDS = 5
+#: Items of fewer words are found only where all their words follow each other.
+SHORT_WORDS = 5
 #: Alignment score that counts as a leak, in percent of a verbatim copy's. A copy
 #: with four of five words in place reaches it.
 MIN_SCORE = 70
@@ -41,9 +41,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE
     ``score`` is in percent of a verbatim copy's; case and punctuation do not count.
     Documents without a leak have no row, and several copies of an item in a
     document, or repeated documents, have one. Null texts hold nothing. An item of
-    fewer than five words is never found, since it says too little to be
-    recognised, and neither is a text that has no two neighbouring words of it, which
-    only scores up to 60 allow. Rows without ``doc_id`` or ``item_id`` are left out.
+    two to four words says too little to be known by a part and is found only verbatim. An
+    item of one word is never found, and neither is a text that has no two neighbouring words
+    of an item, which only scores up to 60 allow. Rows without ``doc_id`` or ``item_id`` are left out.
     """
     items = cut_lineage(benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
                         .distinct().mapInArrow(_items, "item_id long, words array<long>, seeds array<long>"))
@@ -113,7 +113,7 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, seeds = windows(words, SEED_WORDS)
         yield pa.record_batch([batch.column("item_id"), _lists(words.owner, words.hashes, batch.num_rows),
                                _lists(owner, seeds, batch.num_rows)], names=["item_id", "words", "seeds"]
-                              ).filter(pa.array(words.counts >= LEAST_WORDS))
+                              ).filter(pa.array(words.counts >= SEED_WORDS))
 
 
 def _leaks(batches: Iterator[pa.RecordBatch], items: Items, min_score: int) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,7 @@ def _leaks(batches: Iterator[pa.RecordBatch], items: Items, min_score: int) -> I
             scores = np.array([
                 align(items.words[items.first[i]:items.first[i + 1]], words.hashes[a:b])
                 for i, a, b in zip(item, begin, end, strict=True)], dtype=np.int32)
-            leak = scores >= min_score
+            leak = scores >= np.where(np.diff(items.first)[item] < SHORT_WORDS, 100, min_score)
             yield pa.record_batch([batch.column("doc_id").take(pa.array(text[leak])), pa.array(items.ids[item[leak]]),
                                    pa.array(scores[leak])], names=["doc_id", "item_id", "score"])
 
