@@ -26,9 +26,6 @@ from cinemetric.llm.quality import keep_good
 from cinemetric.session import scratch_path
 
 
-_KEY = "_document_key"
-
-
 def _key() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -39,8 +36,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` with their key, except those whose key is listed."""
-    return docs.withColumn(_KEY, _key()).join(keys, _KEY, "left_anti")
+    """``key`` and ``document`` of the rows whose key is not listed as a ``doc_id``.
+
+    Inside ``document``, columns of any name are safe from those used here.
+    """
+    rows = docs.select(_key().alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    return rows.join(keys.select(F.col("doc_id").alias("key")), "key", "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,23 +51,24 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
-    cleaned = drop_common_lines(docs)
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    cleaned = drop_common_lines(docs.select("doc_id", "text", others.alias("others")))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        changed["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*[changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, and one of each repeated row."""
-    copies = near_duplicates(_keyed(docs)).where("component_id <> doc_id").select(F.col("doc_id").alias(_KEY))
-    first = _without(docs, copies).dropDuplicates([_KEY, "doc_id"])
-    return first.select(*docs.columns)
+    copies = near_duplicates(_keyed(docs)).where("component_id <> doc_id")
+    return _without(docs, copies).dropDuplicates(["key"]).select("document.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, leaks.select(F.col("doc_id").alias(_KEY))).select(*docs.columns)
+    return _without(docs, leaks).select("document.*")
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
