@@ -118,7 +118,7 @@ def test_quality_counts(docs, texts):
 
 def test_cutoffs_keep_good_documents(spark):
     good, junk = " ".join(f"word{i}" for i in range(80)), " ".join(f"w{i}###" for i in range(80))
-    rows = [(i, good if i % 4 else junk, "en") for i in range(8000)]
+    rows = [(i, f"{good if i % 4 else junk} id{i}", "en") for i in range(8000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(6000)], "doc_id long, quality int")
     kept = {r.doc_id for r in quality.judge(docs, labels).where("kept").collect()}
@@ -130,6 +130,19 @@ def test_cutoffs_keep_good_documents(spark):
     assert quality.judge(docs, few).where("kept").count() == 8000
 
 
+def test_copies_prove_no_cutoff(spark):
+    good, junk = " ".join(f"word{i}" for i in range(80)), " ".join(f"w{i}###" for i in range(80))
+    texts = [f"{good if i % 4 else junk} id{i}" for i in range(1600)]
+
+    def cutoffs(count, copies):
+        rows = [(i + 10_000 * copy, texts[i], int(i % 4 > 0)) for i in range(count) for copy in range(copies)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+        return quality.fit_cutoffs(quality.measure(docs), docs.select("doc_id", "quality"))
+
+    assert cutoffs(40, 30) == cutoffs(40, 1) == {}
+    assert cutoffs(1600, 3) == cutoffs(1600, 1) != {}
+
+
 def test_exact_bound_of_false_rejections():
     direct = sum(math.comb(500, k) * 0.02**k * 0.98 ** (500 - k) for k in range(3))
     assert quality._surely_below(2, 500, 0.02, direct * 1.001)
@@ -188,6 +201,13 @@ def test_leaks_are_found_in_edited_copies(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def test_short_items_are_found_verbatim(spark):
+    benchmark = spark.createDataFrame([(1, "Name four rivers!"), (2, "two words"), (3, "one"), (4, "a b a b")], "item_id long, text string")
+    rows = [(1, "please name four rivers now"), (2, "name four big rivers"), (3, "Two, words"), (4, "one"), (5, "a b a"), (6, "x a b a b")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.score) for r in found.collect()} == {(1, 1, 100), (3, 2, 100), (6, 4, 100)}
+
+
 def test_many_edited_copies_do_not_hide_each_other(spark):
     item = [f"word{i}" for i in range(30)]
     edited = " ".join("changed" if i in (4, 14, 24) else w for i, w in enumerate(item))
@@ -267,7 +287,14 @@ def test_usual_and_given_licences(spark):
              "# SPDX-License-Identifier: AGPL-3.0-only": ["AGPL-3.0-only"], "Released under GPLv2+": ["GPL-2.0-or-later"],
              "It is not licensed under the ISC License.": None,
              "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": ["MPL-2.0"],
-             "This is free and unencumbered software released into the public domain.": ["Unlicense"]}
+             "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+             "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+             "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["MIT", "Apache-2.0"],
+             "Use it under the MIT License, or the ISC License, or GPLv3.": ["MIT", "ISC", "GPL-3.0-only"],
+             "The MIT License (MIT)\n\nCopyright": ["MIT"], "License: MIT": ["MIT"], "A driver's license. MIT students": None,
+             "Apache License\n  Version 2.0, January 2004": ["Apache-2.0"],
+             "It comes under the GNU General Public License.": ["GPL-1.0-or-later"],
+             "It comes under the GNU General Public License (GPL) version 3.": ["GPL-3.0-only"]}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()}
     assert [found.get(i) for i in range(len(texts))] == list(texts.values())
@@ -316,6 +343,22 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert result.join(docs, "doc_id", "left_anti").isEmpty()
 
 
+def test_pipeline_stages_keep_other_columns(spark, tmp_path):
+    import corpus_pipeline
+
+    item = " ".join(f"item{i}" for i in range(60))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [("a", 7, i, f"shared line\n{' '.join(f'{i}word{k}' for k in range(60))}", "b", "c", 5) for i in range(12)]
+    docs = spark.createDataFrame(rows, "_document_key string, n_lines int, doc_id long, text string, key string, document string, n_dropped int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.count() == 12
+        assert kept.select("_document_key", "n_lines", "key", "document", "n_dropped").distinct().collect() == [("a", 7, "b", "c", 5)]
+    texts = {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, docs, str(tmp_path)).collect()}
+    assert texts == {r[2]: r[3].removeprefix("shared line\n") for r in rows}
+
+
 def test_pipeline_stages_tell_texts_of_one_id_apart(spark, tmp_path):
     import corpus_pipeline
 
