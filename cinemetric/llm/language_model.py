@@ -10,6 +10,8 @@ feature of the second is the last word.
 Features of the third are a word's count and every pair of words that training texts
 repeat. Their number grows with the texts, so these weights stay in a Spark table: the
 most frequent ones go to all tasks, the others are joined to the texts that need them.
+A bitmap of fixed size tells most pairs without a weight before the join. Pairs are hashed
+to 31 bits for the first word and 32 for the second; words that share a hash share weights.
 
 Each training pass turns all texts into counts of fixed size, so every gradient
 step runs on Spark over the counts instead of the texts. Tasks share these by last word
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.llm.tallies import BLOCKS, add_up, pack
 from cinemetric.llm.words import Words, mix, slices, split_words
-from cinemetric.session import cut_lineage
+from cinemetric.session import cut_lineage, scratch_path, shared_dir
 
 #: Symbols are 960 frequent words and 64 groups of others, in 32 classes.
 SYMBOLS, GROUPS, CLASSES = 1024, 64, 32
@@ -43,6 +45,8 @@ PARTS = 8
 _PART = SYMBOLS // PARTS
 #: Most words whose counts every task gets, and most pairs and contexts; the others are joined.
 FREQUENT = 1 << 18
+#: Bits of the bitmap of all pairs and contexts with a weight, as a power of two.
+BITMAP = 26
 #: Further words in each context, spread like all words: the prior of the pair weights.
 PRIOR = 5.0
 _TOP = SYMBOLS - GROUPS
@@ -66,6 +70,7 @@ class Model:
     symbol_log: np.ndarray = field(default_factory=lambda: np.zeros((SYMBOLS, SYMBOLS)))
     pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     pair_log: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    weighted: np.ndarray = field(default_factory=lambda: np.zeros(1 << BITMAP - 6, np.uint64))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -79,14 +84,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", _held_out().alias("held_out"))
     train = docs.where("not held_out").select("text")
-    counts = cut_lineage(train.mapInArrow(
+    counts = _stored(train.mapInArrow(
         lambda batches: _count(batches, ("word", "ending"), lambda words: _tokens(words)[:2]), "word long, ending long, n long",
     ).groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")))
     model = _train(train, counts)
-    weights = cut_lineage(_pair_weights(train, counts, model))
+    weights = _stored(_pair_weights(train, counts, model))
     model.pairs, model.pair_log = _sorted(_most_frequent(weights).select("key", "weight"))
+    bits = weights.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, bit & 63))").alias("bits")).toArrow()
+    model.weighted[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    scored = cut_lineage(numbered.mapInArrow(
+    scored = _stored(numbered.mapInArrow(
         lambda batches: _score(batches, model),
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, rare array<long>"))
     count_log, none = F.log10(F.col("n") + 1), F.lit(0.0)
@@ -101,6 +108,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
         (F.col("model") + F.coalesce("part", none)).alias("score"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write rows once to the shared folder, if there is one, and read them from there."""
+    spark = df.sparkSession
+    if not shared_dir(spark):
+        return df
+    path = scratch_path(spark, "language-model")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
 
@@ -125,9 +142,13 @@ def _count(batches: Iterator[pa.RecordBatch], names: tuple[str, ...],
 
     def flush() -> pa.RecordBatch:
         first, *others = (np.concatenate(x) for x in zip(*held, strict=True))
-        key, at, n = np.unique(first, return_index=True, return_counts=True)
         held.clear()
-        return pa.record_batch([pa.array(x.view(np.int64)) for x in (key, *(x[at] for x in others), n)], names=[*names, "n"])
+        if others:
+            key, at, n = np.unique(first, return_index=True, return_counts=True)
+            others = [x[at] for x in others]
+        else:
+            key, n = np.unique(first, return_counts=True)
+        return pa.record_batch([pa.array(x.view(np.int64)) for x in (key, *others, n)], names=[*names, "n"])
 
     for whole in batches:
         for batch in slices(whole):
@@ -312,47 +333,56 @@ def _fit_symbols(spark: SparkSession, follows: np.ndarray, classes: np.ndarray)
 
 
 def _pair_keys(hashes: np.ndarray, endings: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the hash of it and the word before, and that of its group and the word before."""
+    """For each token, the key of it and the word before, and that of its group and the word before."""
     before = np.roll(hashes, 1)
     before[starts[:-1]] = END
-    before = mix(before)
-    return mix(before + hashes), mix(before ^ (endings.astype(np.uint64) + np.uint64(1)))
+    before >>= np.uint64(33)
+    group = endings.astype(np.uint64)
+    return before << np.uint64(32) | hashes >> np.uint64(38) << np.uint64(6) | group, ~(before << np.uint64(6) | group)
 
 
 def _pair_weights(train: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
-    """``key, n, weight`` of each repeated pair that ends in a hashed word, and of each context of such words.
+    """``key, n, weight, bit`` of each repeated pair that ends in a hashed word, and of each repeated context of such words.
 
     A context is the word before and the group of the next one. Its weight is the share
     left to the prior, to which pairs seen once are given too; a pair's weight comes on top.
     """
     top = Model(np.zeros(0), np.zeros(0), 0, 0, model.top, model.top_symbol)
 
-    def keys(words: Words) -> tuple[np.ndarray, ...]:
+    def keys(words: Words) -> tuple[np.ndarray]:
         hashes, endings, starts = _tokens(words)
         hashed = _symbols(top, hashes, endings) >= _TOP
-        pair, context = _pair_keys(hashes, endings, starts)
-        return pair[hashed], context[hashed], hashes[hashed]
-
-    pairs = cut_lineage(train.mapInArrow(
-        lambda batches: _count(batches, ("key", "context", "word"), keys), "key long, context long, word long, n long",
-    ).groupBy("key").agg(F.max("context").alias("context"), F.max("word").alias("word"), F.sum("n").alias("n")))
-    once = F.sum(F.when(F.col("n") == 1, 1).otherwise(0))
-    contexts = pairs.groupBy("context").agg(F.sum("n").alias("total"), (once + PRIOR).alias("left")).where("total > 1")
-    share = (F.col("uses") + 1) / F.element_at(F.array(*[F.lit(float(x)) for x in model.group_size]), F.col("ending").cast("int") + 1)
-    repeated = pairs.where("n > 1").join(counts.select("word", "ending", F.col("n").alias("uses")), "word").join(contexts, "context")
-    return repeated.select("key", "n", (F.col("left") * share).alias("prior")).mapInArrow(_fit_pairs, "key long, n long, weight double").union(
-        contexts.select("context", "total", F.log10(F.col("left") / (F.col("total") + PRIOR))))
+        return (np.concatenate([x[hashed] for x in _pair_keys(hashes, endings, starts)]),)
+
+    repeated = _stored(train.mapInArrow(lambda batches: _count(batches, ("key",), keys), "key long, n long")
+                           .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+    pairs = repeated.where("key >= 0").select(
+        "key", "n", F.expr("key & 4294967295").alias("word"), F.expr("~(shiftleft(shiftright(key, 32), 6) | (key & 63))").alias("context"))
+    left = F.col("total") - F.coalesce("in_pairs", F.lit(0)) + PRIOR
+    contexts = repeated.where("key < 0").select(F.col("key").alias("context"), F.col("n").alias("total")).join(
+        pairs.groupBy("context").agg(F.sum("n").alias("in_pairs")), "context", "left").select("context", "total", left.alias("left"))
+    words = counts.groupBy(F.expr("shiftleft(shiftrightunsigned(word, 38), 6) | ending").alias("word")).agg(F.sum(F.col("n") + 1).alias("uses"))
+    sizes = F.array(*[F.lit(float(x)) for x in model.group_size])
+    prior = F.col("left") * F.col("uses") / F.element_at(sizes, F.expr("int(word & 63) + 1"))
+    return pairs.join(words, "word").join(contexts, "context").select("key", "n", (F.col("n") + prior).alias("seen"), prior.alias("expected")).union(
+        contexts.select("context", "total", "left", F.col("total") + PRIOR)).mapInArrow(_fit_pairs, "key long, n long, weight double, bit int")
 
 
 def _fit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gradient steps for the weights of pairs, which no other weight of their context changes."""
+    """Gradient steps for weights that no other weight of their context changes."""
     for batch in batches:
-        prior = batch.column("prior").to_numpy()
-        seen = batch.column("n").to_numpy() + prior
+        seen, expected = (batch.column(name).to_numpy() for name in ("seen", "expected"))
         weight = np.zeros(len(seen))
         for _ in range(2 * STEPS):
-            weight = _moved(weight, seen, prior * np.exp(weight), 2, 0)
-        yield pa.record_batch([batch.column("key"), batch.column("n"), pa.array(weight / np.log(10))], names=["key", "n", "weight"])
+            weight = _moved(weight, seen, expected * np.exp(weight), 2, 0)
+        bit = _bit(batch.column("key").to_numpy().view(np.uint64)).astype(np.int32)
+        yield pa.record_batch([batch.column("key"), batch.column("n"), pa.array(weight / np.log(10)), pa.array(bit)],
+                              names=["key", "n", "weight", "bit"])
+
+
+def _bit(keys: np.ndarray) -> np.ndarray:
+    """The place of each key in the bitmap."""
+    return mix(keys) >> np.uint64(64 - BITMAP)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -382,8 +412,11 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
             for keys in _pair_keys(hashes, endings, starts):
                 at_hand, weight = _look_up(model.pairs, model.pair_log, keys[hashed])
                 in_group += weight
-                place.append(hashed[~at_hand])
-                key.append(keys[hashed[~at_hand]])
+                other = hashed[~at_hand]
+                bit = _bit(keys[other])
+                other = other[model.weighted[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0]
+                place.append(other)
+                key.append(keys[other])
             score = model.class_log[one, model.classes[two], model.classes[symbols]].astype(np.float64)
             score += model.symbol_log[one, symbols]
             score[hashed] += in_group
