@@ -96,11 +96,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scored = _stored(numbered.mapInArrow(
         lambda batches: _score(batches, model),
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, rare array<long>"))
-    count_log, none = F.log10(F.col("n") + 1), F.lit(0.0)
-    table = counts.select(F.col("word").alias("key"), F.lit(1).alias("known"), count_log.alias("base_part"), count_log.alias("part")).union(
-        weights.select("key", F.lit(0), none, "weight"))
+    none = F.lit(0.0)
+    table = counts.select(F.col("word").alias("key"), F.log10(F.col("n") + 1).alias("part"), F.lit(True).alias("is_word")).union(
+        weights.select("key", "weight", F.lit(False)))
     rare = scored.select("row", F.explode("rare").alias("key")).join(table, "key").groupBy("row").agg(
-        *[F.sum(name).alias(name) for name in ("known", "base_part", "part")])
+        F.count_if("is_word").alias("known"), F.sum(F.when(F.col("is_word"), F.col("part"))).alias("base_part"), F.sum("part").alias("part"))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
@@ -356,15 +356,16 @@ def _pair_weights(train: DataFrame, counts: DataFrame, model: Model) -> DataFram
 
     repeated = _stored(train.mapInArrow(lambda batches: _count(batches, ("key",), keys), "key long, n long")
                            .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
-    pairs = repeated.where("key >= 0").select(
-        "key", "n", F.expr("key & 4294967295").alias("word"), F.expr("~(shiftleft(shiftright(key, 32), 6) | (key & 63))").alias("context"))
+    pairs = repeated.where("key >= 0")
+    # Joined on expressions, pairs move without a column for each part of their key.
+    word_of, context_of = F.expr("key & 4294967295"), F.expr("~(shiftleft(shiftright(key, 32), 6) | (key & 63))")
     left = F.col("total") - F.coalesce("in_pairs", F.lit(0)) + PRIOR
     contexts = repeated.where("key < 0").select(F.col("key").alias("context"), F.col("n").alias("total")).join(
-        pairs.groupBy("context").agg(F.sum("n").alias("in_pairs")), "context", "left").select("context", "total", left.alias("left"))
+        pairs.groupBy(context_of.alias("context")).agg(F.sum("n").alias("in_pairs")), "context", "left").select("context", "total", left.alias("left"))
     words = counts.groupBy(F.expr("shiftleft(shiftrightunsigned(word, 38), 6) | ending").alias("word")).agg(F.sum(F.col("n") + 1).alias("uses"))
     sizes = F.array(*[F.lit(float(x)) for x in model.group_size])
-    prior = F.col("left") * F.col("uses") / F.element_at(sizes, F.expr("int(word & 63) + 1"))
-    return pairs.join(words, "word").join(contexts, "context").select("key", "n", (F.col("n") + prior).alias("seen"), prior.alias("expected")).union(
+    prior = F.col("left") * F.col("uses") / F.element_at(sizes, F.expr("int(key & 63) + 1"))
+    return pairs.join(words, word_of == F.col("word")).join(contexts, context_of == F.col("context")).select("key", "n", (F.col("n") + prior).alias("seen"), prior.alias("expected")).union(
         contexts.select("context", "total", "left", F.col("total") + PRIOR)).mapInArrow(_fit_pairs, "key long, n long, weight double, bit int")
 
 
