@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+from datetime import datetime, timezone
 
 
 def _floats(text: str) -> list[float]:
@@ -20,6 +21,10 @@ def _ints(text: str) -> list[int]:
     return [int(x) for x in text.split(",") if x]
 
 
+def _utc(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
 def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cinemetric", description=__doc__)
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -65,6 +70,12 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--sample", type=int, default=200)
     s.add_argument("--seed", type=int, default=5024)
 
+    s = sub.add_parser("pairs-significance", help="compare a list of similar pairs with many random cohorts")
+    s.add_argument("--clean", required=True)
+    s.add_argument("--pairs-csv", required=True)
+    s.add_argument("--cohorts", type=int, default=1000)
+    s.add_argument("--seed", type=int, default=5024)
+
     s = sub.add_parser("split", help="per-user 60/20/20 split, written once")
     s.add_argument("--clean", required=True)
     s.add_argument("--out", required=True)
@@ -74,12 +85,16 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--splits", required=True)
     s.add_argument("--betas", type=_floats, default=[90000.0])
     s.add_argument("--k", type=int, default=100)
+    s.add_argument("--min-rating", type=float, default=3.0, help="least rating of a relevant movie")
 
     s = sub.add_parser("als", help="tune and evaluate the implicit ALS recommender")
     s.add_argument("--splits", required=True)
     s.add_argument("--ranks", type=_ints, default=[20])
     s.add_argument("--regs", type=_floats, default=[0.2])
     s.add_argument("--k", type=int, default=100)
+    s.add_argument("--iterations", type=int, default=12)
+    s.add_argument("--seed", type=int, default=5024, help="seed of the first factors")
+    s.add_argument("--min-rating", type=float, default=3.0, help="least rating of a relevant movie")
 
     s = sub.add_parser("recommend", help="each user's best movies that they have not rated, by ALS")
     s.add_argument("--splits", required=True)
@@ -88,6 +103,20 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--rank", type=int, default=20)
     s.add_argument("--reg", type=float, default=0.2)
 
+    s = sub.add_parser("fit-model", help="fit ALS on the ratings before a time and save its movie factors")
+    s.add_argument("--data-dir", required=True, help="folder with ratings.parquet and movies.parquet")
+    s.add_argument("--model", required=True)
+    s.add_argument("--cutoff", type=_utc, default="2026-01-01", help="ISO time in UTC")
+    s.add_argument("--rank", type=int, default=20)
+    s.add_argument("--reg", type=float, default=0.2)
+
+    s = sub.add_parser("refresh", help="new lists for users active since a time, from a saved model")
+    s.add_argument("--data-dir", required=True, help="folder with ratings.parquet and movies.parquet")
+    s.add_argument("--model", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--cutoff", type=_utc, default="2026-01-01", help="ISO time in UTC")
+    s.add_argument("--k", type=int, default=100)
+
     s = sub.add_parser("recommend-by-tags", help="unrated movies with tags like those of the movies a user liked")
     s.add_argument("--splits", required=True)
     s.add_argument("--data-dir", required=True, help="folder with movies.parquet and tags.parquet")
@@ -159,22 +188,33 @@ def run(args) -> dict:
         from cinemetric.plans.validation import validate_similar_pairs_job
         rows = validate_similar_pairs_job(spark, args.clean, args.pairs_csv, args.sample, args.seed).collect()
         return {r["cohort"]: {"avg_corr": r["avg_corr"], "n_pairs": r["n_pairs"]} for r in rows}
+    if args.job == "pairs-significance":
+        from cinemetric.plans.validation import similar_pairs_significance_job
+        return similar_pairs_significance_job(spark, args.clean, args.pairs_csv, args.cohorts, args.seed)
     if args.job == "split":
         from cinemetric.plans.splitting import split_ratings_job
         return split_ratings_job(spark, args.clean, args.out, args.seed)
     if args.job == "popularity":
         from cinemetric.plans.popularity import popularity_baseline_job
-        rows = [r.asDict() for r in popularity_baseline_job(spark, args.splits, args.betas, args.k).collect()]
+        rows = [r.asDict() for r in popularity_baseline_job(
+            spark, args.splits, args.betas, args.k, args.min_rating).collect()]
         best = next(r for r in rows if r["split"] == "val" and r["is_best"])
         return {"best_beta": best["beta"], "val_map": best["map"], "rows": rows}
     if args.job == "als":
         from cinemetric.plans.factorization import als_recommender_job
-        rows = [r.asDict() for r in als_recommender_job(spark, args.splits, args.ranks, args.regs, args.k).collect()]
+        rows = [r.asDict() for r in als_recommender_job(
+            spark, args.splits, args.ranks, args.regs, args.k, args.iterations, args.seed, args.min_rating).collect()]
         best = next(r for r in rows if r["split"] == "val" and r["is_best"])
         return {"best_rank": best["rank"], "best_reg": best["reg"], "val_map": best["map"], "rows": rows}
     if args.job == "recommend":
         from cinemetric.plans.factorization import als_exclude_seen_job
         return als_exclude_seen_job(spark, args.splits, args.out, args.k, args.rank, args.reg)
+    if args.job == "fit-model":
+        from cinemetric.plans.refresh import fit_model_job
+        return fit_model_job(spark, args.data_dir, args.model, args.cutoff, args.rank, args.reg)
+    if args.job == "refresh":
+        from cinemetric.plans.refresh import refresh_job
+        return refresh_job(spark, args.data_dir, args.model, args.out, args.cutoff, args.k)
     if args.job == "recommend-by-tags":
         from cinemetric.plans.taste import tag_recommendations_job
         return tag_recommendations_job(spark, args.splits, args.data_dir, args.out, args.k)

@@ -8,13 +8,21 @@ ratings there are all equal (a zero standard deviation).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.keys import hash_key
+from cinemetric.operators.factorization import dense_index
+from cinemetric.session import cut_lineage
 
 DEFAULT_SAMPLE = 200
 DEFAULT_SEED = 5024
+#: Means are compared and returned with so many decimals, so that the order of sums does not matter.
+DECIMALS = 12
 
 
 def co_ratings(pairs: DataFrame, clean: DataFrame, bounded: bool = False,
@@ -87,6 +95,50 @@ def random_pairs(sample: DataFrame, n_pairs: int = DEFAULT_SAMPLE // 2) -> DataF
     return grouped.where((F.col("_n") == 2) & (F.col("_pair") < n_pairs)).select("user1", "user2")
 
 
+def random_cohorts(clean: DataFrame, cohorts: int, seed: int = DEFAULT_SEED,
+                   n_pairs: int = DEFAULT_SAMPLE // 2) -> DataFrame:
+    """``cohort, user1, user2``: random pairs of users, each cohort drawn anew from all users.
+
+    No user is in two pairs of a cohort. With fewer than ``2 * n_pairs`` users, a cohort has
+    half as many pairs as there are users. A cohort's draw depends on the seed, its number
+    and the number of users only, so it is the same for any partitioning.
+    """
+    users = cut_lineage(dense_index(clean, "user_id"))
+    total = users.count()
+    size = min(n_pairs, total // 2)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cohort in batch.column("id").to_pylist():
+                picked = np.random.default_rng([seed, cohort]).choice(total, 2 * size, replace=False).astype(np.int32)
+                yield pa.record_batch([pa.array(np.full(size, cohort)), pa.array(picked[:size]), pa.array(picked[size:])],
+                                      names=["cohort", "first", "second"])
+
+    drawn = users.sparkSession.range(cohorts if size else 0).mapInArrow(draw, "cohort bigint, first int, second int")
+    named = drawn.join(users.toDF("a", "first"), "first").join(users.toDF("b", "second"), "second")
+    return named.select("cohort", F.least("a", "b").alias("user1"), F.greatest("a", "b").alias("user2"))
+
+
+def cohort_means(cohorts: DataFrame, clean: DataFrame) -> DataFrame:
+    """``cohort, avg_corr`` of every cohort with a defined correlation; a pair drawn twice is computed once."""
+    cohorts = cut_lineage(cohorts)
+    correlations = pair_correlation(co_ratings(cohorts.select("user1", "user2").distinct(), clean))
+    means = mean_correlation(cohorts.join(correlations, ["user1", "user2"]), ("cohort",))
+    return means.select("cohort", F.round("avg_corr", DECIMALS).alias("avg_corr"))
+
+
+def significance(similar_corr: float | None, means: DataFrame) -> DataFrame:
+    """One row: how many random cohorts correlate at least as much as ``similar_corr``.
+
+    ``p_value`` counts the similar pairs as one more cohort, so that it is never 0.
+    """
+    similar = F.lit(None if similar_corr is None else round(similar_corr, DECIMALS)).cast("double")
+    reached = F.count_if(F.col("avg_corr") >= similar)
+    return means.agg(
+        similar.alias("similar_corr"), F.round(F.avg("avg_corr"), DECIMALS).alias("random_corr"), F.count("*").alias("n_cohorts"),
+        F.when(similar.isNotNull(), (reached + 1) / (F.count("*") + 1)).alias("p_value"))
+
+
 def jaccard_bin(similarity) -> F.Column:
     """``floor(similarity * 10) / 10``, with 1.0 in the 0.9 bin."""
     return F.least(F.floor(similarity * 10), F.lit(9)) / 10.0

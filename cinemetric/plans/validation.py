@@ -14,6 +14,8 @@ from cinemetric.sources import read_clean_table, read_pairs_csv
 
 #: Longest list of pairs that is broadcast.
 BROADCAST_PAIRS = 100_000
+#: Random cohorts that the similar pairs are compared with.
+DEFAULT_COHORTS = 1_000
 
 
 def _similar_pairs(spark: SparkSession, data_dir: str, clean: DataFrame) -> DataFrame:
@@ -84,6 +86,27 @@ def validate_similar_pairs_job(spark: SparkSession, clean_path: str, pairs_csv:
     return compare_cohorts(read_pairs_csv(spark, pairs_csv), clean, n, seed)
 
 
+def _significance(similar: DataFrame, clean: DataFrame, cohorts: int, seed: int, bounded: bool) -> DataFrame:
+    correlations = cor.pair_correlation(cor.co_ratings(similar, clean, bounded=bounded))
+    found = cor.mean_correlation(correlations).first().avg_corr
+    return cor.significance(found, cor.cohort_means(cor.random_cohorts(clean, cohorts, seed), clean))
+
+
+def similar_pairs_significance(spark: SparkSession, data_dir: str, cohorts: int = DEFAULT_COHORTS,
+                               seed: int = cor.DEFAULT_SEED) -> DataFrame:
+    """How likely random pairs are to correlate as much as the most similar ones."""
+    clean = clean_table(spark, data_dir)
+    return _significance(_similar_pairs(spark, data_dir, clean), clean, cohorts, seed, bounded=True)
+
+
+def similar_pairs_significance_job(spark: SparkSession, clean_path: str, pairs_csv: str, cohorts: int = DEFAULT_COHORTS,
+                                   seed: int = cor.DEFAULT_SEED) -> dict:
+    """The same test for a saved list of pairs."""
+    pairs = read_pairs_csv(spark, pairs_csv)
+    short = pairs.limit(BROADCAST_PAIRS + 1).count() <= BROADCAST_PAIRS
+    return _significance(pairs, read_clean_table(spark, clean_path), cohorts, seed, short).first().asDict()
+
+
 def similarity_vs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean correlation of all candidate pairs per Jaccard band of width 0.1."""
     clean = clean_table(spark, data_dir)

@@ -1,8 +1,10 @@
+import numpy as np
 import pytest
 
 from cinemetric.operators import correlation as cor
 from cinemetric.plans import validation, validation_sql
-from tests.oracle import assert_same
+from cinemetric.plans.cleaning_sql import CLEAN_RATINGS_SQL
+from tests.oracle import assert_same, duck
 
 ORACLE_CASES = [
     (validation.co_ratings, validation_sql.CO_RATINGS_SQL),
@@ -52,3 +54,35 @@ def test_small_population(spark):
     assert len(pairs) == 2
     users = [u for p in pairs for u in (p.user1, p.user2)]
     assert len(set(users)) == 4 and all(p.user1 < p.user2 for p in pairs)
+
+
+def test_significance_against_all_pairs(spark, sf01):
+    row = validation.similar_pairs_significance(spark, sf01, cohorts=300).first()
+    assert row == validation.similar_pairs_significance(spark, sf01, cohorts=300).first()
+    con = duck(sf01)
+    every = con.execute(f"""
+        WITH clean AS MATERIALIZED ({CLEAN_RATINGS_SQL})
+        SELECT corr(a.rating, b.rating) AS corr FROM clean a JOIN clean b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
+        GROUP BY a.user_id, b.user_id
+        HAVING count(*) > 1 AND min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating)""").fetchnumpy()["corr"]
+    users = con.execute(f"SELECT count(DISTINCT user_id) FROM ({CLEAN_RATINGS_SQL})").fetchone()[0]
+    assert row.n_cohorts == 300 and row.random_corr == pytest.approx(every.mean(), abs=0.02)
+    # Cohorts drawn by another generator reach the similar pairs' mean about as often.
+    rng = np.random.default_rng(1)
+    defined = rng.binomial(100, len(every) / (users * (users - 1) / 2), 4_000)
+    chance = np.mean([rng.choice(every, n).mean() >= row.similar_corr for n in defined])
+    assert row.p_value == pytest.approx(chance, abs=0.06)
+
+
+def test_random_cohorts(spark):
+    clean = _clean(spark, [(10**10 + u, 1, 3.0) for u in range(7)])
+    drawn = {c: [] for c in range(20)}
+    for r in cor.random_cohorts(clean, 20).collect():
+        assert r.user1 < r.user2
+        drawn[r.cohort] += [r.user1, r.user2]
+    assert all(len(users) == len(set(users)) == 6 for users in drawn.values())
+    assert len({tuple(users) for users in drawn.values()}) > 10
+    # Nobody shares two movies here, so that no cohort has a correlation.
+    row = cor.significance(0.5, cor.cohort_means(cor.random_cohorts(clean, 20), clean)).first()
+    assert (row.similar_corr, row.random_corr, row.n_cohorts, row.p_value) == (0.5, None, 0, 1.0)
+    assert cor.significance(None, cor.cohort_means(cor.random_cohorts(clean.where("false"), 5), clean)).first().p_value is None
