@@ -22,7 +22,8 @@ def _ints(text: str) -> list[int]:
 
 
 def _utc(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -117,3 +117,13 @@ def test_sets_without_scored_users_are_reported(spark):
     sets = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, split string")
     got = {(r.split, r.beta): (r.map, r.n_users) for r in pop.grid_metrics(sets, [0.0, 5.0]).collect()}
     assert got == {(s, b): (1.0, 1) if s == "train" else (None, 0) for s in ("train", "val", "test") for b in (0.0, 5.0)}
+
+
+@pytest.mark.parametrize("betas", [[0.0], [0.0, 10.0]])
+def test_relevance_threshold_of_the_baseline(spark, betas):
+    # Made-up sets: one val rating of 3 stars and one of 4.
+    rows = [(1, 1, 5.0, "train"), (1, 2, 3.0, "val"), (2, 1, 4.0, "val"), (2, 2, 5.0, "train")]
+    sets = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, split string")
+    for least, users in ((3.0, 2), (4.0, 1), (5.0, 0)):
+        found = popularity.baseline_table(sets, betas, min_rating=least).where("split = 'val'").collect()
+        assert [r.n_users for r in found] == [users] * len(betas)
