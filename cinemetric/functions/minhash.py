@@ -68,8 +68,8 @@ def signatures(rated: DataFrame, num_hashes: int = NUM_HASHES, seed: int = SEED)
 
     A hash aggregate of all functions at once is too wide for generated code. So
     each row is repeated once for every 16 functions, which have their coefficients in
-    arrays, and the minima of one user's groups are put together at the end. Heavy users'
-    rows are reduced in every task before the shuffle.
+    arrays, and the minima of one user's groups are put together at the end. Rows that lie
+    by user are not shuffled.
     """
     family = hash_family(num_hashes, seed)
     groups = [family[i:i + GROUPED] for i in range(0, num_hashes, GROUPED)]

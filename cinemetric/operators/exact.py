@@ -109,7 +109,7 @@ def counted_top_pairs(rated: DataFrame, min_items: int, bands: int, rows: int, s
     bound; after that, only pairs whose sizes allow it are counted. Equal sets are known by
     their size and two sums of hashes over their elements.
     """
-    signatures = minhash.signatures(rated, bands * rows, seed).where(F.col("n_movies") >= min_items)
+    signatures = minhash.signatures(sim.rated_movies(rated), bands * rows, seed).where(F.col("n_movies") >= min_items)
     x = F.col("movie_id")
     keys = rated.groupBy("user_id").agg(F.bit_xor(F.xxhash64(x)).alias("xor"), F.sum(F.xxhash64(x, F.lit(1)).cast("decimal(20,0)")).alias("sum"))
     profiles = cut_lineage(signatures.join(keys, "user_id").select(

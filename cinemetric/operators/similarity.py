@@ -50,6 +50,16 @@ def active_users(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS) -> DataFr
     )
 
 
+def rated_movies(clean: DataFrame) -> DataFrame:
+    """``user_id, movie_id`` with each user's rows in one partition.
+
+    Two numbers a rating are shuffled. Minima gathered before a shuffle would be sixteen for
+    each of a user's hash groups and each task with one of their ratings: most ratings of
+    ordinary users lie alone in their task.
+    """
+    return clean.select("user_id", "movie_id").repartition("user_id")
+
+
 def minhash_signatures(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
                        num_hashes: int = minhash.NUM_HASHES,
                        seed: int = minhash.SEED) -> DataFrame:
@@ -57,7 +67,7 @@ def minhash_signatures(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
 
     The count comes with the minima: no join back to an active-user list is needed.
     """
-    return minhash.signatures(clean, num_hashes, seed).where(F.col("n_movies") >= min_items).select("user_id", "signature")
+    return minhash.signatures(rated_movies(clean), num_hashes, seed).where(F.col("n_movies") >= min_items).select("user_id", "signature")
 
 
 def user_profiles(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
@@ -65,8 +75,9 @@ def user_profiles(clean: DataFrame, min_items: int = DEFAULT_MIN_ITEMS,
                   seed: int = minhash.SEED) -> DataFrame:
     """Active users with ``movies`` (sorted set), ``n_movies``, ``signature``
     and ``set_key`` (SHA-256 of the sorted set, equal exactly for equal sets)."""
-    signatures = minhash.signatures(clean, num_hashes, seed).where(F.col("n_movies") >= min_items)
-    sets = clean.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
+    rated = rated_movies(clean)
+    signatures = minhash.signatures(rated, num_hashes, seed).where(F.col("n_movies") >= min_items)
+    sets = rated.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
     return signatures.join(sets, "user_id").select(
         "user_id", "movies", "n_movies", "signature",
         F.sha2(F.array_join(F.col("movies").cast("array<string>"), ","), 256).alias("set_key"))

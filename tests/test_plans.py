@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, no pair-all joins, pruned scans."""
 
+import re
+
 import pytest
 
 from cinemetric.plans import catalog, ingest, popularity, similarity, splitting, validation
@@ -48,3 +50,9 @@ def test_top_lists_are_bounded_broadcasts(spark, sf001):
 def test_random_pairs_take_a_bounded_top_n(spark, sf001):
     plan = _plan(validation.sample_users(spark, sf001))
     assert "TakeOrderedAndProject(limit=200" in plan
+
+
+def test_signatures_shuffle_ratings_not_minima(spark, sf001):
+    plan = _plan(similarity.minhash_signatures(spark, sf001))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("part#" in key for key in keys)
