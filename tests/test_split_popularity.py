@@ -57,6 +57,21 @@ def test_split_ignores_partitioning(spark, sf001):
     assert positions.where("lo != 1 OR hi != n OR d != n").count() == 0
 
 
+def test_ratings_by_user_are_ordered_without_a_shuffle(spark):
+    clean = _ratings(spark, [(user, movie, 4.0) for user in range(5) for movie in range(user, 9)]).repartition("user_id")
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in (clean, sp.split_ratings(clean))]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange") == 1
+
+
+def test_split_by_seeds_equals_single_splits(spark):
+    clean = _ratings(spark, [(user, movie, 4.0) for user in range(5) for movie in range(user, 9)])
+    together = sp.split_by_seeds(clean, [3, 5024])
+    for i, seed in enumerate([3, 5024]):
+        got = together.select("user_id", "movie_id", F.get("splits", F.lit(i)))
+        want = sp.split_ratings(clean, seed).select("user_id", "movie_id", "split")
+        assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_damping_example(spark):
     stats = pop.movie_stats(_ratings(spark, [(1, 1, 5.0), (2, 2, 4.0), (3, 2, 4.0), (4, 2, 4.0)]))
     at0 = {r.movie_id: r.score for r in pop.damped_scores(stats, 0).collect()}
