@@ -3,8 +3,8 @@
 Pipeline (all DataFrame operations, no Python in the hot path):
 
 1. ``user_profiles``: each user's movie count, 128 MinHash minima and sorted
-   movie set. The minima are plain ``min`` aggregates, combined map-side, so a
-   heavy account never has its rows gathered in one task just to be hashed.
+   movie set. Each user's ratings are brought into one partition first, and the
+   minima are plain ``min`` aggregates there; nobody has more rows than the catalogue.
 2. ``set_classes``: users with identical movie sets are collapsed into one
    class. Identical sets have identical signatures and fall into the same
    bucket in every band, so a group of copied accounts would otherwise
