@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions import minhash
 from cinemetric.operators import similarity as sim
-from cinemetric.session import cut_lineage
+from cinemetric.session import cut_lineage, sent_whole
 
 #: A similarity read back as a double names its fraction uniquely up to this union size.
 _MAX_UNION = 1 << 26
@@ -35,8 +35,8 @@ _MAX_UNION = 1 << 26
 def prefix_rows(classes: DataFrame, bound: Fraction) -> DataFrame:
     """``class_id, movie_id`` for the movies in each class's prefix."""
     rows = classes.select("class_id", "n_movies", F.explode("movies").alias("movie_id"))
-    freq = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = rows.join(freq, "movie_id").withColumn(
+    freq = cut_lineage(rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_df")))
+    ranked = rows.join(sent_whole(freq), "movie_id").withColumn(
         "_pos", F.row_number().over(Window.partitionBy("class_id").orderBy("_df", "movie_id"))
     )
     # n - ceil(t * n) is floor((1 - t) * n).
@@ -91,7 +91,8 @@ def _top(members: DataFrame, scored: DataFrame, k: int) -> DataFrame:
 def bucket_top_pairs(members: DataFrame, classes: DataFrame, entries: DataFrame, k: int = sim.DEFAULT_K) -> DataFrame:
     """The ``k`` most similar pairs among those that share a bucket.
 
-    ``entries`` are the ``band, bucket, class_id`` of all classes.
+    ``entries`` are the ``band, bucket, class_id`` of ``classes``. Classes that share no bucket
+    with another one may be left out of both.
     """
     bound = kth_similarity(_top(members, neighbour_pairs(classes, entries), k), k)
     if bound is not None:

@@ -91,6 +91,14 @@ def band_entries(signatures: DataFrame, key: str = "user_id", bands: int = minha
     ).withColumn("band", F.col("band").cast("int"))
 
 
+def shared_entries(classes: DataFrame, bands: int = minhash.BANDS,
+                   rows: int = minhash.ROWS_PER_BAND) -> DataFrame:
+    """``class_id, band, bucket`` of the buckets that hold at least two classes; no other has a pair of them."""
+    bucket = Window.partitionBy("band", "bucket")
+    entries = band_entries(classes, "class_id", bands, rows).withColumn("_n", F.count(F.lit(1)).over(bucket))
+    return entries.where(F.col("_n") > 1).drop("_n")
+
+
 def set_classes(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapse identical movie sets.
 

@@ -13,7 +13,7 @@ from cinemetric.operators import exact
 from cinemetric.operators import similarity as sim
 from cinemetric.operators.graph import connected_components
 from cinemetric.plans.inputs import clean_ratings, clean_table
-from cinemetric.session import cut_lineage
+from cinemetric.session import cut_lineage, sent_whole, work_table
 from cinemetric.sources import read_clean_table, write_pairs_csv
 
 
@@ -31,11 +31,11 @@ class LshSearch:
         # Profiles and classes feed several branches that need different
         # columns; materialising them once keeps the rating aggregation from
         # running once per branch.
-        self.profiles = cut_lineage(
-            sim.user_profiles(self.clean, self.min_items, self.bands * self.rows, self.seed)
+        self.profiles = work_table(
+            sim.user_profiles(self.clean, self.min_items, self.bands * self.rows, self.seed), "profiles"
         )
         classes, members = sim.set_classes(self.profiles)
-        self.classes = cut_lineage(classes)
+        self.classes = work_table(classes, "classes")
         self.members = cut_lineage(members)
         # Every candidate class pair, for the jobs that list or count them.
         self.class_pairs = sim.class_candidates(self.classes, self.bands, self.rows)
@@ -46,8 +46,17 @@ class LshSearch:
 
     def top(self, k: int = sim.DEFAULT_K) -> DataFrame:
         """Top ``k`` candidates, without pairing out large buckets."""
-        entries = cut_lineage(sim.band_entries(self.classes, "class_id", self.bands, self.rows))
-        return exact.bucket_top_pairs(self.members, self.classes, entries, k)
+        return exact.bucket_top_pairs(self.members, *self.sharing(), k)
+
+    def sharing(self) -> tuple[DataFrame, DataFrame]:
+        """The classes that share a bucket with another one, and their entries in such buckets.
+
+        Most users' sets resemble no other, so the steps that look for pairs read far fewer sets.
+        """
+        entries = cut_lineage(sim.shared_entries(self.classes, self.bands, self.rows))
+        sharing = sent_whole(entries.select("class_id").distinct())
+        sets = self.classes.select("class_id", "n_movies", "movies").join(sharing, "class_id", "left_semi")
+        return work_table(sets, "sharing-classes"), entries
 
 
 def user_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +136,7 @@ def similar_movies(spark: SparkSession, data_dir: str, min_raters: int = sim.DEF
 def nearest_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate user's most similar partner."""
     search = LshSearch(clean_ratings(spark, data_dir))
-    entries = cut_lineage(sim.band_entries(search.classes, "class_id", search.bands, search.rows))
-    return sim.nearest_neighbours(search.members, exact.nearest_pairs(search.classes, entries))
+    return sim.nearest_neighbours(search.members, exact.nearest_pairs(*search.sharing()))
 
 
 def exact_similar_users(spark: SparkSession, data_dir: str, min_items: int = sim.DEFAULT_MIN_ITEMS,
@@ -198,8 +206,8 @@ def user_segments(spark: SparkSession, data_dir: str, min_similarity: float = 0.
     Only pairs that can reach the similarity are joined, by their rarest movies.
     """
     search = LshSearch(clean_ratings(spark, data_dir))
-    entries = cut_lineage(sim.band_entries(search.classes, "class_id", search.bands, search.rows))
-    edges = exact.pairs_from(search.classes, Fraction(str(min_similarity)), entries).select(
+    sets, entries = search.sharing()
+    edges = exact.pairs_from(sets, Fraction(str(min_similarity)), entries).select(
         F.col("c1").alias("src"), F.col("c2").alias("dst")
     )
     labels = connected_components(edges)

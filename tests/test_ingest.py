@@ -64,3 +64,15 @@ def test_ratings_with_no_catalogue_row_are_dropped(spark):
     assert clean == {(1, 10): 3.0, (2, 10): 2.0}
     reasons = sorted(r.reason for r in cleaning.quarantine(raw, movies).collect())
     assert reasons == ["bad_rating", "missing_movie", "unknown_movie"]
+
+
+def test_ratings_are_not_shuffled_by_movie(spark, sf001):
+    from cinemetric.plans.inputs import clean_ratings
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = clean_ratings(spark, sf001)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

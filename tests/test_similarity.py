@@ -250,3 +250,14 @@ def test_no_array_of_raters_in_the_movie_search(spark, sf001, monkeypatch):
         scored._jdf.queryExecution().toString()) or top(members, scored, k))
     similarity.similar_movies(spark, sf001)
     assert len(plans) == 2 and not any("collect_set" in plan for plan in plans)
+
+
+def test_only_sets_that_share_a_bucket_are_searched(spark, monkeypatch):
+    # Made-up sets: two near copies, and thirty that resemble no other.
+    sets = {u: range(1000 * u, 1000 * u + 60) for u in range(30)} | {40: range(100_000, 100_200), 41: range(100_000, 100_199)}
+    search = similarity.LshSearch(_clean_from_sets(spark, sets))
+    searched = []
+    monkeypatch.setattr(exact, "neighbour_pairs", lambda classes, groups, pairs=exact.neighbour_pairs: searched.append(
+        (classes.count(), groups.select("class_id").distinct().count())) or pairs(classes, groups))
+    assert [(r.user1, r.user2, r.similarity) for r in search.top(5).collect()] == [(40, 41, 199 / 200)]
+    assert searched == [(2, 2)]

@@ -71,3 +71,13 @@ def test_movielens_csv(spark, scratch_dir):
     assert [tuple(r)[:3] for r in rows] == [(1, 31, 2.5), (1, 1029, 3.0), (7, 31, None)]
     assert str(rows[0].rated_at) == "2009-12-14 02:52:24"
     assert read_movielens_csv(spark, path).schema == schemas.RATINGS
+
+
+def test_work_tables_are_read_by_column(spark):
+    from cinemetric.session import work_table
+
+    rows = [(1, [2, 3], "a"), (4, None, None)]
+    table = work_table(spark.createDataFrame(rows, "user_id bigint, movies array<bigint>, name string"), "test")
+    assert sorted(tuple(r) for r in table.collect()) == rows
+    plan = table.select("user_id")._jdf.queryExecution().toString()
+    assert "ReadSchema: struct<user_id:bigint>" in plan
