@@ -19,6 +19,8 @@ from cinemetric.functions.keys import hash_key
 from cinemetric.operators.factorization import dense_index
 from cinemetric.session import cut_lineage
 
+#: Longest list of pairs that is broadcast.
+BROADCAST_PAIRS = 100_000
 DEFAULT_SAMPLE = 200
 DEFAULT_SEED = 5024
 #: Means are compared and returned with so many decimals, so that the order of sums does not matter.
@@ -46,6 +48,11 @@ def co_ratings(pairs: DataFrame, clean: DataFrame, bounded: bool = False,
     return first.join(right, ["user2", "movie_id"]).select(*cols, "movie_id", "rating1", "rating2")
 
 
+def is_short(pairs: DataFrame, others: int = 0) -> bool:
+    """Whether the pairs, with so many others, are few enough to be sent to every task."""
+    return pairs.limit(BROADCAST_PAIRS + 1).count() + others <= BROADCAST_PAIRS
+
+
 def pair_correlation(co: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``*keys, user1, user2, n_common, corr`` for pairs with a defined value."""
     grouped = co.groupBy(*keys, "user1", "user2").agg(
@@ -122,7 +129,8 @@ def random_cohorts(clean: DataFrame, cohorts: int, seed: int = DEFAULT_SEED,
 def cohort_means(cohorts: DataFrame, clean: DataFrame) -> DataFrame:
     """``cohort, avg_corr`` of every cohort with a defined correlation; a pair drawn twice is computed once."""
     cohorts = cut_lineage(cohorts)
-    correlations = pair_correlation(co_ratings(cohorts.select("user1", "user2").distinct(), clean))
+    pairs = cohorts.select("user1", "user2").distinct()
+    correlations = pair_correlation(co_ratings(pairs, clean, bounded=is_short(pairs)))
     means = mean_correlation(cohorts.join(correlations, ["user1", "user2"]), ("cohort",))
     return means.select("cohort", F.round("avg_corr", DECIMALS).alias("avg_corr"))
 

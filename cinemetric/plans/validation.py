@@ -12,8 +12,6 @@ from cinemetric.session import cut_lineage
 from cinemetric.sources import read_clean_table, read_pairs_csv
 
 
-#: Longest list of pairs that is broadcast.
-BROADCAST_PAIRS = 100_000
 #: Random cohorts that the similar pairs are compared with.
 DEFAULT_COHORTS = 1_000
 
@@ -57,7 +55,7 @@ def compare_cohorts(similar: DataFrame, clean: DataFrame, n: int = cor.DEFAULT_S
     aggregate, keyed by cohort. The control pairs are drawn from all users. Only a
     short list of pairs is sent to every task; a longer one is joined by shuffling.
     """
-    short = similar.limit(BROADCAST_PAIRS + 1).count() + n // 2 <= BROADCAST_PAIRS
+    short = cor.is_short(similar, n // 2)
     control = cor.random_pairs(cor.sample_users(clean, n, seed), n // 2)
     tagged = similar.select(F.lit("similar").alias("cohort"), "user1", "user2").unionByName(
         control.select(F.lit("random").alias("cohort"), "user1", "user2")
@@ -103,8 +101,7 @@ def similar_pairs_significance_job(spark: SparkSession, clean_path: str, pairs_c
                                    seed: int = cor.DEFAULT_SEED) -> dict:
     """The same test for a saved list of pairs."""
     pairs = read_pairs_csv(spark, pairs_csv)
-    short = pairs.limit(BROADCAST_PAIRS + 1).count() <= BROADCAST_PAIRS
-    return _significance(pairs, read_clean_table(spark, clean_path), cohorts, seed, short).first().asDict()
+    return _significance(pairs, read_clean_table(spark, clean_path), cohorts, seed, cor.is_short(pairs)).first().asDict()
 
 
 def similarity_vs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,14 @@ def test_random_cohorts(spark):
     row = cor.significance(0.5, cor.cohort_means(cor.random_cohorts(clean, 20), clean)).first()
     assert (row.similar_corr, row.random_corr, row.n_cohorts, row.p_value) == (0.5, None, 0, 1.0)
     assert cor.significance(None, cor.cohort_means(cor.random_cohorts(clean.where("false"), 5), clean)).first().p_value is None
+
+
+def test_ratings_are_not_shuffled_for_a_short_list_of_random_pairs(spark, monkeypatch):
+    clean = _clean(spark, [(u, m, float(1 + (u * m) % 5)) for u in range(8) for m in range(1, 9)])
+    sent = []
+    monkeypatch.setattr(cor, "co_ratings", lambda pairs, clean, bounded=False, keys=(), join=cor.co_ratings: sent.append(
+        bounded) or join(pairs, clean, bounded, keys))
+    means = [cor.cohort_means(cor.random_cohorts(clean, 5), clean).collect()]
+    monkeypatch.setattr(cor, "BROADCAST_PAIRS", 2)
+    means.append(cor.cohort_means(cor.random_cohorts(clean, 5), clean).collect())
+    assert sent == [True, False] and sorted(means[0]) == sorted(means[1]) != []
