@@ -109,5 +109,5 @@ def similarity_vs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_table(spark, data_dir)
     pairs = cut_lineage(LshSearch(clean).candidate_pairs().select("user1", "user2", "similarity"))
     binned = pairs.select("user1", "user2", cor.jaccard_bin(F.col("similarity")).alias("jaccard_bin"))
-    corr = cor.pair_correlation(cor.co_ratings(binned, clean, keys=("jaccard_bin",)), keys=("jaccard_bin",))
+    corr = cor.pair_correlation(cor.co_ratings(binned, clean, cor.is_short(pairs), keys=("jaccard_bin",)), keys=("jaccard_bin",))
     return cor.mean_correlation(corr, ("jaccard_bin",)).select("jaccard_bin", "n_pairs", "avg_corr")
