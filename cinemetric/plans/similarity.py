@@ -180,16 +180,20 @@ def tune_lsh(spark: SparkSession, data_dir: str,
     search = LshSearch(clean)
     best = cut_lineage(exact.exact_top_pairs(search.members, search.classes, cut_lineage(search.top(k)), k))
     n_exact = best.count()
+    # At most 2k users, looked up in the signatures without shuffling these.
+    listed = F.broadcast(best.select(F.explode(F.array("user1", "user2")).alias("user_id")).distinct())
     signatures = {}
     results = []
     for bands, rows in layouts:
         for seed in seeds:
             key = (bands * rows, seed)
             if key not in signatures:
-                signatures[key] = cut_lineage(sim.minhash_signatures(clean, num_hashes=bands * rows, seed=seed))
+                signatures[key] = work_table(
+                    sim.minhash_signatures(clean, num_hashes=bands * rows, seed=seed), "signatures")
             entries = sim.band_entries(signatures[key], "user_id", bands, rows)
-            sizes = entries.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"))
+            sizes = entries.groupBy("band", F.unhex("bucket")).agg(F.count(F.lit(1)).alias("n"))
             raw = sizes.agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).alias("n")).first().n
+            entries = sim.band_entries(signatures[key].join(listed, "user_id", "left_semi"), "user_id", bands, rows)
             first = best.join(entries.withColumnRenamed("user_id", "user1"), "user1")
             found = first.join(entries.withColumnRenamed("user_id", "user2"), ["user2", "band", "bucket"], "left_semi")
             n_found = found.select("user1", "user2").distinct().count()
