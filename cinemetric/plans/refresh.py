@@ -30,7 +30,7 @@ def _refresh(spark: SparkSession, data_dir: str, factors: DataFrame, fitted: Dat
     raw, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     active = cleaning.valid_rows(raw.where(F.col("rated_at") >= F.lit(cutoff)), movies).select("user_id").distinct()
     # Users go before cleaning, so that only the active users' rows are grouped.
-    current = cut_lineage(cleaning.clean_ratings(raw.join(active, "user_id", "left_semi"), movies))
+    current = cut_lineage(cleaning.clean_ratings(raw.join(active, "user_id", "left_semi"), movies, raw.count()))
     lists = fold_in.refreshed_lists(current, factors, factors.first().reg, k)
     known = fitted.select("user_id", F.lit(False).alias("is_new"))
     return lists.join(known, "user_id", "left").select("user_id", "movies", "scores", F.coalesce("is_new", F.lit(True)).alias("is_new"))

@@ -76,3 +76,16 @@ def test_ratings_are_not_shuffled_by_movie(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_large_logs_are_dealt_by_key_before_grouping(spark, monkeypatch):
+    from cinemetric.operators import cleaning
+
+    rows = spark.range(1000).selectExpr(
+        "id % 30 AS user_id", "id % 7 AS movie_id", "1.0D + id % 4 AS rating", "timestamp_seconds(id) AS rated_at")
+    movies = spark.range(6).toDF("movie_id")
+    expected = sorted(cleaning.clean_ratings(rows, movies).collect())
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 50)
+    clean = cleaning.clean_ratings(rows, movies)
+    assert clean.rdd.getNumPartitions() == 20
+    assert len(expected) == 180 and sorted(clean.collect()) == expected
