@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.session import cut_lineage
+from cinemetric.session import cut_lineage, sent_whole
 
 DAMPING = 10.0
 #: The fit ends when no movie effect changes by more than this in a turn.
@@ -41,8 +41,11 @@ class Effects:
 
 
 def _solve(ratings: DataFrame, known: DataFrame, known_key: str, key: str, damping: float) -> DataFrame:
-    """The best effects of ``key`` when those of ``known_key`` are given."""
-    rest = ratings.join(known.select(known_key, "effect"), known_key)
+    """The best effects of ``key`` when those of ``known_key`` are given.
+
+    Known effects are sent to the ratings, so that tasks hand on sums and not single ratings.
+    """
+    rest = ratings.join(sent_whole(known.select(known_key, "effect")), known_key)
     return rest.groupBy(key).agg(F.count("*").alias("n_ratings"), F.sum(F.col("rest") - F.col("effect")).alias("total")).select(
         key, "n_ratings", (F.col("total") / (F.col("n_ratings") + damping)).alias("effect"))
 
@@ -50,7 +53,8 @@ def _solve(ratings: DataFrame, known: DataFrame, known_key: str, key: str, dampi
 def fit_effects(ratings: DataFrame, damping: float = DAMPING) -> Effects:
     """Fit both effects to ``user_id, movie_id, rating``, one row per user and movie."""
     mean = ratings.agg(F.avg("rating").alias("mean")).first().mean or 0.0
-    ratings = cut_lineage(ratings.select("user_id", "movie_id", (F.col("rating") - mean).alias("rest")))
+    # With a user's ratings in one place, every turn moves one sum per user.
+    ratings = cut_lineage(ratings.select("user_id", "movie_id", (F.col("rating") - mean).alias("rest")).repartition("user_id"))
     movies = cut_lineage(ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.lit(0.0).alias("effect")))
     while True:
         users = cut_lineage(_solve(ratings, movies, "movie_id", "user_id", damping))

@@ -45,6 +45,19 @@ def test_generous_raters_do_not_lift_a_movie(spark):
     assert effects.fit_effects(frame.where("false")).movies.isEmpty()
 
 
+def test_turns_shuffle_sums_and_not_ratings(spark):
+    # Made-up ratings; without a threshold, Spark would shuffle both sides of every join.
+    ratings = spark.createDataFrame([(u, m, 0.5) for u in range(5) for m in range(5)], "user_id bigint, movie_id bigint, rest double")
+    movies = spark.createDataFrame([(m, 0.0) for m in range(5)], "movie_id bigint, effect double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = effects._solve(ratings, movies, "movie_id", "user_id", 10.0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(user_id#" in plan and "hashpartitioning(movie_id#" not in plan
+
+
 def test_effects_predict_held_out_ratings(spark, sf001, scratch_dir):
     clean_ratings(spark, sf001).write.parquet(f"{scratch_dir}/clean")
     split_ratings_job(spark, f"{scratch_dir}/clean", f"{scratch_dir}/splits")
